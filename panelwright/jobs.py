@@ -17,7 +17,8 @@ from panelwright.plans import linked as LK
 from panelwright.plans import quality as QA
 from panelwright.plans import securities as SC
 from panelwright.sources.files import read_table
-from panelwright.sources.workspace import materialize
+from panelwright.sources.workspace import materialize, scratch_path
+from panelwright.streaming import incremental as INC
 
 SECURITY = "security_months"
 FUNDAMENTALS = "firm_fundamentals"
@@ -273,3 +274,60 @@ def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pass_through_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return QA.pass_through_column_types(spark, _security(spark, data_dir))
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def incremental_security_returns(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the security deliveries into the maintained clean panel and return it."""
+    root = root or scratch_path(spark, "incremental_security_returns")
+    source = INC.table_stream(spark, _table_path(data_dir, SECURITY), files_per_batch)
+    INC.run_stream(source, INC.security_batch_handler(root), root)
+    return INC.read_security_panel(spark, root, INC.security_panel_columns(_security(spark, data_dir)))
+
+
+def incremental_fundamentals(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream statement lines into the maintained clean fundamentals and return them."""
+    root = root or scratch_path(spark, "incremental_fundamentals")
+    source = INC.table_stream(spark, _table_path(data_dir, FUNDAMENTALS), files_per_batch)
+    INC.run_stream(source, INC.fundamentals_batch_handler(root), root)
+    return INC.read_fundamentals_panel(spark, root)
+
+
+def incremental_factor_regime(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream factor lines, recomputing only affected feature dates, and return the features."""
+    root = root or scratch_path(spark, "incremental_factor_regime")
+    source = INC.table_stream(spark, _table_path(data_dir, FACTORS), files_per_batch)
+    INC.run_stream(source, INC.factor_batch_handler(root), root)
+    return INC.read_regime_features(spark, root)
+
+
+def delivery_validation_counts(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the security deliveries and return lines, valid lines and stocks per delivery day."""
+    root = root or scratch_path(spark, "delivery_validation_counts")
+    source = INC.table_stream(spark, _table_path(data_dir, SECURITY), files_per_batch)
+    INC.run_stream(source, INC.delivery_batch_handler(root), root)
+    return INC.read_delivery_counts(spark, root)
+
+
+def streamed_return_changes(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """The return change feed produced batch by batch from the delivery stream."""
+    root = root or scratch_path(spark, "security_return_changes")
+    source = INC.table_stream(spark, _table_path(data_dir, SECURITY), files_per_batch)
+    INC.run_stream(source, INC.change_batch_handler(root), root)
+    return INC.read_change_events(spark, root)

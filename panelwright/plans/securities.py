@@ -390,17 +390,17 @@ def monthly_return_quantiles_approx(panel: DataFrame, accuracy: int = QUANTILE_A
     )
 
 
-def security_return_changes(raw: DataFrame) -> DataFrame:
-    """Change feed of the winning return and price per stock-date.
+def change_events(lines: DataFrame, prior_flag: str | None = None) -> DataFrame:
+    """Change events over valid lines (``stock_id, date, line_no, delivered,
+    stock_return, price``) taken in ``line_no`` order per stock-date.
 
-    A valid line raises an event when its (return, price) differs from the
-    current winner's; an identical re-send changes nothing, so the current
-    winner always carries the previous valid line's values.
+    Rows flagged by ``prior_flag`` are earlier winners that only serve as
+    predecessors and raise no event themselves.
     """
-    valid = typed_lines(raw).where(F.col("reason").isNull())
     w = Window.partitionBy(*KEY).orderBy(ORDER)
-    with_prev = valid.select(
-        "stock_id", "date", ORDER, "delivered", "stock_return", "price",
+    flag = [F.col(prior_flag)] if prior_flag else []
+    with_prev = lines.select(
+        "stock_id", "date", ORDER, "delivered", "stock_return", "price", *flag,
         F.lag("stock_return").over(w).alias("old_return"),
         F.lag("price").over(w).alias("old_price"),
         F.lag(ORDER).over(w).alias("_prev_line"),
@@ -410,8 +410,20 @@ def security_return_changes(raw: DataFrame) -> DataFrame:
         | ~F.col("old_return").eqNullSafe(F.col("stock_return"))
         | ~F.col("old_price").eqNullSafe(F.col("price"))
     )
+    if prior_flag:
+        changed = changed & ~F.col(prior_flag)
     return with_prev.where(changed).select(
         "stock_id", "date", ORDER, "delivered", "old_return",
         F.col("stock_return").alias("new_return"), "old_price", F.col("price").alias("new_price"),
     )
 
+
+def security_return_changes(raw: DataFrame) -> DataFrame:
+    """Change feed of the winning return and price per stock-date.
+
+    A valid line raises an event when its (return, price) differs from the
+    current winner's; an identical re-send changes nothing, so the current
+    winner always carries the previous valid line's values.
+    """
+    valid = typed_lines(raw).where(F.col("reason").isNull())
+    return change_events(valid.select("stock_id", "date", ORDER, "delivered", "stock_return", "price"))

@@ -1,0 +1,95 @@
+"""Keyed Parquet tables that micro-batches merge into.
+
+A table is partitioned into hash buckets of an entity column.  Merging a
+batch reads only the buckets the batch touches (partition pruning), keeps
+the latest row per key over old and new rows, and replaces just those
+buckets with a dynamic partition overwrite.  Because "latest by file
+position" is idempotent, replaying a batch after a crash -- even one that
+stopped half-way through the overwrite -- leaves the same table, so a
+stream's checkpoint plus this merge gives exactly-once results.
+
+Per-batch side outputs (counts that are summed later) are written under
+``batch_id=<n>`` with the same dynamic overwrite, so a replayed batch
+replaces its own rows instead of adding to them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelwright.operators.panel import keep_last
+from panelwright.sources.workspace import materialize
+
+BUCKET = "_bucket"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace only the partitions present in ``df``."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame of ``schema``."""
+    if _exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+class KeyedTable:
+    """Latest row per ``key`` (by ``order``), bucketed by ``bucket_by``."""
+
+    def __init__(
+        self,
+        path: str,
+        key: Sequence[str],
+        order: str,
+        bucket_by: Sequence[str],
+        buckets: int = 64,
+    ) -> None:
+        self.path = path
+        self.key = list(key)
+        self.order = order
+        self.bucket_by = list(bucket_by)
+        self.buckets = buckets
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("int"))
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Current rows, bucket column included."""
+        full = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        return read_or_empty(spark, self.path, full)
+
+    def merge(self, batch: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> list[int]:
+        """Merge ``batch`` rows; ``finish`` may add per-bucket derived columns.
+
+        Returns the touched buckets (at most ``buckets`` values).
+        """
+        spark = batch.sparkSession
+        batch = self.with_bucket(batch)
+        touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+        if not touched:
+            return touched
+        old_schema = T.StructType([f for f in batch.schema.fields if f.name != BUCKET])
+        old = self.read(spark, old_schema).where(F.col(BUCKET).isin(touched))
+        merged = keep_last(old.unionByName(batch), self.key, self.order)
+        if finish is not None:
+            merged = finish(merged)
+        write_partitions(materialize(merged), self.path, [BUCKET])
+        return touched
