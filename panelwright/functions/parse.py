@@ -39,6 +39,15 @@ MONTH_FIRST_FORMATS: tuple[str, ...] = ("yyyy-MM-dd", "yyyyMMdd", "M/d/yyyy")
 # Date formats of the fundamentals file: day first, then ISO and compact.
 DAY_FIRST_FORMATS: tuple[str, ...] = ("dd/MM/yyyy", "yyyy-MM-dd", "yyyyMMdd")
 
+# Cell shape each date format can read.  Testing the shape first keeps the
+# date parser from failing (slowly) on cells written in another format.
+DATE_SHAPES: dict[str, str] = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "yyyyMMdd": r"^[0-9]{8}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "dd/MM/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
+}
+
 _OUTER_SPACE = r"^\s+|\s+$"
 
 
@@ -93,7 +102,13 @@ def parse_date(
 ) -> Column:
     """Text to date with the first format that reads it as a real date."""
     c = null_tokens(c, tokens)
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
+    return F.coalesce(*[_try_format(c, fmt) for fmt in formats])
+
+
+def _try_format(c: Column, fmt: str) -> Column:
+    shape = DATE_SHAPES.get(fmt)
+    parsed = F.try_to_date(c, fmt)
+    return F.when(c.rlike(shape), parsed) if shape else parsed
 
 
 def date_format_label(
@@ -106,7 +121,7 @@ def date_format_label(
     cleaned = null_tokens(raw, tokens)
     label = F.lit("unreadable")
     for fmt in reversed(formats):
-        label = F.when(F.try_to_date(cleaned, fmt).isNotNull(), F.lit(fmt)).otherwise(label)
+        label = F.when(_try_format(cleaned, fmt).isNotNull(), F.lit(fmt)).otherwise(label)
     return F.when(cleaned.isNull(), F.lit("missing")).otherwise(label)
 
 

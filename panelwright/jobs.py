@@ -331,3 +331,15 @@ def streamed_return_changes(
     source = INC.table_stream(spark, _table_path(data_dir, SECURITY), files_per_batch)
     INC.run_stream(source, INC.change_batch_handler(root), root)
     return INC.read_change_events(spark, root)
+
+
+# -------------------------------------------------------------------- refresh
+
+
+def refresh_processed_data(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the three processed datasets and return one summary row per dataset."""
+    from panelwright.plans.refresh import refresh_processed_data as refresh
+
+    output_root = output_root or scratch_path(spark, "processed")
+    raws = {name: raw_table(spark, data_dir, name) for name in (SECURITY, FUNDAMENTALS, FACTORS)}
+    return refresh(spark, raws, output_root)

@@ -148,8 +148,15 @@ def panel_types(bound: DataFrame) -> dict[str, str]:
 
 
 def valid_deduplicated(typed: DataFrame) -> DataFrame:
-    """Valid lines, latest line per (stock_id, date)."""
-    return keep_last(typed.where(F.col("reason").isNull()), KEY, ORDER)
+    """Valid lines, latest valid line per (stock_id, date).
+
+    Equivalent to filtering and then keeping the last line, but ranks valid
+    lines first instead of filtering beneath the projection: a pushed-down
+    filter would evaluate every parse expression twice per line.
+    """
+    w = Window.partitionBy(*KEY).orderBy(F.col("reason").isNotNull(), F.col(ORDER).desc())
+    ranked = typed.withColumn("_rank", F.row_number().over(w))
+    return ranked.where((F.col("_rank") == 1) & F.col("reason").isNull()).drop("_rank")
 
 
 def clean_security_returns(
