@@ -80,19 +80,6 @@ def read_csv(
     return df
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV: NULL as an empty cell, quotes doubled, special cells quoted."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("quoteAll", False)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(escape_glob(path))
-    )
-
-
 def write_sorted_parquet(df: DataFrame, path: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> None:
     """Replace ``path`` with ``df`` as Parquet sorted by ``order_by``."""
     writer = df.orderBy(*order_by).write.mode("overwrite")
