@@ -343,3 +343,20 @@ def refresh_processed_data(spark: SparkSession, data_dir: str, output_root: str
     output_root = output_root or scratch_path(spark, "processed")
     raws = {name: raw_table(spark, data_dir, name) for name in (SECURITY, FUNDAMENTALS, FACTORS)}
     return refresh(spark, raws, output_root)
+
+
+# ---------------------------------------------------------------------- model
+
+
+def rolling_return_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-sample probabilities of a high next-month return from January 2000."""
+    from panelwright.plans import model as MD
+
+    return MD.rolling_return_classifier(materialize(stock_month_dataset(spark, data_dir)))
+
+
+def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage, hit rate and mean next return of the classifier's signals per threshold."""
+    from panelwright.plans import model as MD
+
+    return MD.prediction_metrics(rolling_return_classifier(spark, data_dir))
