@@ -30,31 +30,38 @@ def _month(c: str = "date"):
     return F.trunc(F.col(c), "month")
 
 
-def returns_with_regime(panel: DataFrame, features: DataFrame) -> DataFrame:
+def returns_with_regime(panel: DataFrame, features: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each panel row with the regime features of the same calendar month.
 
     When a month holds several feature dates the latest is used; rows
-    without a feature month keep NULL features.
+    without a feature month keep NULL features.  ``carry`` names further
+    panel columns to keep.
     """
     monthly = keep_last(features.withColumn("_month", _month()), ["_month"], "date").drop("date")
     monthly = materialize(monthly)
     side = F.broadcast(monthly) if monthly.count() <= REGIME_BROADCAST_LIMIT else monthly
-    base = panel.select("stock_id", "date", "stock_return").withColumn("_month", _month())
-    return base.join(side, "_month", "left").select("stock_id", "date", "stock_return", *FEATURE_COLUMNS)
+    carry = [c for c in carry if c not in ("stock_id", "date", "stock_return")]
+    base = panel.select("stock_id", "date", "stock_return", *carry).withColumn("_month", _month())
+    return base.join(side, "_month", "left").select("stock_id", "date", "stock_return", *carry, *FEATURE_COLUMNS)
 
 
-def returns_with_fundamentals(panel: DataFrame, fundamentals: DataFrame, items: Sequence[str]) -> DataFrame:
+def returns_with_fundamentals(
+    panel: DataFrame, fundamentals: DataFrame, items: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
     """Each panel row with the latest fundamentals of its firm dated on or before it.
 
     A firm matches when the first 8 characters of its cusip equal the
     panel row's CUSIP with outer white space removed.  Among candidates the
-    largest date wins, then the largest cusip.
+    largest date wins, then the largest cusip.  ``carry`` names further
+    panel columns to keep.
     """
     items = list(items)
     payload = ["cusip", "fund_date", *items]
+    carry = [c for c in carry if c not in ("stock_id", "date", "stock_return")]
     left = panel.select(
-        "stock_id", "date", "stock_return", strip_text(F.col("CUSIP")).alias("_cusip8")
+        "stock_id", "date", "stock_return", *carry, strip_text(F.col("CUSIP")).alias("_cusip8")
     )
+    carried = [left.schema[c] for c in carry]
     right = fundamentals.select(
         F.substring("cusip", 1, 8).alias("_cusip8"),
         F.col("date"),
@@ -62,11 +69,12 @@ def returns_with_fundamentals(panel: DataFrame, fundamentals: DataFrame, items:
     )
     events = left.select(
         "_cusip8", "date", F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_tie"),
-        "stock_id", "stock_return", F.lit(None).cast(right.schema["_fund"].dataType).alias("_fund"),
+        "stock_id", "stock_return", *carry, F.lit(None).cast(right.schema["_fund"].dataType).alias("_fund"),
     ).unionByName(
         right.select(
             "_cusip8", "date", F.lit(0).alias("_kind"), F.col("_fund.cusip").alias("_tie"),
-            F.lit(None).cast("long").alias("stock_id"), F.lit(None).cast("double").alias("stock_return"), "_fund",
+            F.lit(None).cast("long").alias("stock_id"), F.lit(None).cast("double").alias("stock_return"),
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in carried], "_fund",
         )
     )
     # Fundamentals sort before panel rows of the same date, larger cusips later.
@@ -79,10 +87,12 @@ def returns_with_fundamentals(panel: DataFrame, fundamentals: DataFrame, items:
         "_asof", F.last("_fund", ignorenulls=True).over(w)
     ).where(F.col("_kind") == 1)
     unmatched = left.where(F.col("_cusip8").isNull()).select(
-        "stock_id", "date", "stock_return", F.lit(None).cast(right.schema["_fund"].dataType).alias("_asof")
+        "stock_id", "date", "stock_return", *carry, F.lit(None).cast(right.schema["_fund"].dataType).alias("_asof")
+    )
+    joined = matched.select("stock_id", "date", "stock_return", *carry, "_asof").unionByName(unmatched)
+    return joined.select(
+        "stock_id", "date", "stock_return", *carry, *[F.col(f"_asof.`{c}`").alias(c) for c in payload]
     )
-    joined = matched.select("stock_id", "date", "stock_return", "_asof").unionByName(unmatched)
-    return joined.select("stock_id", "date", "stock_return", *[F.col(f"_asof.`{c}`").alias(c) for c in payload])
 
 
 def security_firm_links(panel: DataFrame, fundamentals: DataFrame) -> DataFrame:
@@ -107,13 +117,16 @@ def security_firm_links(panel: DataFrame, fundamentals: DataFrame) -> DataFrame:
 def stock_month_dataset(
     panel: DataFrame, fundamentals: DataFrame, items: Sequence[str], features: DataFrame
 ) -> DataFrame:
-    """Model-ready table: return, next-month target, as-of fundamentals and regime."""
+    """Model-ready table: return, next-month target, as-of fundamentals and regime.
+
+    One chain over the panel -- next-month join, as-of window, broadcast
+    regime join -- each step carrying the columns of the one before, so no
+    panel-sized join on (stock_id, date) is needed to put the parts together.
+    """
     from panelwright.plans.securities import next_month_return
 
-    target = next_month_return(panel).select("stock_id", "date", "next_return")
-    funds = returns_with_fundamentals(panel, fundamentals, items)
-    regime = returns_with_regime(panel, features).drop("stock_return")
-    out = funds.join(target, ["stock_id", "date"]).join(regime, ["stock_id", "date"])
-    return out.select(
-        "stock_id", "date", "stock_return", "next_return", "cusip", "fund_date", *items, *FEATURE_COLUMNS
-    )
+    with_target = next_month_return(panel, carry=["CUSIP"])
+    with_funds = returns_with_fundamentals(with_target, fundamentals, items, carry=["next_return"])
+    cols = ["next_return", "cusip", "fund_date", *items]
+    out = returns_with_regime(with_funds, features, carry=cols)
+    return out.select("stock_id", "date", "stock_return", *cols, *FEATURE_COLUMNS)

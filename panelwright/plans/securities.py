@@ -334,20 +334,22 @@ def month_start(date: Column) -> Column:
     return F.trunc(date, "month")
 
 
-def next_month_return(panel: DataFrame) -> DataFrame:
+def next_month_return(panel: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each panel row with the stock's earliest return of the next calendar month.
 
     Implemented as an equi-join of the panel with its own first row per
     (stock, month) on the following month, so gaps are never bridged.
+    ``carry`` names further panel columns to keep.
     """
-    base = panel.select("stock_id", "date", "stock_return")
+    carry = [c for c in carry if c not in ("stock_id", "date", "stock_return")]
+    base = panel.select("stock_id", "date", "stock_return", *carry)
     firsts = base.groupBy("stock_id", month_start(F.col("date")).alias("_month")).agg(
         F.min("date").alias("next_date"),
         F.min_by("stock_return", "date").alias("next_return"),
     )
     keyed = base.withColumn("_month", F.add_months(month_start(F.col("date")), 1))
     return keyed.join(firsts, ["stock_id", "_month"], "left").select(
-        "stock_id", "date", "stock_return", "next_date", "next_return"
+        "stock_id", "date", "stock_return", "next_date", "next_return", *carry
     )
 
 
