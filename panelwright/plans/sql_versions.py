@@ -251,6 +251,192 @@ SELECT count(*)::BIGINT AS rows, count(DISTINCT cusip)::BIGINT AS firms, min(dat
 FROM ({CLEAN_FUNDAMENTALS_SQL})
 """
 
+_CORE_PANEL = f"SELECT * FROM ({CLEAN_SECURITY_RETURNS_SQL})"
+
+LATEST_SECURITY_SNAPSHOT_SQL = f"""
+{_CORE_PANEL} QUALIFY row_number() OVER (PARTITION BY stock_id ORDER BY date DESC) = 1
+"""
+
+SECURITY_MARKET_CAP_SQL = f"""
+SELECT stock_id, date, price, ShrOut, price * ShrOut AS market_cap FROM ({CLEAN_SECURITY_RETURNS_SQL})
+"""
+
+MARKET_ADJUSTED_RETURNS_SQL = f"""
+SELECT stock_id, date, stock_return, mkt_return, stock_return - mkt_return AS excess_return
+FROM ({CLEAN_SECURITY_RETURNS_SQL})
+"""
+
+SCREENED_SECURITY_PANEL_SQL = f"""
+{_CORE_PANEL} WHERE date BETWEEN DATE '1970-01-01' AND DATE '2024-12-31' AND price >= 5.0
+"""
+
+STOCK_HISTORY_GAPS_SQL = f"""
+SELECT stock_id, min(date) AS first_date, max(date) AS last_date,
+  (year(max(date)) * 12 + month(max(date)) - year(min(date)) * 12 - month(min(date)) + 1)::BIGINT AS months_spanned,
+  count(DISTINCT year(date) * 12 + month(date))::BIGINT AS months_present,
+  (year(max(date)) * 12 + month(max(date)) - year(min(date)) * 12 - month(min(date)) + 1
+    - count(DISTINCT year(date) * 12 + month(date)))::BIGINT AS missing_months
+FROM ({CLEAN_SECURITY_RETURNS_SQL}) GROUP BY stock_id
+"""
+
+NEXT_MONTH_RETURN_SQL = f"""
+WITH p AS (SELECT stock_id, date, stock_return FROM ({CLEAN_SECURITY_RETURNS_SQL})),
+f AS (SELECT stock_id, date_trunc('month', date) AS m, min(date) AS next_date,
+             arg_min(stock_return, date) AS next_return FROM p GROUP BY stock_id, m)
+SELECT p.stock_id, p.date, p.stock_return, f.next_date, f.next_return
+FROM p LEFT JOIN f ON f.stock_id = p.stock_id AND f.m = date_trunc('month', p.date) + INTERVAL 1 MONTH
+"""
+
+MONTHLY_COVERAGE_REPORT_SQL = f"""
+WITH l AS (SELECT date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS raw_lines,
+             count_if(stock_id IS NOT NULL AND stock_return IS NOT NULL AND stock_return > -1)::BIGINT AS valid_lines
+           FROM ({SECURITY_LINES_SQL}) WHERE date IS NOT NULL GROUP BY 1),
+c AS (SELECT date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS clean_rows,
+             count(DISTINCT stock_id)::BIGINT AS clean_stocks FROM ({CLEAN_SECURITY_RETURNS_SQL}) GROUP BY 1)
+SELECT l.month, raw_lines, valid_lines, coalesce(clean_rows, 0)::BIGINT AS clean_rows,
+       coalesce(clean_stocks, 0)::BIGINT AS clean_stocks
+FROM l LEFT JOIN c USING (month)
+"""
+
+FACTOR_ROLLING_STATS_SQL = f"""
+WITH p AS (SELECT factor_name, date, "return" AS v FROM ({FACTOR_RETURNS_CLEAN_SQL})),
+cal AS (SELECT date, row_number() OVER (ORDER BY date) AS t FROM (SELECT DISTINCT date FROM p)),
+x AS (SELECT p.*, cal.t, CASE WHEN isfinite(v) THEN v END AS fv FROM p JOIN cal USING (date)),
+w AS (
+  SELECT factor_name, date,
+    CASE WHEN count(fv) OVER w3 = 3 THEN avg(fv) OVER w3 END AS mean_3m,
+    CASE WHEN count(fv) OVER w12 = 12 THEN avg(fv) OVER w12 END AS mean_12m,
+    CASE WHEN count(fv) OVER w12 = 12 THEN stddev_samp(fv) OVER w12 END AS vol_12m
+  FROM x
+  WINDOW w3 AS (PARTITION BY factor_name ORDER BY t RANGE BETWEEN 2 PRECEDING AND CURRENT ROW),
+         w12 AS (PARTITION BY factor_name ORDER BY t RANGE BETWEEN 11 PRECEDING AND CURRENT ROW))
+SELECT factor_name, date, mean_3m, mean_12m, vol_12m,
+       CASE WHEN vol_12m <> 0 THEN mean_12m / vol_12m END AS sharpe_12m
+FROM w
+"""
+
+FACTOR_CALENDAR_GRID_SQL = f"""
+WITH c AS ({FACTOR_RETURNS_CLEAN_SQL}), cal AS ({FACTOR_CALENDAR_SQL}),
+g AS (SELECT factor_name, unnest(range(1, (SELECT max(t) FROM cal) + 1))::BIGINT AS t
+      FROM (SELECT DISTINCT factor_name FROM c))
+SELECT g.factor_name, cal.date, g.t, c."return"
+FROM g JOIN cal USING (t) LEFT JOIN c ON c.factor_name = g.factor_name AND c.date = cal.date
+"""
+
+_ALL_SERIES_CLEAN = f"""
+SELECT * FROM ({_FACTOR_LINES})
+WHERE date IS NOT NULL AND factor_name IS NOT NULL AND "return" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY location, weighting, factor_name, date ORDER BY line_no DESC) = 1
+"""
+
+FACTOR_REJECTS_SQL = f"""
+WITH l AS (SELECT f.*, r.date AS raw_date, r.ret AS raw_ret FROM ({_FACTOR_LINES}) f JOIN factor_returns r USING (line_no)),
+w AS (SELECT line_no FROM ({_ALL_SERIES_CLEAN}))
+SELECT line_no,
+  CASE WHEN date IS NULL THEN 'missing_date' WHEN factor_name IS NULL THEN 'missing_name'
+       WHEN "return" IS NULL THEN 'missing_return' WHEN w.line_no IS NULL THEN 'superseded' END AS reason,
+  location, weighting, factor_name AS name, raw_date, raw_ret
+FROM l LEFT JOIN w USING (line_no) WHERE reason IS NOT NULL
+"""
+
+FACTOR_RETURN_REVISIONS_SQL = f"""
+SELECT location, weighting, factor_name AS name, date, count(*)::BIGINT AS n_lines,
+  arg_min_null("return", line_no) AS first_ret, arg_max_null("return", line_no) AS last_ret,
+  arg_min_null("return", line_no) IS DISTINCT FROM arg_max_null("return", line_no) AS revised
+FROM ({_FACTOR_LINES}) WHERE date IS NOT NULL AND factor_name IS NOT NULL AND "return" IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+FACTOR_NAME_VARIANTS_SQL = r"""
+WITH n AS (SELECT location, weighting, name, count(*)::BIGINT AS n_lines,
+                  lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS folded_name
+           FROM factor_returns WHERE name IS NOT NULL GROUP BY ALL)
+SELECT location, weighting, folded_name, name, n_lines FROM n
+QUALIFY count(*) OVER (PARTITION BY location, weighting, folded_name) > 1
+"""
+
+FACTOR_SERIES_COVERAGE_SQL = f"""
+WITH c AS (SELECT location, weighting, factor_name, date FROM ({_ALL_SERIES_CLEAN})),
+cal AS (SELECT location, weighting, date, row_number() OVER (PARTITION BY location, weighting ORDER BY date) AS t
+        FROM (SELECT DISTINCT location, weighting, date FROM c))
+SELECT location, weighting, factor_name AS name, min(date) AS first_date, max(date) AS last_date,
+  count(*)::BIGINT AS n_dates, (max(t) - min(t) + 1)::BIGINT AS calendar_dates,
+  (max(t) - min(t) + 1 - count(*))::BIGINT AS missing_dates
+FROM c JOIN cal USING (location, weighting, date) GROUP BY ALL
+"""
+
+LATEST_FUNDAMENTALS_SQL = f"""
+SELECT * FROM ({CLEAN_FUNDAMENTALS_SQL}) QUALIFY row_number() OVER (PARTITION BY cusip ORDER BY date DESC) = 1
+"""
+
+FUNDAMENTALS_REJECTS_SQL = f"""
+WITH l AS (SELECT v.line_no, v.cusip, v.date, f.cusip AS raw_cusip, f.datadate AS raw_date
+           FROM ({_FUND_LINES}) v JOIN firm_fundamentals f USING (line_no)),
+w AS (SELECT line_no FROM ({_FUND_VALID}) QUALIFY row_number() OVER (PARTITION BY cusip, date ORDER BY line_no DESC) = 1)
+SELECT line_no,
+  CASE WHEN date IS NULL THEN 'missing_date'
+       WHEN cusip IS NULL OR cusip = '' OR lower(cusip) = 'nan' THEN 'missing_cusip'
+       WHEN w.line_no IS NULL THEN 'superseded' END AS reason,
+  raw_cusip, raw_date
+FROM l LEFT JOIN w USING (line_no) WHERE reason IS NOT NULL
+"""
+
+FUNDAMENTALS_MISSING_BY_YEAR_SQL = " UNION ALL ".join(
+    f"SELECT '{_item_name(c)}' AS column_name, year(date)::INTEGER AS year, count(*)::BIGINT AS lines, "
+    f"CAST(count_if(\"{_item_name(c)}\" IS NULL) AS DOUBLE) / count(*) AS missing_share "
+    f"FROM ({_FUND_VALID}) GROUP BY year(date)"
+    for c in FUNDAMENTALS_ITEMS
+)
+
+RETURNS_WITH_REGIME_SQL = f"""
+WITH r AS (SELECT *, date_trunc('month', date) AS m FROM ({FACTOR_REGIME_FEATURES_SQL})
+           QUALIFY row_number() OVER (PARTITION BY date_trunc('month', date) ORDER BY date DESC) = 1)
+SELECT p.stock_id, p.date, p.stock_return, r.factor_mean_return_3m, r.factor_mean_return_12m,
+  r.factor_volatility_12m, r.factor_sharpe_12m, r.return_dispersion, r.return_dispersion_12m,
+  r.number_positive_factors_3m, r.number_positive_factors_12m
+FROM ({CLEAN_SECURITY_RETURNS_SQL}) p LEFT JOIN r ON r.m = date_trunc('month', p.date)
+"""
+
+_KEPT = ", ".join('"' + c + '"' for c in FUNDAMENTALS_KEPT_ITEMS)
+_KEPT_F = ", ".join('f."' + c + '"' for c in FUNDAMENTALS_KEPT_ITEMS)
+
+RETURNS_WITH_FUNDAMENTALS_SQL = f"""
+WITH p AS (SELECT stock_id, date, stock_return, regexp_replace(CUSIP, '^\\s+|\\s+$', '', 'g') AS c8
+           FROM ({CLEAN_SECURITY_RETURNS_SQL})),
+f AS (SELECT cusip, date AS fund_date, {_KEPT}, substr(cusip, 1, 8) AS c8 FROM ({CLEAN_FUNDAMENTALS_SQL})),
+m AS (SELECT p.stock_id, p.date, f.cusip, f.fund_date, {_KEPT_F}
+      FROM p JOIN f ON f.c8 = p.c8 AND f.fund_date <= p.date
+      QUALIFY row_number() OVER (PARTITION BY p.stock_id, p.date ORDER BY f.fund_date DESC, f.cusip DESC) = 1)
+SELECT p.stock_id, p.date, p.stock_return, m.cusip, m.fund_date, {", ".join('m."' + c + '"' for c in FUNDAMENTALS_KEPT_ITEMS)}
+FROM p LEFT JOIN m USING (stock_id, date)
+"""
+
+SECURITY_FIRM_LINKS_SQL = f"""
+WITH p AS (SELECT stock_id, date, regexp_replace(CUSIP, '^\\s+|\\s+$', '', 'g') AS c8
+           FROM ({CLEAN_SECURITY_RETURNS_SQL}) WHERE CUSIP IS NOT NULL),
+s AS (SELECT stock_id, c8, count(*)::BIGINT AS n_months, min(date) AS first_date, max(date) AS last_date
+      FROM p GROUP BY ALL),
+f AS (SELECT cusip, substr(cusip, 1, 8) AS c8, arg_max(gvkey, CASE WHEN gvkey IS NOT NULL THEN date END) AS gvkey
+      FROM ({CLEAN_FUNDAMENTALS_SQL}) GROUP BY cusip)
+SELECT s.stock_id, f.cusip, f.gvkey, s.n_months, s.first_date, s.last_date FROM s JOIN f USING (c8)
+"""
+
+DATE_FORMAT_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, fmt AS format, count(*)::BIGINT AS n_cells FROM ("
+    f"SELECT CASE WHEN {_tok(col)} IS NULL THEN 'missing' "
+    + " ".join(
+        f"WHEN CASE WHEN regexp_full_match({_tok(col)}, '{_SHAPES[f]}') THEN try_strptime({_tok(col)}, '{f}') END IS NOT NULL THEN '{label}'"
+        for f, label in formats
+    )
+    + f" ELSE 'unreadable' END AS fmt FROM {table}) GROUP BY fmt"
+    for table, col, formats in (
+        ("security_months", "MthCalDt", (("%Y-%m-%d", "yyyy-MM-dd"), ("%Y%m%d", "yyyyMMdd"), ("%m/%d/%Y", "M/d/yyyy"))),
+        ("firm_fundamentals", "datadate", (("%d/%m/%Y", "dd/MM/yyyy"), ("%Y-%m-%d", "yyyy-MM-dd"), ("%Y%m%d", "yyyyMMdd"))),
+        ("factor_returns", "date", (("%Y-%m-%d", "yyyy-MM-dd"), ("%Y%m%d", "yyyyMMdd"), ("%m/%d/%Y", "M/d/yyyy"))),
+    )
+)
+
+
 # Query name -> SQL, for the jobs restated above.
 SQL_BY_QUERY = {
     "security_months_typed": SECURITY_MONTHS_TYPED_SQL,
@@ -271,4 +457,24 @@ SQL_BY_QUERY = {
     "clean_fundamentals": CLEAN_FUNDAMENTALS_SQL,
     "fundamentals_duplicate_keys": FUNDAMENTALS_DUPLICATE_KEYS_SQL,
     "fundamentals_panel_summary": FUNDAMENTALS_PANEL_SUMMARY_SQL,
+    "latest_security_snapshot": LATEST_SECURITY_SNAPSHOT_SQL,
+    "security_market_cap": SECURITY_MARKET_CAP_SQL,
+    "market_adjusted_returns": MARKET_ADJUSTED_RETURNS_SQL,
+    "screened_security_panel": SCREENED_SECURITY_PANEL_SQL,
+    "stock_history_gaps": STOCK_HISTORY_GAPS_SQL,
+    "next_month_return": NEXT_MONTH_RETURN_SQL,
+    "monthly_coverage_report": MONTHLY_COVERAGE_REPORT_SQL,
+    "factor_rolling_stats": FACTOR_ROLLING_STATS_SQL,
+    "factor_calendar_grid": FACTOR_CALENDAR_GRID_SQL,
+    "factor_rejects": FACTOR_REJECTS_SQL,
+    "factor_return_revisions": FACTOR_RETURN_REVISIONS_SQL,
+    "factor_name_variants": FACTOR_NAME_VARIANTS_SQL,
+    "factor_series_coverage": FACTOR_SERIES_COVERAGE_SQL,
+    "latest_fundamentals": LATEST_FUNDAMENTALS_SQL,
+    "fundamentals_rejects": FUNDAMENTALS_REJECTS_SQL,
+    "fundamentals_missing_by_year": FUNDAMENTALS_MISSING_BY_YEAR_SQL,
+    "returns_with_regime": RETURNS_WITH_REGIME_SQL,
+    "returns_with_fundamentals": RETURNS_WITH_FUNDAMENTALS_SQL,
+    "security_firm_links": SECURITY_FIRM_LINKS_SQL,
+    "date_format_profile": DATE_FORMAT_PROFILE_SQL,
 }
