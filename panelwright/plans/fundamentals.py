@@ -21,13 +21,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.headers import FUNDAMENTALS_ALIASES, FUNDAMENTALS_REQUIRED, bind_headers, require_columns
 from panelwright.functions.parse import DAY_FIRST_FORMATS, clean_text_id, is_blank_id, parse_date, parse_number
 from panelwright.operators.panel import keep_last
 from panelwright.operators.profile import missing_share, missing_share_by
+from panelwright.operators.sequence import with_predecessor
 from panelwright.operators.summary import panel_summary
 
 ORDER = "line_no"
@@ -175,28 +176,30 @@ def fundamentals_restatements(raw: DataFrame, items: Sequence[str] | None = None
 
     A line equal to the current row on every kept item changes nothing, so
     the current row always carries the previous line's values; the previous
-    line number reported is that of the last line that did change it.
+    line number reported is that of the last line that did change it (or
+    of the first line).  Both lookups use the skew-balanced predecessor
+    join, so a firm-date delivered many times is never sorted in one task.
     """
     bound = bind_fundamentals(raw)
     if items is None:
         items = clean_fundamentals_with_items(raw)[1]
+    items = list(items)
     keep = [c for c in ("indfmt",) if c in bound.columns]
-    valid = valid_statements(typed_statements(raw, keep=keep))
-    w = Window.partitionBy(*KEY).orderBy(ORDER)
-    prev = valid.select(
+    valid = valid_statements(typed_statements(raw, keep=keep)).select(
         *KEY, ORDER,
         (F.col("raw_indfmt") if keep else F.lit(None).cast("string")).alias("indfmt"),
-        F.lag(ORDER).over(w).alias("_prev"),
-        *[(~F.col(f"`{c}`").eqNullSafe(F.lag(F.col(f"`{c}`")).over(w))).cast("int").alias(f"_d{i}")
-          for i, c in enumerate(items)],
+        *[F.col(f"`{c}`").alias(f"_i{i}") for i, c in enumerate(items)],
     )
-    n_changed = sum((F.col(f"_d{i}") for i in range(len(items))), F.lit(0)).cast("long")
-    flagged = prev.withColumn("n_changed", n_changed).withColumn(
-        "_current", F.when(F.col("_prev").isNull() | (F.col("n_changed") > 0), F.col(ORDER))
-    )
-    before = Window.partitionBy(*KEY).orderBy(ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    item_cols = [f"_i{i}" for i in range(len(items))]
+    prev = with_predecessor(valid, KEY, ORDER, item_cols)
+    n_changed = sum(
+        (F.when(F.col(c).eqNullSafe(F.col(f"prev_{c}")), 0).otherwise(1) for c in item_cols), F.lit(0)
+    ).cast("long")
+    current = prev.select(
+        *KEY, ORDER, "indfmt", n_changed.alias("n_changed"), F.col("prev_line_no").isNull().alias("_first")
+    ).where(F.col("_first") | (F.col("n_changed") > 0))
     return (
-        flagged.withColumn("prev_line_no", F.last("_current", ignorenulls=True).over(before))
-        .where(F.col("_prev").isNotNull() & (F.col("n_changed") > 0))
+        with_predecessor(current, KEY, ORDER, [])
+        .where(~F.col("_first"))
         .select(*KEY, ORDER, "prev_line_no", "indfmt", "n_changed")
     )

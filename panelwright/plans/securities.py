@@ -41,6 +41,7 @@ from panelwright.operators.panel import keep_last, latest_rank, min_history
 from panelwright.operators.profile import infer_column_types
 from panelwright.operators.regime import daily_breadth, regime_features
 from panelwright.operators.rolling import attach_positions, calendar, with_rolling_stats
+from panelwright.operators.sequence import with_predecessor
 from panelwright.operators.summary import panel_summary
 
 ORDER = "line_no"
@@ -404,26 +405,24 @@ def change_events(lines: DataFrame, prior_flag: str | None = None) -> DataFrame:
     stock_return, price``) taken in ``line_no`` order per stock-date.
 
     Rows flagged by ``prior_flag`` are earlier winners that only serve as
-    predecessors and raise no event themselves.
+    predecessors and raise no event themselves.  Predecessors come from
+    :func:`~panelwright.operators.sequence.with_predecessor`, which stays
+    balanced however many copies of one stock-date arrive.
     """
-    w = Window.partitionBy(*KEY).orderBy(ORDER)
-    flag = [F.col(prior_flag)] if prior_flag else []
-    with_prev = lines.select(
-        "stock_id", "date", ORDER, "delivered", "stock_return", "price", *flag,
-        F.lag("stock_return").over(w).alias("old_return"),
-        F.lag("price").over(w).alias("old_price"),
-        F.lag(ORDER).over(w).alias("_prev_line"),
-    )
+    flag = [prior_flag] if prior_flag else []
+    base = lines.select("stock_id", "date", ORDER, "delivered", "stock_return", "price", *flag)
+    prev = with_predecessor(base, KEY, ORDER, ["stock_return", "price"])
     changed = (
-        F.col("_prev_line").isNull()
-        | ~F.col("old_return").eqNullSafe(F.col("stock_return"))
-        | ~F.col("old_price").eqNullSafe(F.col("price"))
+        F.col("prev_line_no").isNull()
+        | ~F.col("prev_stock_return").eqNullSafe(F.col("stock_return"))
+        | ~F.col("prev_price").eqNullSafe(F.col("price"))
     )
     if prior_flag:
         changed = changed & ~F.col(prior_flag)
-    return with_prev.where(changed).select(
-        "stock_id", "date", ORDER, "delivered", "old_return",
-        F.col("stock_return").alias("new_return"), "old_price", F.col("price").alias("new_price"),
+    return prev.where(changed).select(
+        "stock_id", "date", ORDER, "delivered",
+        F.col("prev_stock_return").alias("old_return"), F.col("stock_return").alias("new_return"),
+        F.col("prev_price").alias("old_price"), F.col("price").alias("new_price"),
     )
 
 
