@@ -164,3 +164,14 @@ def finite_ratio(num: Column | str, den: Column | str) -> Column:
 def abs_number(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Number rule, then the sign dropped (a negative price is a bid/ask mean)."""
     return F.abs(parse_number(c, tokens))
+
+
+def utc_instant(c: Column | str, is_wall_clock: bool) -> Column:
+    """A timestamp as an instant; a wall-clock (NTZ) value is read as UTC.
+
+    The result does not depend on the session time zone.
+    """
+    c = _col(c)
+    if not is_wall_clock:
+        return c
+    return F.concat(c.cast("string"), F.lit("Z")).cast("timestamp")

@@ -25,6 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelwright.functions.headers import SECURITY_ALIASES, SECURITY_REQUIRED, bind_headers, require_columns
 from panelwright.functions.parse import (
@@ -36,6 +37,7 @@ from panelwright.functions.parse import (
     parse_integer,
     parse_integer_id,
     parse_number,
+    utc_instant,
 )
 from panelwright.operators.panel import keep_last, latest_rank, min_history
 from panelwright.operators.profile import infer_column_types
@@ -127,7 +129,10 @@ def typed_lines(raw: DataFrame, types: dict[str, str] | None = None, keep_raw: S
     names bound columns to carry unparsed as ``raw_<name>``.
     """
     bound = bind_security(raw)
-    meta = [F.col(c) for c in METADATA if c in bound.columns]
+    meta = [F.col(ORDER)] if ORDER in bound.columns else []
+    if "delivered" in bound.columns:
+        wall_clock = isinstance(bound.schema["delivered"].dataType, T.TimestampNTZType)
+        meta.append(utc_instant(F.col("delivered"), wall_clock).alias("delivered"))
     extra = []
     if types is not None:
         extra = [_pass_through(c, types.get(c, "string")) for c in pass_through_columns(bound)]

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -262,11 +262,16 @@ def read_regime_features(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ monitors
 
 
+def utc_day(ts: Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def delivery_batch_handler(root: str):
     """Per-batch counts by UTC delivery day, plus the distinct (day, stock) pairs seen."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = SC.typed_lines(batch).withColumn("delivery_day", F.to_date(F.col("delivered")))
+        typed = SC.typed_lines(batch).withColumn("delivery_day", utc_day(F.col("delivered")))
         counts = typed.groupBy("delivery_day").agg(
             F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).alias("valid_lines")
         )

@@ -76,7 +76,7 @@ def test_incremental_factor_regime_matches_batch(spark):
 def test_delivery_counts_match_batch_aggregate(spark):
     folder, raw = _deliveries(spark, "security_months")
     root = _run_interrupted(spark, folder, INC.delivery_batch_handler)
-    typed = SC.typed_lines(raw).withColumn("delivery_day", F.to_date("delivered"))
+    typed = SC.typed_lines(raw).withColumn("delivery_day", F.to_date(F.col("delivered")))
     want = typed.groupBy("delivery_day").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNull()).alias("valid_lines"),
@@ -97,3 +97,19 @@ def test_registered_incremental_job_runs_over_whole_table(spark):
     assert panel.count() == SC.clean_security_returns(
         spark.read.parquet(os.path.join(data_dir("sf0.001"), "security_months.parquet"))
     ).count()
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([("2020-01-01 23:30:00",)], "s string").select(
+        F.to_timestamp("s").alias("ts")
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        ts = df.collect()[0]["ts"]
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = spark.createDataFrame([(ts,)], "ts timestamp")
+        day = shifted.select(INC.utc_day(F.col("ts"))).collect()[0][0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert str(day) == "2020-01-01"
