@@ -55,81 +55,100 @@ def _full_panel(spark, data_dir) -> DataFrame:
 
 
 def clean_security_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid, unique stock-by-date returns of stocks with at least 24 observations, sorted."""
     return SC.clean_security_returns(_security(spark, data_dir))
 
 
 def security_months_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw security line with id, date, returns and price parsed; nothing dropped."""
     return SC.security_months_typed(_security(spark, data_dir))
 
 
 def security_history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock: valid deduplicated observations, date range and the 24-observation flag."""
     return SC.security_history_counts(_security(spark, data_dir))
 
 
 def security_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-dates with several valid lines: count, winning line and distinct returns."""
     return SC.security_duplicate_keys(_security(spark, data_dir))
 
 
 def security_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every security line left out of the clean panel, with the first rule it fails."""
     return SC.security_rejects(_security(spark, data_dir))
 
 
 def security_panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: clean panel rows, distinct stocks and date range."""
     return SC.security_panel_summary(SC.clean_security_returns(_security(spark, data_dir), pass_through=False))
 
 
 def latest_security_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean stock's most recent panel row."""
     return SC.latest_security_snapshot(SC.clean_security_returns(_security(spark, data_dir)))
 
 
 def security_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market value (thousands) of every clean stock-date from price and shares outstanding."""
     return SC.security_market_cap(SC.clean_security_returns(_security(spark, data_dir)))
 
 
 def market_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean return minus the market return delivered on the same line."""
     return SC.market_adjusted_returns(SC.clean_security_returns(_security(spark, data_dir), pass_through=False))
 
 
 def stock_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean stock: months spanned, months present and months missing."""
     return SC.stock_history_gaps(SC.clean_security_returns(_security(spark, data_dir), pass_through=False))
 
 
 def screened_security_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean panel rows inside the 1970-2024 sample period with a price of at least 5."""
     return SC.screened_security_panel(SC.clean_security_returns(_security(spark, data_dir)))
 
 
 def stock_cross_section_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per panel date: count, mean, dispersion and positives of finite clean returns."""
     return SC.stock_cross_section_stats(SC.clean_security_returns(_security(spark, data_dir), pass_through=False))
 
 
 def stock_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock and date: trailing 3/12-date means, 12-date volatility and Sharpe ratio."""
     return SC.stock_rolling_features(_core_panel(spark, data_dir))
 
 
 def stock_regime_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight regime features with stocks in the role of factors."""
     return SC.stock_regime_features(_core_panel(spark, data_dir))
 
 
 def next_month_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean stock-date with the stock's first return of the following calendar month."""
     return SC.next_month_return(_core_panel(spark, data_dir))
 
 
 def monthly_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: raw lines, valid lines, clean rows and clean stocks."""
     raw = _security(spark, data_dir)
     return SC.monthly_coverage_report(raw, SC.clean_security_returns(raw, pass_through=False))
 
 
 def security_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct clean stocks per calendar month."""
     return SC.security_distinct_approx(SC.clean_security_returns(_security(spark, data_dir), pass_through=False))
 
 
 def monthly_return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of the 1st, 50th and 99th return percentiles per month."""
     return SC.monthly_return_quantiles_approx(
         SC.clean_security_returns(_security(spark, data_dir), pass_through=False)
     )
 
 
 def security_return_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch change feed of each stock-date's winning return and price."""
     return SC.security_return_changes(_security(spark, data_dir))
 
 
@@ -137,39 +156,48 @@ def security_return_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique firm-date statements with identifiers and items at most 80% missing, sorted."""
     return FN.clean_fundamentals(_fundamentals(spark, data_dir))
 
 
 def fundamentals_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw statement line with identifiers cleaned and items coerced; nothing dropped."""
     return FN.fundamentals_typed(_fundamentals(spark, data_dir))
 
 
 def fundamentals_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing share of every candidate item and whether the sparsity rule keeps it."""
     return FN.fundamentals_missing_profile(_fundamentals(spark, data_dir))
 
 
 def fundamentals_missing_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing share of every candidate item per statement year."""
     return FN.fundamentals_missing_by_year(_fundamentals(spark, data_dir))
 
 
 def fundamentals_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firm-dates with several valid lines: count, winner, formats and winning assets."""
     return FN.fundamentals_duplicate_keys(_fundamentals(spark, data_dir))
 
 
 def fundamentals_panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: clean fundamentals rows, firms, date range and kept item count."""
     panel, items = FN.clean_fundamentals_with_items(_fundamentals(spark, data_dir))
     return FN.fundamentals_panel_summary(panel, len(items))
 
 
 def latest_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each firm's most recent clean statement."""
     return FN.latest_fundamentals(FN.clean_fundamentals(_fundamentals(spark, data_dir)))
 
 
 def fundamentals_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statement line left out of the clean table, with its reason."""
     return FN.fundamentals_rejects(_fundamentals(spark, data_dir))
 
 
 def fundamentals_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later statement lines that change kept items of a firm-date, with the count changed."""
     return FN.fundamentals_restatements(_fundamentals(spark, data_dir))
 
 
@@ -177,54 +205,67 @@ def fundamentals_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_regime_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight regime features per complete date of the US capped value-weighted factors."""
     return FR.factor_regime_features(_factors(spark, data_dir))
 
 
 def regime_panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: regime dates kept, date range and feature count."""
     return FR.regime_panel_summary(FR.factor_regime_features(_factors(spark, data_dir)))
 
 
 def regime_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regime features for every (location, weighting) series on its own calendar."""
     return FR.regime_by_series(_factors(spark, data_dir))
 
 
 def factor_returns_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated, deduplicated long panel of US capped value-weighted factor returns."""
     return FR.factor_returns_clean(_factors(spark, data_dir))
 
 
 def factor_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regime job's calendar: distinct factor dates numbered from 1."""
     return FR.factor_calendar(FR.factor_returns_clean(_factors(spark, data_dir)))
 
 
 def factor_calendar_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every factor at every calendar date, with its return or a gap."""
     return FR.factor_calendar_grid(materialize(FR.factor_returns_clean(_factors(spark, data_dir))))
 
 
 def factor_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide date-by-factor return matrix."""
     return FR.factor_return_matrix(materialize(FR.factor_returns_clean(_factors(spark, data_dir))))
 
 
 def factor_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per factor and date: trailing means, volatility and Sharpe ratio on the shared calendar."""
     return FR.factor_rolling_stats(FR.factor_returns_clean(_factors(spark, data_dir)))
 
 
 def factor_cross_section_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar date: factors reporting, mean, dispersion and positives."""
     return FR.factor_cross_section_stats(FR.factor_returns_clean(_factors(spark, data_dir)))
 
 
 def factor_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every factor line the per-series regime job does not use, with its reason."""
     return FR.factor_rejects(_factors(spark, data_dir))
 
 
 def factor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factor names that differ only in case or outer spaces within a series."""
     return FR.factor_name_variants(_factors(spark, data_dir))
 
 
 def factor_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and factor: date range, dates present and dates missing from the calendar."""
     return FR.factor_series_coverage(_factors(spark, data_dir))
 
 
 def factor_return_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factor-dates delivered more than once, and whether the later copy revised the return."""
     return FR.factor_return_revisions(_factors(spark, data_dir))
 
 
@@ -232,22 +273,26 @@ def factor_return_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returns_with_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean stock-date with the same-month regime features."""
     panel = SC.clean_security_returns(_security(spark, data_dir), pass_through=False)
     return LK.returns_with_regime(panel, FR.factor_regime_features(_factors(spark, data_dir)))
 
 
 def returns_with_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean stock-date with its firm's latest fundamentals dated on or before it."""
     panel = SC.clean_security_returns(_security(spark, data_dir))
     funds, items = FN.clean_fundamentals_with_items(_fundamentals(spark, data_dir))
     return LK.returns_with_fundamentals(panel, funds, items)
 
 
 def security_firm_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-to-firm links by CUSIP prefix with the firm's latest gvkey."""
     panel = SC.clean_security_returns(_security(spark, data_dir))
     return LK.security_firm_links(panel, FN.clean_fundamentals(_fundamentals(spark, data_dir)))
 
 
 def stock_month_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready stock-month rows: return, target, as-of fundamentals and regime."""
     panel = _full_panel(spark, data_dir)
     funds, items = FN.clean_fundamentals_with_items(_fundamentals(spark, data_dir))
     features = FR.factor_regime_features(_factors(spark, data_dir))
@@ -258,21 +303,25 @@ def stock_month_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_binding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each raw header binds to a canonical name, and which are required."""
     tables = {name: raw_table(spark, data_dir, name) for name in (SECURITY, FUNDAMENTALS, FACTORS)}
     return QA.header_binding(spark, tables)
 
 
 def unparseable_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parsed column: cells, missing cells and unreadable cells."""
     return QA.unparseable_cell_profile(
         _security(spark, data_dir), _fundamentals(spark, data_dir), _factors(spark, data_dir)
     )
 
 
 def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date cells counted by the first format that reads them."""
     return QA.date_format_profile(_security(spark, data_dir), _fundamentals(spark, data_dir), _factors(spark, data_dir))
 
 
 def pass_through_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred type of every pass-through column of the security file."""
     return QA.pass_through_column_types(spark, _security(spark, data_dir))
 
 

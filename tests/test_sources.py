@@ -43,3 +43,14 @@ def test_sorted_parquet_replaces_output(spark):
     write_sorted_parquet(spark.createDataFrame([(2, "b"), (1, "a")], "k long, v string"), out, ["k"])
     write_sorted_parquet(spark.createDataFrame([(3, "c"), (1, "z")], "k long, v string"), out, ["k"])
     assert [tuple(r) for r in spark.read.parquet(out).orderBy("k").collect()] == [(1, "z"), (3, "c")]
+
+
+def test_command_line_writes_a_job_output(spark):
+    from panelwright.__main__ import available_jobs, main
+    from tests.conftest import data_dir
+
+    assert "clean_security_returns" in available_jobs()
+    out = os.path.join(tempfile.mkdtemp(), "panel")
+    main(["factor_regime_features", data_dir("sf0.001"), out])
+    written = spark.read.parquet(out)
+    assert written.columns[0] == "date" and written.count() > 0
