@@ -124,6 +124,11 @@ def stock_regime_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.stock_regime_features(_core_panel(spark, data_dir))
 
 
+def stock_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean stock-date: compounded return over the 11 calendar positions ending one before it."""
+    return SC.stock_momentum(_core_panel(spark, data_dir))
+
+
 def next_month_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean stock-date with the stock's first return of the following calendar month."""
     return SC.next_month_return(_core_panel(spark, data_dir))

@@ -331,6 +331,25 @@ def stock_rolling_features(panel: DataFrame, short: int = 3, long: int = 12) ->
     )
 
 
+def stock_momentum(panel: DataFrame, lookback: int = 12, skip: int = 1) -> DataFrame:
+    """Per stock and date: compounded return over calendar positions
+    ``t-lookback+1 .. t-skip`` (12-2 momentum by default).
+
+    The window must hold a finite return at every one of its positions,
+    as with the other rolling statistics; the most recent ``skip``
+    positions are left out to avoid short-term reversal.
+    """
+    base = panel.select("stock_id", "date", "stock_return")
+    positioned = attach_positions(base, calendar(base, "date"), "date")
+    n = lookback - skip
+    w = Window.partitionBy("stock_id").orderBy("t").rangeBetween(-(lookback - 1), -skip)
+    growth = F.log1p(finite_or_null(F.col("stock_return")))
+    return positioned.select(
+        "stock_id", "date",
+        F.when(F.count(growth).over(w) == n, F.expm1(F.sum(growth).over(w))).alias("momentum"),
+    )
+
+
 def stock_regime_features(panel: DataFrame, short: int = 3, long: int = 12) -> DataFrame:
     """The eight regime features with stocks in the role of factors."""
     return regime_features(panel, "stock_id", "stock_return", "date", (), short, long)

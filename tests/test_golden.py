@@ -186,3 +186,29 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = [tuple(r) for r in SC.clean_security_returns(raw.coalesce(1), min_obs=2).collect()]
     many = [tuple(r) for r in SC.clean_security_returns(raw.repartition(7), min_obs=2).collect()]
     assert one == many
+
+
+def test_stock_momentum_matches_direct_loop(spark):
+    import random
+
+    rng = random.Random(5)
+    days = [D(2000 + m // 12, m % 12 + 1, 28) for m in range(30)]
+    rows = []
+    for s in range(4):
+        for i, d in enumerate(days):
+            if s == 1 and i == 15:
+                continue
+            r = float("inf") if (s == 2 and i == 20) else rng.uniform(-0.2, 0.2)
+            rows.append((s, d, r))
+    panel = spark.createDataFrame(rows, "stock_id long, date date, stock_return double")
+    got = {(r[0], r[1]): r[2] for r in SC.stock_momentum(panel).collect()}
+    values = {(s, d): r for s, d, r in rows}
+    for (s, d), m in got.items():
+        t = days.index(d)
+        window = [values.get((s, days[j])) for j in range(t - 11, t)] if t >= 11 else [None]
+        if any(v is None or math.isinf(v) for v in window):
+            assert m is None, (s, d)
+        else:
+            expected = math.prod(1 + v for v in window) - 1
+            assert m == pytest.approx(expected, rel=1e-9, abs=1e-12), (s, d)
+    assert len(got) == len(rows)
