@@ -62,7 +62,8 @@ def bound_names(
     """Canonical name for each header.
 
     ``unmatched`` decides the name of a header no alias claims: ``"strip"``
-    keeps its stripped spelling, ``"key"`` uses its match key.  Two headers
+    keeps its stripped spelling, ``"key"`` uses its match key and
+    ``"as_is"`` leaves it untouched.  Two headers
     binding to one name (compared case-insensitively) raise ``ValueError``.
     """
     lookup = {key: canonical for canonical, keys in aliases.items() for key in keys}
@@ -75,6 +76,8 @@ def bound_names(
             names.append(key)
         elif unmatched == "strip":
             names.append(header.strip())
+        elif unmatched == "as_is":
+            names.append(header)
         else:
             raise ValueError(f"unknown unmatched policy {unmatched!r}")
     seen: dict[str, str] = {}
@@ -88,6 +91,22 @@ def bound_names(
     return names
 
 
+def strip_headers(df: DataFrame) -> DataFrame:
+    """Remove outer white space from every column name."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
+def normalize_headers(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Replace every column name (but ``keep``) with its match key."""
+    keep = set(keep)
+    return df.toDF(*[c if c in keep else match_key(c) for c in df.columns])
+
+
+def rename_by_alias(df: DataFrame, aliases: Mapping[str, Sequence[str]], keep: Iterable[str] = ()) -> DataFrame:
+    """Rename columns whose match key an alias claims; others keep their names."""
+    return bind_headers(df, aliases, "as_is", keep)
+
+
 def bind_headers(
     df: DataFrame,
     aliases: Mapping[str, Sequence[str]],

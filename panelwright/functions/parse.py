@@ -66,7 +66,7 @@ def is_number_text(c: Column | str) -> Column:
     return _col(c).rlike(NUMBER_PATTERN)
 
 
-def parse_number(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
+def coerce_numeric(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Text to double by the number rule; anything else becomes NULL.
 
     Infinity survives; NaN never appears in the output.
@@ -75,12 +75,12 @@ def parse_number(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
-def parse_integer_id(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
+def to_integer_id(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Numeric id text to long, truncating toward zero (``12345.0`` -> 12345).
 
     An id that does not fit a long, including infinity, becomes NULL.
     """
-    return parse_number(c, tokens).try_cast("long")
+    return coerce_numeric(c, tokens).try_cast("long")
 
 
 def is_integer_text(c: Column | str) -> Column:
@@ -95,7 +95,7 @@ def parse_integer(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Colum
     return F.when(c.rlike(INTEGER_PATTERN), F.trim(c).try_cast("long"))
 
 
-def parse_date(
+def coerce_date(
     c: Column | str,
     formats: Sequence[str] = MONTH_FIRST_FORMATS,
     tokens: Iterable[str] = NULL_TOKENS,
@@ -105,6 +105,11 @@ def parse_date(
     return F.coalesce(*[_try_format(c, fmt) for fmt in formats])
 
 
+def coerce_date_dayfirst(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
+    """Text to date reading ``01/02/2020`` as 1 February (then ISO, then compact)."""
+    return coerce_date(c, DAY_FIRST_FORMATS, tokens)
+
+
 def _try_format(c: Column, fmt: str) -> Column:
     shape = DATE_SHAPES.get(fmt)
     parsed = F.try_to_date(c, fmt)
@@ -161,9 +166,9 @@ def finite_ratio(num: Column | str, den: Column | str) -> Column:
     return finite_or_null(F.try_divide(_col(num), _col(den)))
 
 
-def abs_number(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
+def abs_price(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Number rule, then the sign dropped (a negative price is a bid/ask mean)."""
-    return F.abs(parse_number(c, tokens))
+    return F.abs(coerce_numeric(c, tokens))
 
 
 def utc_instant(c: Column | str, is_wall_clock: bool) -> Column:

@@ -304,6 +304,54 @@ def stock_month_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return LK.stock_month_dataset(panel, funds, items, features)
 
 
+# ------------------------------------------------------- single regime series
+# Each selects one feature of the shared regime plan, on complete dates.
+
+
+def _regime_series(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return FR.factor_regime_features(_factors(spark, data_dir)).select("date", name)
+
+
+def factor_mean_return_3m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete date: mean over factors of their 3-date trailing mean return."""
+    return _regime_series(spark, data_dir, "factor_mean_return_3m")
+
+
+def factor_mean_return_12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete date: mean over factors of their 12-date trailing mean return."""
+    return _regime_series(spark, data_dir, "factor_mean_return_12m")
+
+
+def factor_volatility_12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete date: mean over factors of their 12-date return standard deviation."""
+    return _regime_series(spark, data_dir, "factor_volatility_12m")
+
+
+def factor_sharpe_12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete date: mean over factors of their 12-date mean over standard deviation, zero-volatility factors left out."""
+    return _regime_series(spark, data_dir, "factor_sharpe_12m")
+
+
+def return_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete date: cross-sectional standard deviation of factor returns at the date."""
+    return _regime_series(spark, data_dir, "return_dispersion")
+
+
+def return_dispersion_12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete date: 12-date trailing mean of the return dispersion."""
+    return _regime_series(spark, data_dir, "return_dispersion_12m")
+
+
+def number_positive_factors_3m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete date: number of factors whose 3-date trailing mean is above zero."""
+    return _regime_series(spark, data_dir, "number_positive_factors_3m")
+
+
+def number_positive_factors_12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete date: number of factors whose 12-date trailing mean is above zero."""
+    return _regime_series(spark, data_dir, "number_positive_factors_12m")
+
+
 # -------------------------------------------------------------------- quality
 
 

@@ -40,7 +40,7 @@ def latest_rank(keys: Sequence[str], order: str | Sequence[str]) -> Column:
     return F.row_number().over(w)
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: str | Sequence[str]) -> DataFrame:
+def dedupe_keep_last(df: DataFrame, keys: Sequence[str], order: str | Sequence[str]) -> DataFrame:
     """Keep the whole row with the largest ``order`` per key.
 
     ``order`` stands for file position: the later line wins, NULL cells
@@ -74,3 +74,16 @@ def range_clustered(df: DataFrame, entity: str, keys: Sequence[str]) -> DataFram
     """Range-partition by ``entity`` so a per-entity window and the final
     ``orderBy(entity, ...)`` share one exchange."""
     return df.repartitionByRange(entity).sortWithinPartitions(*keys)
+
+
+def pivot_panel(df: DataFrame, date: str, entity: str, value: str, entities: Sequence[str] | None = None) -> DataFrame:
+    """Long -> wide: one row per date, one column per entity, NULL where absent.
+
+    Keys must be unique per (date, entity), e.g. after deduplication.  The
+    entity values are collected first unless given (a list the size of
+    the entity universe, such as a few dozen factors), so Spark plans a
+    single aggregation.
+    """
+    if entities is None:
+        entities = sorted(r[0] for r in df.select(entity).distinct().where(F.col(entity).isNotNull()).collect())
+    return df.groupBy(date).pivot(entity, list(entities)).agg(F.first(value)).orderBy(date)

@@ -63,6 +63,26 @@ def entity_rolling_stats(
     return with_rolling_stats(positioned, [*by, entity], value, "t", short, long)
 
 
+def cross_section_mean(df: DataFrame, date: str, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per date: equal-weighted mean of ``col`` over entities, skipping NULLs."""
+    return df.groupBy(*by, date).agg(F.avg(col).alias(col))
+
+
+def cross_section_std(df: DataFrame, date: str, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per date: sample standard deviation of ``col``; NULL below two values or with an infinity."""
+    return df.groupBy(*by, date).agg(nan_to_null(F.stddev_samp(col)).alias(col))
+
+
+def count_positive(df: DataFrame, date: str, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per date: number of entities with ``col`` strictly above 0; never NULL."""
+    return df.groupBy(*by, date).agg(F.count_if(F.col(col) > 0).cast("long").alias(col))
+
+
+def drop_warmup(features: DataFrame) -> DataFrame:
+    """Drop dates lacking any required feature: the warm-up dates and later gaps."""
+    return features.dropna(subset=list(REQUIRED_FEATURES))
+
+
 def cross_section(stats: DataFrame, value: str, date: str = "date", by: Sequence[str] = ()) -> DataFrame:
     """Per-date reduction of the per-entity statistics (one shuffle by date)."""
     return stats.groupBy(*by, date, "t").agg(
@@ -99,7 +119,7 @@ def regime_features(
         "return_dispersion_12m", series_rolling_mean("return_dispersion", "t", long, by)
     )
     if complete_only:
-        daily = daily.dropna(subset=list(REQUIRED_FEATURES))
+        daily = drop_warmup(daily)
     return daily.select(*by, date, *FEATURE_COLUMNS)
 
 

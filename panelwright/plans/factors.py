@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.headers import FACTOR_ALIASES, FACTOR_REQUIRED, bind_headers, require_columns
-from panelwright.functions.parse import MONTH_FIRST_FORMATS, parse_date, parse_number, strip_text
-from panelwright.operators.panel import keep_last
+from panelwright.functions.parse import MONTH_FIRST_FORMATS, coerce_date, coerce_numeric, strip_text
+from panelwright.operators.panel import dedupe_keep_last, pivot_panel
 from panelwright.operators.regime import daily_breadth, entity_rolling_stats, regime_features
 from panelwright.operators.rolling import CALENDAR_BROADCAST_LIMIT, attach_positions, calendar
 from panelwright.operators.summary import panel_summary
@@ -44,12 +44,12 @@ def typed_factor_lines(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     bound = bind_factors(raw)
     series = [F.col(c) for c in SERIES if c in bound.columns]
     n_stocks = (
-        parse_number(F.col("n_stocks")) if "n_stocks" in bound.columns else F.lit(None).cast("double")
+        coerce_numeric(F.col("n_stocks")) if "n_stocks" in bound.columns else F.lit(None).cast("double")
     ).alias("n_stocks")
     cols = [
         F.col(ORDER), *series, F.col("factor_name"),
-        parse_date(F.col("date"), MONTH_FIRST_FORMATS).alias("date"),
-        parse_number(F.col("return")).alias("return"),
+        coerce_date(F.col("date"), MONTH_FIRST_FORMATS).alias("date"),
+        coerce_numeric(F.col("return")).alias("return"),
         n_stocks,
     ]
     if keep_raw:
@@ -72,13 +72,13 @@ def usable(df: DataFrame) -> DataFrame:
 def factor_returns_clean(raw: DataFrame, series: Sequence[str] | None = DEFAULT_SERIES) -> DataFrame:
     """Validated, deduplicated long panel: latest line per (factor, date)."""
     lines = usable(typed_factor_lines(select_series(raw, series)))
-    return keep_last(lines, ["factor_name", "date"], ORDER).select("factor_name", "date", "return", "n_stocks")
+    return dedupe_keep_last(lines, ["factor_name", "date"], ORDER).select("factor_name", "date", "return", "n_stocks")
 
 
 def all_series_clean(raw: DataFrame) -> DataFrame:
     """Every series cleaned on its own: latest line per (series, factor, date)."""
     lines = usable(typed_factor_lines(raw))
-    return keep_last(lines, [*SERIES, "factor_name", "date"], ORDER)
+    return dedupe_keep_last(lines, [*SERIES, "factor_name", "date"], ORDER)
 
 
 def factor_calendar(clean: DataFrame) -> DataFrame:
@@ -146,8 +146,7 @@ def factor_return_matrix(clean: DataFrame) -> DataFrame:
     list the size of the factor universe), so Spark plans a single
     aggregation.
     """
-    names = sorted(r[0] for r in clean.select("factor_name").distinct().collect())
-    return clean.groupBy("date").pivot("factor_name", names).agg(F.first("return")).orderBy("date")
+    return pivot_panel(clean, "date", "factor_name", "return")
 
 
 def factor_rejects(raw: DataFrame) -> DataFrame:
@@ -159,7 +158,7 @@ def factor_rejects(raw: DataFrame) -> DataFrame:
         .when(F.col("return").isNull(), "missing_return")
     )
     lines = lines.withColumn("reason", reason0)
-    winners = keep_last(lines.where(F.col("reason").isNull()), [*SERIES, "factor_name", "date"], ORDER).select(
+    winners = dedupe_keep_last(lines.where(F.col("reason").isNull()), [*SERIES, "factor_name", "date"], ORDER).select(
         ORDER, F.lit(True).alias("_winner")
     )
     fate = lines.join(winners, ORDER, "left")

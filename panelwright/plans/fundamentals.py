@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.headers import FUNDAMENTALS_ALIASES, FUNDAMENTALS_REQUIRED, bind_headers, require_columns
-from panelwright.functions.parse import DAY_FIRST_FORMATS, clean_text_id, is_blank_id, parse_date, parse_number
-from panelwright.operators.panel import keep_last
+from panelwright.functions.parse import DAY_FIRST_FORMATS, clean_text_id, is_blank_id, coerce_date, coerce_numeric
+from panelwright.operators.panel import dedupe_keep_last
 from panelwright.operators.profile import missing_share, missing_share_by
 from panelwright.operators.sequence import with_predecessor
 from panelwright.operators.summary import panel_summary
@@ -50,6 +50,18 @@ def candidate_columns(bound: DataFrame) -> list[str]:
     return [c for c in bound.columns if c not in IDENTIFIERS and c not in METADATA]
 
 
+def coerce_features(df: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Apply the number rule to every column but ``ids`` (text columns become all NULL)."""
+    ids = set(ids)
+    return df.select(*[F.col(f"`{c}`") if c in ids else coerce_numeric(F.col(f"`{c}`")).alias(c) for c in df.columns])
+
+
+def select_ids_and_features(df: DataFrame, ids: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """The identifiers that exist, in ``ids`` order, then ``features`` in order."""
+    present = [c for c in ids if c in df.columns]
+    return df.select(*[F.col(f"`{c}`") for c in [*present, *features]])
+
+
 def typed_statements(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every line: identifiers cleaned, date parsed, candidates as doubles.
 
@@ -58,11 +70,11 @@ def typed_statements(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     bound = bind_fundamentals(raw)
     meta = [F.col(c) for c in METADATA if c in bound.columns]
     ids = [
-        (clean_text_id(F.col(c)) if c != "date" else parse_date(F.col("date"), DAY_FIRST_FORMATS)).alias(c)
+        (clean_text_id(F.col(c)) if c != "date" else coerce_date(F.col("date"), DAY_FIRST_FORMATS)).alias(c)
         for c in IDENTIFIERS
         if c in bound.columns
     ]
-    items = [parse_number(F.col(f"`{c}`")).alias(c) for c in candidate_columns(bound)]
+    items = [coerce_numeric(F.col(f"`{c}`")).alias(c) for c in candidate_columns(bound)]
     raws = [F.col(f"`{c}`").alias(f"raw_{c}") for c in keep]
     return bound.select(*meta, *ids, *items, *raws)
 
@@ -101,8 +113,8 @@ def clean_fundamentals_with_items(
     valid = valid_statements(typed_statements(raw))
     kept = kept_items(missing_profile(valid, items, max_missing_share), items)
     ids = [c for c in IDENTIFIERS if c in bound.columns]
-    deduped = keep_last(valid.select(ORDER, *ids, *kept), KEY, ORDER)
-    return deduped.select(*ids, *kept).orderBy(*KEY), kept
+    deduped = dedupe_keep_last(valid.select(ORDER, *ids, *kept), KEY, ORDER)
+    return select_ids_and_features(deduped, IDENTIFIERS, kept).orderBy(*KEY), kept
 
 
 def clean_fundamentals(raw: DataFrame, max_missing_share: float = MAX_MISSING_SHARE) -> DataFrame:
@@ -151,7 +163,7 @@ def fundamentals_panel_summary(panel: DataFrame, n_items: int) -> DataFrame:
 
 def latest_fundamentals(panel: DataFrame) -> DataFrame:
     """Each firm's most recent clean statement."""
-    return keep_last(panel, ["cusip"], "date")
+    return dedupe_keep_last(panel, ["cusip"], "date")
 
 
 def fundamentals_rejects(raw: DataFrame) -> DataFrame:
@@ -163,7 +175,7 @@ def fundamentals_rejects(raw: DataFrame) -> DataFrame:
     typed = typed_statements(raw, keep=["cusip", "date"])
     reason0 = F.when(F.col("date").isNull(), "missing_date").when(is_blank_id(F.col("cusip")), "missing_cusip")
     lines = typed.select(ORDER, "cusip", "date", "raw_cusip", "raw_date", reason0.alias("reason"))
-    winners = keep_last(lines.where(F.col("reason").isNull()), KEY, ORDER).select(
+    winners = dedupe_keep_last(lines.where(F.col("reason").isNull()), KEY, ORDER).select(
         ORDER, F.lit(True).alias("_winner")
     )
     fate = lines.join(winners, ORDER, "left")

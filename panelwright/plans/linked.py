@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.parse import strip_text
-from panelwright.operators.panel import keep_last
+from panelwright.operators.panel import dedupe_keep_last
 from panelwright.operators.regime import FEATURE_COLUMNS
 from panelwright.sources.workspace import materialize
 
@@ -37,7 +37,7 @@ def returns_with_regime(panel: DataFrame, features: DataFrame, carry: Sequence[s
     without a feature month keep NULL features.  ``carry`` names further
     panel columns to keep.
     """
-    monthly = keep_last(features.withColumn("_month", _month()), ["_month"], "date").drop("date")
+    monthly = dedupe_keep_last(features.withColumn("_month", _month()), ["_month"], "date").drop("date")
     monthly = materialize(monthly)
     side = F.broadcast(monthly) if monthly.count() <= REGIME_BROADCAST_LIMIT else monthly
     carry = [c for c in carry if c not in ("stock_id", "date", "stock_return")]

@@ -27,7 +27,7 @@ from panelwright.functions.parse import (
     NUMBER_PATTERN,
     date_format_label,
     null_tokens,
-    parse_date,
+    coerce_date,
 )
 from panelwright.plans import securities
 
@@ -75,7 +75,7 @@ def _cell_profile(df: DataFrame, table: str, numbers: Sequence[str], dates: dict
     for i, c in enumerate(cols):
         cell = F.col(f"`{c}`")
         present = null_tokens(cell)
-        readable = parse_date(cell, dates[c]).isNotNull() if c in dates else present.rlike(NUMBER_PATTERN)
+        readable = coerce_date(cell, dates[c]).isNotNull() if c in dates else present.rlike(NUMBER_PATTERN)
         exprs += [
             F.count_if(present.isNull()).alias(f"m{i}"),
             F.count_if(present.isNotNull() & ~F.coalesce(readable, F.lit(False))).alias(f"u{i}"),

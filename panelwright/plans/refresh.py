@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from panelwright.plans import factors as FR
 from panelwright.plans import fundamentals as FN
 from panelwright.plans import securities as SC
-from panelwright.sources.files import write_sorted_parquet
+from panelwright.sources.files import parquet_sink
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -32,21 +32,21 @@ SUMMARY_SCHEMA = T.StructType(
 
 
 def _write_security(raw: DataFrame, out: str) -> tuple[str | None, int | None]:
-    write_sorted_parquet(SC.clean_security_returns(raw), out, list(SC.KEY))
-    write_sorted_parquet(SC.security_rejects(raw), f"{out}_rejects", ["line_no"])
+    parquet_sink(SC.clean_security_returns(raw), out, list(SC.KEY))
+    parquet_sink(SC.security_rejects(raw), f"{out}_rejects", ["line_no"])
     return "stock_id", None
 
 
 def _write_fundamentals(raw: DataFrame, out: str) -> tuple[str | None, int | None]:
     panel, items = FN.clean_fundamentals_with_items(raw)
-    write_sorted_parquet(panel, out, list(FN.KEY))
-    write_sorted_parquet(FN.fundamentals_rejects(raw), f"{out}_rejects", ["line_no"])
+    parquet_sink(panel, out, list(FN.KEY))
+    parquet_sink(FN.fundamentals_rejects(raw), f"{out}_rejects", ["line_no"])
     return "cusip", len(items)
 
 
 def _write_factor_regime(raw: DataFrame, out: str) -> tuple[str | None, int | None]:
-    write_sorted_parquet(FR.factor_regime_features(raw), out, ["date"])
-    write_sorted_parquet(FR.factor_rejects(raw), f"{out}_rejects", ["line_no"])
+    parquet_sink(FR.factor_regime_features(raw), out, ["date"])
+    parquet_sink(FR.factor_rejects(raw), f"{out}_rejects", ["line_no"])
     return None, 8
 
 

@@ -30,16 +30,16 @@ from pyspark.sql import types as T
 from panelwright.functions.headers import SECURITY_ALIASES, SECURITY_REQUIRED, bind_headers, require_columns
 from panelwright.functions.parse import (
     MONTH_FIRST_FORMATS,
-    abs_number,
+    abs_price,
     finite_or_null,
     null_tokens,
-    parse_date,
+    coerce_date,
     parse_integer,
-    parse_integer_id,
-    parse_number,
+    to_integer_id,
+    coerce_numeric,
     utc_instant,
 )
-from panelwright.operators.panel import keep_last, latest_rank, min_history
+from panelwright.operators.panel import dedupe_keep_last, latest_rank, min_history
 from panelwright.operators.profile import infer_column_types
 from panelwright.operators.regime import daily_breadth, regime_features
 from panelwright.operators.rolling import attach_positions, calendar, with_rolling_stats
@@ -93,17 +93,17 @@ def _pass_through(name: str, kind: str) -> Column:
 def core_fields(bound: DataFrame, formats: Sequence[str] = MONTH_FIRST_FORMATS) -> list[Column]:
     """Parsed id, date, return, market return and absolute price."""
     cols = [
-        parse_integer_id(F.col("stock_id")).alias("stock_id"),
-        parse_date(F.col("date"), formats).alias("date"),
-        parse_number(F.col("stock_return")).alias("stock_return"),
+        to_integer_id(F.col("stock_id")).alias("stock_id"),
+        coerce_date(F.col("date"), formats).alias("date"),
+        coerce_numeric(F.col("stock_return")).alias("stock_return"),
     ]
     cols.append(
-        parse_number(F.col("mkt_return")).alias("mkt_return")
+        coerce_numeric(F.col("mkt_return")).alias("mkt_return")
         if "mkt_return" in bound.columns
         else F.lit(None).cast("double").alias("mkt_return")
     )
     cols.append(
-        abs_number(F.col("price")).alias("price")
+        abs_price(F.col("price")).alias("price")
         if "price" in bound.columns
         else F.lit(None).cast("double").alias("price")
     )
@@ -251,7 +251,7 @@ def security_panel_summary(panel: DataFrame) -> DataFrame:
 
 def latest_security_snapshot(panel: DataFrame) -> DataFrame:
     """Each stock's most recent panel row."""
-    return keep_last(panel, ["stock_id"], "date")
+    return dedupe_keep_last(panel, ["stock_id"], "date")
 
 
 def security_market_cap(panel: DataFrame) -> DataFrame:

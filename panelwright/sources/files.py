@@ -42,7 +42,7 @@ def spread(df: DataFrame, column: str) -> DataFrame:
     return df.repartition(cores, column)
 
 
-def read_csv(
+def csv_scan(
     spark: SparkSession,
     path: str,
     literal_path: bool = True,
@@ -80,7 +80,7 @@ def read_csv(
     return df
 
 
-def write_sorted_parquet(df: DataFrame, path: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+def parquet_sink(df: DataFrame, path: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> None:
     """Replace ``path`` with ``df`` as Parquet sorted by ``order_by``."""
     writer = df.orderBy(*order_by).write.mode("overwrite")
     if partition_by:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.headers import SECURITY_ALIASES, bind_headers
 from panelwright.functions.parse import null_tokens
-from panelwright.sources.files import read_csv
+from panelwright.sources.files import csv_scan
 
 # Columns the ingest reports, after binding.
 INGEST_COLUMNS = ("stock_id", "date", "stock_return", "mkt_return", "price", "ticker", "CUSIP")
@@ -28,7 +28,7 @@ def read_security_csv(
     spark: SparkSession, path: str, order_column: str = "line_no", multi_line: bool = False
 ) -> DataFrame:
     """Raw security lines from CSV: bound names, null tokens removed, text kept."""
-    df = read_csv(spark, path, literal_path=True, multi_line=multi_line)
+    df = csv_scan(spark, path, literal_path=True, multi_line=multi_line)
     df = df.toDF(*[c.strip() for c in df.columns])
     bound = bind_headers(df, SECURITY_ALIASES, "strip", keep=[c for c in (order_column, "delivered") if c in df.columns])
     order = null_tokens(F.col(order_column)).try_cast("long").alias(order_column)

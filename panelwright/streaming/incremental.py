@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwright.operators.panel import keep_last
+from panelwright.operators.panel import dedupe_keep_last
 from panelwright.operators.regime import FEATURE_COLUMNS, regime_features
 from panelwright.plans import factors as FR
 from panelwright.plans import fundamentals as FN
@@ -124,7 +124,7 @@ def security_batch_handler(root: str, min_obs: int = SC.MIN_OBS):
         bound = SC.bind_security(batch)
         types = {c: SECURITY_STREAM_TYPES.get(c, "string") for c in SC.pass_through_columns(bound)}
         typed = SC.typed_lines(batch, types)
-        valid = keep_last(typed.where(F.col("reason").isNull()), SC.KEY, SC.ORDER).drop("reason", "delivered")
+        valid = dedupe_keep_last(typed.where(F.col("reason").isNull()), SC.KEY, SC.ORDER).drop("reason", "delivered")
 
         def count(df: DataFrame) -> DataFrame:
             return df.withColumn("n_obs", F.count(F.lit(1)).over(Window.partitionBy("stock_id")))
@@ -224,7 +224,7 @@ def factor_batch_handler(root: str, short: int = 3, long: int = 12, series=FR.DE
         spark = batch.sparkSession
         lines = FR.usable(FR.typed_factor_lines(FR.select_series(batch, series)))
         touched = materialize(
-            keep_last(lines, ["factor_name", "date"], FR.ORDER).select("factor_name", "date", FR.ORDER, "return")
+            dedupe_keep_last(lines, ["factor_name", "date"], FR.ORDER).select("factor_name", "date", FR.ORDER, "return")
         )
         if touched.isEmpty():
             return
@@ -342,7 +342,7 @@ def change_batch_handler(root: str):
         both = valid.withColumn("_prior", F.lit(False)).unionByName(prior)
         events = SC.change_events(both, prior_flag="_prior")
         write_partitions(events.withColumn("batch_id", F.lit(batch_id)), f"{root}/events", ["batch_id"])
-        last = keep_last(valid, SC.KEY, SC.ORDER).join(
+        last = dedupe_keep_last(valid, SC.KEY, SC.ORDER).join(
             prior.select(
                 *SC.KEY,
                 F.col(SC.ORDER).alias("prev_line_no"),

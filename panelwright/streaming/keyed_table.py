@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwright.operators.panel import keep_last
+from panelwright.operators.panel import dedupe_keep_last
 from panelwright.sources.workspace import materialize
 
 BUCKET = "_bucket"
@@ -88,7 +88,7 @@ class KeyedTable:
             return touched
         old_schema = T.StructType([f for f in batch.schema.fields if f.name != BUCKET])
         old = self.read(spark, old_schema).where(F.col(BUCKET).isin(touched))
-        merged = keep_last(old.unionByName(batch), self.key, self.order)
+        merged = dedupe_keep_last(old.unionByName(batch), self.key, self.order)
         if finish is not None:
             merged = finish(merged)
         write_partitions(materialize(merged), self.path, [BUCKET])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwright.functions.headers import SECURITY_ALIASES, bind_headers
-from panelwright.functions.parse import parse_date, parse_integer_id, parse_number, DAY_FIRST_FORMATS
+from panelwright.functions.parse import coerce_date, to_integer_id, coerce_numeric, DAY_FIRST_FORMATS
 from panelwright.plans import factors as FR
 from panelwright.plans import fundamentals as FN
 from panelwright.plans import securities as SC
@@ -171,13 +171,13 @@ NUMBER_CASES = [
 
 def test_number_rule(spark):
     df = spark.createDataFrame([(s,) for s, _ in NUMBER_CASES], "s string")
-    got = [r[0] for r in df.select(parse_number("s")).collect()]
+    got = [r[0] for r in df.select(coerce_numeric("s")).collect()]
     assert got == [e for _, e in NUMBER_CASES]
 
 
 def test_id_truncation_and_dates(spark):
     df = spark.createDataFrame([("3.9", "31/02/2020"), ("-3.9", "01/02/2020"), ("inf", "2020-02-01"), ("12345.0", "20200201")], "i string, d string")
-    got = [tuple(r) for r in df.select(parse_integer_id("i"), parse_date("d", DAY_FIRST_FORMATS)).collect()]
+    got = [tuple(r) for r in df.select(to_integer_id("i"), coerce_date("d", DAY_FIRST_FORMATS)).collect()]
     assert got == [(3, None), (-3, D(2020, 2, 1)), (None, D(2020, 2, 1)), (12345, D(2020, 2, 1))]
 
 

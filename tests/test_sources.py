@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from panelwright.sources.files import read_csv, write_sorted_parquet
+from panelwright.sources.files import csv_scan, parquet_sink
 from panelwright.sources.security_csv import read_security_csv
 
 
@@ -35,13 +35,13 @@ def test_glob_characters_are_literal(spark):
     root = tempfile.mkdtemp()
     _write(os.path.join(root, "[a]_[b]"), "x\n1\n")
     _write(os.path.join(root, "a_b"), "x\n2\n")
-    assert [r[0] for r in read_csv(spark, os.path.join(root, "[a]_[b]")).collect()] == ["1"]
+    assert [r[0] for r in csv_scan(spark, os.path.join(root, "[a]_[b]")).collect()] == ["1"]
 
 
 def test_sorted_parquet_replaces_output(spark):
     out = os.path.join(tempfile.mkdtemp(), "panel")
-    write_sorted_parquet(spark.createDataFrame([(2, "b"), (1, "a")], "k long, v string"), out, ["k"])
-    write_sorted_parquet(spark.createDataFrame([(3, "c"), (1, "z")], "k long, v string"), out, ["k"])
+    parquet_sink(spark.createDataFrame([(2, "b"), (1, "a")], "k long, v string"), out, ["k"])
+    parquet_sink(spark.createDataFrame([(3, "c"), (1, "z")], "k long, v string"), out, ["k"])
     assert [tuple(r) for r in spark.read.parquet(out).orderBy("k").collect()] == [(1, "z"), (3, "c")]
 
 
