@@ -54,3 +54,22 @@ def test_command_line_writes_a_job_output(spark):
     main(["factor_regime_features", data_dir("sf0.001"), out])
     written = spark.read.parquet(out)
     assert written.columns[0] == "date" and written.count() > 0
+
+
+def test_refresh_writes_other_outputs_when_one_job_fails(spark):
+    import pytest
+
+    from panelwright import jobs
+    from panelwright.plans.refresh import refresh_processed_data
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    raws = {name: jobs.raw_table(spark, folder, name) for name in ("security_months", "firm_fundamentals", "factor_returns")}
+    raws["firm_fundamentals"] = raws["firm_fundamentals"].drop("cusip")
+    out = os.path.join(tempfile.mkdtemp(), "processed")
+    with pytest.raises(RuntimeError, match="fundamentals"):
+        refresh_processed_data(spark, raws, out)
+    assert sorted(os.listdir(out)) == [
+        "factor_regime", "factor_regime_rejects", "security_returns", "security_returns_rejects",
+    ]
+    assert spark.read.parquet(os.path.join(out, "security_returns")).count() > 0
