@@ -52,7 +52,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 class KeyedTable:
-    """Latest row per ``key`` (by ``order``), bucketed by ``bucket_by``."""
+    """Latest row per ``key`` (by ``order``), bucketed by ``bucket_by``.
+
+    Choose ``buckets`` so one bucket stays a few hundred megabytes: a batch
+    rewrites every bucket it touches.
+    """
 
     def __init__(
         self,
@@ -60,7 +64,7 @@ class KeyedTable:
         key: Sequence[str],
         order: str,
         bucket_by: Sequence[str],
-        buckets: int = 64,
+        buckets: int = 256,
     ) -> None:
         self.path = path
         self.key = list(key)
