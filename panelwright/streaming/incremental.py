@@ -108,17 +108,17 @@ class _Interrupted(RuntimeError):
 # ------------------------------------------------------------- securities
 
 
-def _security_state(root: str) -> KeyedTable:
-    return KeyedTable(f"{root}/state", list(SC.KEY), SC.ORDER, ["stock_id"])
+def _security_state(root: str, buckets: int) -> KeyedTable:
+    return KeyedTable(f"{root}/state", list(SC.KEY), SC.ORDER, ["stock_id"], buckets)
 
 
-def security_batch_handler(root: str, min_obs: int = SC.MIN_OBS):
+def security_batch_handler(root: str, buckets: int = 64):
     """Merge a batch of raw security lines into the winners table.
 
     The table keeps every stock's latest valid line per date and its
     current observation count, so the clean panel is a filter away.
     """
-    table = _security_state(root)
+    table = _security_state(root, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bound = SC.bind_security(batch)
@@ -148,13 +148,13 @@ def security_panel_columns(raw: DataFrame) -> list[str]:
 # ----------------------------------------------------------- fundamentals
 
 
-def _fund_state(root: str) -> KeyedTable:
-    return KeyedTable(f"{root}/state", list(FN.KEY), FN.ORDER, ["cusip"])
+def _fund_state(root: str, buckets: int) -> KeyedTable:
+    return KeyedTable(f"{root}/state", list(FN.KEY), FN.ORDER, ["cusip"], buckets)
 
 
-def fundamentals_batch_handler(root: str):
+def fundamentals_batch_handler(root: str, buckets: int = 64):
     """Upsert valid statement lines and record the batch's NULL counts per item."""
-    table = _fund_state(root)
+    table = _fund_state(root, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bound = FN.bind_fundamentals(batch)
@@ -309,7 +309,7 @@ CHANGE_STATE_SCHEMA = T.StructType(
 )
 
 
-def change_batch_handler(root: str):
+def change_batch_handler(root: str, buckets: int = 64):
     """Emit change events of the winning return and price, batch by batch.
 
     The winners table holds each key's last valid line, the batch that set
@@ -318,7 +318,7 @@ def change_batch_handler(root: str):
     before the batch -- also when the batch is replayed after a stop.
     Events go to ``events/batch_id=<n>``, replaced on replay.
     """
-    table = KeyedTable(f"{root}/state", list(SC.KEY), SC.ORDER, ["stock_id"])
+    table = KeyedTable(f"{root}/state", list(SC.KEY), SC.ORDER, ["stock_id"], buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -54,8 +54,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 class KeyedTable:
     """Latest row per ``key`` (by ``order``), bucketed by ``bucket_by``.
 
-    Choose ``buckets`` so one bucket stays a few hundred megabytes: a batch
-    rewrites every bucket it touches.
+    Choose ``buckets`` so one bucket stays a few hundred megabytes -- a
+    batch rewrites every bucket it touches -- and keep it fixed for the
+    table's lifetime, since it decides where each key lives.
     """
 
     def __init__(
@@ -64,7 +65,7 @@ class KeyedTable:
         key: Sequence[str],
         order: str,
         bucket_by: Sequence[str],
-        buckets: int = 256,
+        buckets: int = 64,
     ) -> None:
         self.path = path
         self.key = list(key)
