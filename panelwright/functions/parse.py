@@ -55,9 +55,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Column names get their rule as one SQL snippet (a single call into the
+# JVM instead of dozens of expression-builder calls); Columns are built
+# with the expression API.  Both forms give the same expression.
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _tokens_sql(name: str, tokens: Iterable[str]) -> str:
+    listed = ", ".join(_sql_str(t) for t in tokens)
+    return f"(CASE WHEN {_ident(name)} IN ({listed}) THEN NULL ELSE {_ident(name)} END)"
+
+
 def null_tokens(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Return the cell, or NULL when it equals one of ``tokens`` exactly."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(_tokens_sql(c, tokens))
     return F.when(~c.isin(list(tokens)), c)
 
 
@@ -71,6 +90,9 @@ def coerce_numeric(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Colu
 
     Infinity survives; NaN never appears in the output.
     """
+    if isinstance(c, str):
+        cell = _tokens_sql(c, tokens)
+        return F.expr(f"CASE WHEN {cell} RLIKE r'{NUMBER_PATTERN}' THEN try_cast({cell} AS DOUBLE) END")
     c = null_tokens(c, tokens)
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
@@ -91,6 +113,9 @@ def is_integer_text(c: Column | str) -> Column:
 
 def parse_integer(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Integer text to long; any other cell becomes NULL."""
+    if isinstance(c, str):
+        cell = _tokens_sql(c, tokens)
+        return F.expr(f"CASE WHEN {cell} RLIKE r'{INTEGER_PATTERN}' THEN try_cast(trim({cell}) AS BIGINT) END")
     c = null_tokens(c, tokens)
     return F.when(c.rlike(INTEGER_PATTERN), F.trim(c).try_cast("long"))
 
@@ -101,6 +126,14 @@ def coerce_date(
     tokens: Iterable[str] = NULL_TOKENS,
 ) -> Column:
     """Text to date with the first format that reads it as a real date."""
+    if isinstance(c, str):
+        cell = _tokens_sql(c, tokens)
+        tries = []
+        for fmt in formats:
+            parsed = f"try_to_date({cell}, {_sql_str(fmt)})"
+            shape = DATE_SHAPES.get(fmt)
+            tries.append(f"CASE WHEN {cell} RLIKE r'{shape}' THEN {parsed} END" if shape else parsed)
+        return F.expr(f"coalesce({', '.join(tries)})")
     c = null_tokens(c, tokens)
     return F.coalesce(*[_try_format(c, fmt) for fmt in formats])
 
@@ -140,6 +173,8 @@ def clean_text_id(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Colum
 
     Leading zeros stay, since the cell is never read as a number.
     """
+    if isinstance(c, str):
+        return F.expr(f"regexp_replace({_tokens_sql(c, tokens)}, r'{_OUTER_SPACE}', '')")
     return strip_text(null_tokens(c, tokens))
 
 

@@ -44,12 +44,12 @@ def typed_factor_lines(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     bound = bind_factors(raw)
     series = [F.col(c) for c in SERIES if c in bound.columns]
     n_stocks = (
-        coerce_numeric(F.col("n_stocks")) if "n_stocks" in bound.columns else F.lit(None).cast("double")
+        coerce_numeric("n_stocks") if "n_stocks" in bound.columns else F.lit(None).cast("double")
     ).alias("n_stocks")
     cols = [
         F.col(ORDER), *series, F.col("factor_name"),
-        coerce_date(F.col("date"), MONTH_FIRST_FORMATS).alias("date"),
-        coerce_numeric(F.col("return")).alias("return"),
+        coerce_date("date", MONTH_FIRST_FORMATS).alias("date"),
+        coerce_numeric("return").alias("return"),
         n_stocks,
     ]
     if keep_raw:

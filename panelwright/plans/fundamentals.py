@@ -53,7 +53,7 @@ def candidate_columns(bound: DataFrame) -> list[str]:
 def coerce_features(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Apply the number rule to every column but ``ids`` (text columns become all NULL)."""
     ids = set(ids)
-    return df.select(*[F.col(f"`{c}`") if c in ids else coerce_numeric(F.col(f"`{c}`")).alias(c) for c in df.columns])
+    return df.select(*[F.col(f"`{c}`") if c in ids else coerce_numeric(c).alias(c) for c in df.columns])
 
 
 def select_ids_and_features(df: DataFrame, ids: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -70,11 +70,11 @@ def typed_statements(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     bound = bind_fundamentals(raw)
     meta = [F.col(c) for c in METADATA if c in bound.columns]
     ids = [
-        (clean_text_id(F.col(c)) if c != "date" else coerce_date(F.col("date"), DAY_FIRST_FORMATS)).alias(c)
+        (clean_text_id(c) if c != "date" else coerce_date("date", DAY_FIRST_FORMATS)).alias(c)
         for c in IDENTIFIERS
         if c in bound.columns
     ]
-    items = [coerce_numeric(F.col(f"`{c}`")).alias(c) for c in candidate_columns(bound)]
+    items = [coerce_numeric(c).alias(c) for c in candidate_columns(bound)]
     raws = [F.col(f"`{c}`").alias(f"raw_{c}") for c in keep]
     return bound.select(*meta, *ids, *items, *raws)
 

@@ -73,9 +73,8 @@ def _cell_profile(df: DataFrame, table: str, numbers: Sequence[str], dates: dict
     cols = [*dates, *numbers]
     exprs = [F.count(F.lit(1)).alias("_lines")]
     for i, c in enumerate(cols):
-        cell = F.col(f"`{c}`")
-        present = null_tokens(cell)
-        readable = coerce_date(cell, dates[c]).isNotNull() if c in dates else present.rlike(NUMBER_PATTERN)
+        present = null_tokens(c)
+        readable = coerce_date(c, dates[c]).isNotNull() if c in dates else present.rlike(NUMBER_PATTERN)
         exprs += [
             F.count_if(present.isNull()).alias(f"m{i}"),
             F.count_if(present.isNotNull() & ~F.coalesce(readable, F.lit(False))).alias(f"u{i}"),

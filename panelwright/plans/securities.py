@@ -84,26 +84,25 @@ def pass_through_types(bound: DataFrame) -> dict[str, str]:
 
 
 def _pass_through(name: str, kind: str) -> Column:
-    cell = F.col(f"`{name}`")
     if kind == "long":
-        return parse_integer(cell).alias(name)
-    return null_tokens(cell).alias(name)
+        return parse_integer(name).alias(name)
+    return null_tokens(name).alias(name)
 
 
 def core_fields(bound: DataFrame, formats: Sequence[str] = MONTH_FIRST_FORMATS) -> list[Column]:
     """Parsed id, date, return, market return and absolute price."""
     cols = [
-        to_integer_id(F.col("stock_id")).alias("stock_id"),
-        coerce_date(F.col("date"), formats).alias("date"),
-        coerce_numeric(F.col("stock_return")).alias("stock_return"),
+        to_integer_id("stock_id").alias("stock_id"),
+        coerce_date("date", formats).alias("date"),
+        coerce_numeric("stock_return").alias("stock_return"),
     ]
     cols.append(
-        coerce_numeric(F.col("mkt_return")).alias("mkt_return")
+        coerce_numeric("mkt_return").alias("mkt_return")
         if "mkt_return" in bound.columns
         else F.lit(None).cast("double").alias("mkt_return")
     )
     cols.append(
-        abs_price(F.col("price")).alias("price")
+        abs_price("price").alias("price")
         if "price" in bound.columns
         else F.lit(None).cast("double").alias("price")
     )
