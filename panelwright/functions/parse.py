@@ -80,11 +80,6 @@ def null_tokens(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     return F.when(~c.isin(list(tokens)), c)
 
 
-def is_number_text(c: Column | str) -> Column:
-    """True when the text obeys the number rule (NULL for a NULL cell)."""
-    return _col(c).rlike(NUMBER_PATTERN)
-
-
 def coerce_numeric(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Text to double by the number rule; anything else becomes NULL.
 
@@ -106,7 +101,7 @@ def to_integer_id(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Colum
 
 
 def is_integer_text(c: Column | str) -> Column:
-    """True for sign-and-digits text that fits a long."""
+    """True for sign-and-digits text that fits a long (NULL for a NULL cell)."""
     c = _col(c)
     return c.rlike(INTEGER_PATTERN) & F.trim(c).try_cast("long").isNotNull()
 

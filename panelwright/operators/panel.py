@@ -70,12 +70,6 @@ def sort_panel(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*keys)
 
 
-def range_clustered(df: DataFrame, entity: str, keys: Sequence[str]) -> DataFrame:
-    """Range-partition by ``entity`` so a per-entity window and the final
-    ``orderBy(entity, ...)`` share one exchange."""
-    return df.repartitionByRange(entity).sortWithinPartitions(*keys)
-
-
 def pivot_panel(df: DataFrame, date: str, entity: str, value: str, entities: Sequence[str] | None = None) -> DataFrame:
     """Long -> wide: one row per date, one column per entity, NULL where absent.
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.functions.parse import INTEGER_PATTERN, NULL_TOKENS, NUMBER_PATTERN, null_tokens
+from panelwright.functions.parse import NULL_TOKENS, NUMBER_PATTERN, is_integer_text, null_tokens
 
 
 def _unpivot(row_df: DataFrame, cols: Sequence[str], value_name: str) -> DataFrame:
@@ -78,10 +78,10 @@ def infer_column_types(
         return {c: "string" for c in cols}
     exprs = []
     for i, c in enumerate(probe):
-        cell = null_tokens(F.col(f"`{c}`"), tokens)
+        cell = null_tokens(c, tokens)
         exprs += [
             F.count(cell).alias(f"n{i}"),
-            F.count_if(cell.rlike(INTEGER_PATTERN) & F.trim(cell).try_cast("long").isNotNull()).alias(f"i{i}"),
+            F.count_if(is_integer_text(cell)).alias(f"i{i}"),
             F.count_if(cell.rlike(NUMBER_PATTERN)).alias(f"d{i}"),
         ]
     row = df.agg(*exprs).first()
