@@ -116,3 +116,20 @@ def test_summary_of_empty_and_full_panels(spark):
     df = spark.createDataFrame([(1, D(2020, 1, 1)), (1, D(2020, 3, 1)), (2, D(2019, 1, 1))], "s long, date date")
     assert [tuple(r) for r in panel_summary(df, "date", "s", 3).collect()] == [(3, 2, D(2019, 1, 1), D(2020, 3, 1), 3)]
     assert [tuple(r) for r in panel_summary(df.where("false"), "date", "s").collect()] == [(0, 0, None, None)]
+
+
+def test_header_binding_report_and_failures(spark):
+    from panelwright.plans.quality import header_binding
+
+    sec = spark.createDataFrame([(1, "1", "2020-01-31", "0.1", "x")], "line_no long, PERMNO string, MthCalDt string, MthRet string, Extra string")
+    fac = spark.createDataFrame([("a", "2020-01-31", "0.1")], "name string, date string, ret string")
+    rows = {(r.table_name, r.raw_header): (r.bound_name, r.required) for r in header_binding(
+        spark, {"security_months": sec, "factor_returns": fac}).collect()}
+    assert rows[("security_months", "PERMNO")] == ("stock_id", True)
+    assert rows[("security_months", "Extra")] == ("Extra", False)
+    assert rows[("factor_returns", "ret")] == ("return", True)
+    assert ("security_months", "line_no") not in rows
+    with pytest.raises(ValueError, match="Missing required columns"):
+        header_binding(spark, {"factor_returns": fac.drop("ret")})
+    with pytest.raises(ValueError, match="both bind"):
+        header_binding(spark, {"factor_returns": fac.withColumn("Factor", F.lit("b"))})
