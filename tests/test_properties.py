@@ -70,3 +70,28 @@ def test_deduplication_limits_rows_before_the_shuffle(spark):
     exchange = plan.index("Exchange hashpartitioning(stock_id")
     assert exchange < partial, "the partial top-1 must sit below the hash exchange"
     assert plan.count("Exchange rangepartitioning") == 1
+
+
+def test_sketches_are_within_their_error_bounds(spark):
+    import math
+
+    panel = SC.clean_security_returns(jobs.raw_table(spark, data_dir("sf0.01"), "security_months"), pass_through=False)
+    month = F.trunc("date", "month").alias("month")
+    exact = dict(tuple(r) for r in panel.groupBy(month).agg(F.count_distinct("stock_id")).collect())
+    est = dict(tuple(r) for r in SC.security_distinct_approx(panel).collect())
+    assert set(est) == set(exact)
+    assert all(abs(est[m] - exact[m]) <= 0.1 * exact[m] for m in exact)
+
+    finite = panel.where(~F.isnan("stock_return") & (F.abs("stock_return") != float("inf")))
+    values = {}
+    for r in finite.select(month, "stock_return").collect():
+        values.setdefault(r[0], []).append(r[1])
+    for r in SC.monthly_return_quantiles_approx(panel).collect():
+        xs = sorted(values[r.month])
+        n = len(xs)
+        assert r.n_returns == n
+        for q, got in ((0.01, r.p01), (0.5, r.p50), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(xs) if x == got]
+            assert ranks, "estimate must be a value of the month"
+            assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1
