@@ -73,3 +73,21 @@ def test_refresh_writes_other_outputs_when_one_job_fails(spark):
         "factor_regime", "factor_regime_rejects", "security_returns", "security_returns_rejects",
     ]
     assert spark.read.parquet(os.path.join(out, "security_returns")).count() > 0
+
+
+def test_keep_last_follows_file_order_across_splits(spark):
+    from panelwright.operators.panel import dedupe_keep_last
+
+    folder = os.path.join(tempfile.mkdtemp(), "[multi]_[split]")
+    lines = ["key,value"] + [f"{i % 50},{i}" for i in range(20000)]
+    _write(folder, "\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        raw = csv_scan(spark, folder, order_column="src_order")
+        assert raw.rdd.getNumPartitions() > 4
+        last = dedupe_keep_last(raw, ["key"], "src_order").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {int(r["key"]): int(r["value"]) for r in last}
+    assert got == {k: max(i for i in range(20000) if i % 50 == k) for k in range(50)}
