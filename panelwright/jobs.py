@@ -125,7 +125,7 @@ def stock_regime_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per clean stock-date: compounded return over the 11 calendar positions ending one before it."""
+    """Per clean stock-date: compounded return over the 11 calendar months before its month."""
     return SC.stock_momentum(_core_panel(spark, data_dir))
 
 
@@ -454,7 +454,10 @@ def rolling_return_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-sample probabilities of a high next-month return from January 2000."""
     from panelwright.plans import model as MD
 
-    return MD.rolling_return_classifier(materialize(stock_month_dataset(spark, data_dir)))
+    panel = _core_panel(spark, data_dir)
+    momentum = SC.stock_momentum(panel)
+    dataset = stock_month_dataset(spark, data_dir).join(momentum, ["stock_id", "date"], "left")
+    return MD.rolling_return_classifier(materialize(dataset))
 
 
 def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,7 @@ def model_features(dataset: DataFrame) -> dict[str, Column]:
 
     return {
         "stock_return": finite_or_null(col("stock_return")),
+        "momentum": finite_or_null(col("momentum")),
         "return_on_assets": finite_ratio(col("ni"), col("at")),
         "leverage": finite_ratio(col("lt"), col("at")),
         "factor_mean_return_3m": col("factor_mean_return_3m"),

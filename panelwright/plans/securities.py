@@ -331,22 +331,24 @@ def stock_rolling_features(panel: DataFrame, short: int = 3, long: int = 12) ->
 
 
 def stock_momentum(panel: DataFrame, lookback: int = 12, skip: int = 1) -> DataFrame:
-    """Per stock and date: compounded return over calendar positions
-    ``t-lookback+1 .. t-skip`` (12-2 momentum by default).
+    """Per stock and date: compounded return over the calendar months
+    ``m-lookback+1 .. m-skip`` before the row's month ``m`` (12-2 momentum).
 
-    The window must hold a finite return at every one of its positions,
-    as with the other rolling statistics; the most recent ``skip``
-    positions are left out to avoid short-term reversal.
+    Each month contributes the stock's last panel row of that month.  The
+    window needs a finite return in every one of its months; a month without
+    a row breaks it.  The most recent ``skip`` months are left out to avoid
+    short-term reversal.
     """
-    base = panel.select("stock_id", "date", "stock_return")
-    positioned = attach_positions(base, calendar(base, "date"), "date")
+    month = _month_index(F.col("date"))
+    base = panel.select("stock_id", "date", "stock_return", month.alias("_m"))
+    monthly = dedupe_keep_last(base, ["stock_id", "_m"], "date")
     n = lookback - skip
-    w = Window.partitionBy("stock_id").orderBy("t").rangeBetween(-(lookback - 1), -skip)
+    w = Window.partitionBy("stock_id").orderBy("_m").rangeBetween(-(lookback - 1), -skip)
     growth = F.log1p(finite_or_null(F.col("stock_return")))
-    return positioned.select(
-        "stock_id", "date",
-        F.when(F.count(growth).over(w) == n, F.expm1(F.sum(growth).over(w))).alias("momentum"),
+    mom = monthly.select(
+        "stock_id", "_m", F.when(F.count(growth).over(w) == n, F.expm1(F.sum(growth).over(w))).alias("momentum")
     )
+    return base.join(mom, ["stock_id", "_m"], "left").select("stock_id", "date", "momentum")
 
 
 def stock_regime_features(panel: DataFrame, short: int = 3, long: int = 12) -> DataFrame:

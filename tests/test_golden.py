@@ -192,20 +192,24 @@ def test_stock_momentum_matches_direct_loop(spark):
     import random
 
     rng = random.Random(5)
-    days = [D(2000 + m // 12, m % 12 + 1, 28) for m in range(30)]
+    months = [(2000 + m // 12, m % 12 + 1) for m in range(30)]
     rows = []
     for s in range(4):
-        for i, d in enumerate(days):
+        for i, (y, mo) in enumerate(months):
             if s == 1 and i == 15:
                 continue
             r = float("inf") if (s == 2 and i == 20) else rng.uniform(-0.2, 0.2)
-            rows.append((s, d, r))
+            rows.append((s, D(y, mo, 28), r))
+            if s == 3 and i == 10:
+                rows.append((s, D(y, mo, 14), rng.uniform(-0.2, 0.2)))
     panel = spark.createDataFrame(rows, "stock_id long, date date, stock_return double")
     got = {(r[0], r[1]): r[2] for r in SC.stock_momentum(panel).collect()}
-    values = {(s, d): r for s, d, r in rows}
+    last = {}
+    for s, d, r in sorted(rows, key=lambda x: (x[0], x[1])):
+        last[(s, d.year * 12 + d.month)] = r
     for (s, d), m in got.items():
-        t = days.index(d)
-        window = [values.get((s, days[j])) for j in range(t - 11, t)] if t >= 11 else [None]
+        mi = d.year * 12 + d.month
+        window = [last.get((s, mi - k)) for k in range(11, 0, -1)]
         if any(v is None or math.isinf(v) for v in window):
             assert m is None, (s, d)
         else:
