@@ -437,6 +437,90 @@ DATE_FORMAT_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def _regime_by_sql(panel: str, entity: str, value: str, by: tuple[str, ...]) -> str:
+    part = ", ".join(by)
+    sel = ", ".join(f"{c}" for c in by)
+    return f"""
+WITH p AS (SELECT {sel}, {entity} AS entity, date, {value} AS v FROM ({panel})),
+cal AS (SELECT {sel}, date, row_number() OVER (PARTITION BY {part} ORDER BY date) AS t
+        FROM (SELECT DISTINCT {sel}, date FROM p)),
+x AS (SELECT p.*, cal.t, CASE WHEN isfinite(v) THEN v END AS fv FROM p JOIN cal USING ({part}, date)),
+w AS (
+  SELECT *,
+    CASE WHEN count(fv) OVER w3 = 3 THEN avg(fv) OVER w3 END AS m3,
+    CASE WHEN count(fv) OVER w12 = 12 THEN avg(fv) OVER w12 END AS m12,
+    CASE WHEN count(fv) OVER w12 = 12 THEN stddev_samp(fv) OVER w12 END AS s12
+  FROM x
+  WINDOW w3 AS (PARTITION BY {part}, entity ORDER BY t RANGE BETWEEN 2 PRECEDING AND CURRENT ROW),
+         w12 AS (PARTITION BY {part}, entity ORDER BY t RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)),
+d AS (
+  SELECT {sel}, date, t, avg(m3) AS f1, avg(m12) AS f2, avg(s12) AS f3,
+    avg(CASE WHEN s12 <> 0 THEN m12 / s12 END) AS f4,
+    CASE WHEN bool_and(isfinite(v)) THEN stddev_samp(v) END AS f5,
+    count_if(m3 > 0)::BIGINT AS f7, count_if(m12 > 0)::BIGINT AS f8
+  FROM w GROUP BY {sel}, date, t),
+s AS (
+  SELECT *, CASE WHEN count(f5) OVER r = 12 THEN avg(f5) OVER r END AS f6
+  FROM d WINDOW r AS (PARTITION BY {part} ORDER BY t RANGE BETWEEN 11 PRECEDING AND CURRENT ROW))
+SELECT {sel}, date, f1 AS factor_mean_return_3m, f2 AS factor_mean_return_12m, f3 AS factor_volatility_12m,
+  f4 AS factor_sharpe_12m, f5 AS return_dispersion, f6 AS return_dispersion_12m,
+  f7 AS number_positive_factors_3m, f8 AS number_positive_factors_12m
+FROM s WHERE f1 IS NOT NULL AND f2 IS NOT NULL AND f3 IS NOT NULL AND f4 IS NOT NULL AND f6 IS NOT NULL
+"""
+
+
+REGIME_BY_SERIES_SQL = _regime_by_sql(
+    f'SELECT location, weighting, factor_name, date, "return" FROM ({_ALL_SERIES_CLEAN})',
+    "factor_name", '"return"', ("location", "weighting"),
+)
+
+STOCK_ROLLING_FEATURES_SQL = f"""
+WITH p AS (SELECT stock_id, date, stock_return AS v FROM ({CLEAN_SECURITY_RETURNS_SQL})),
+cal AS (SELECT date, row_number() OVER (ORDER BY date) AS t FROM (SELECT DISTINCT date FROM p)),
+x AS (SELECT p.*, cal.t, CASE WHEN isfinite(v) THEN v END AS fv FROM p JOIN cal USING (date)),
+w AS (
+  SELECT stock_id, date,
+    CASE WHEN count(fv) OVER w3 = 3 THEN avg(fv) OVER w3 END AS mean_3m,
+    CASE WHEN count(fv) OVER w12 = 12 THEN avg(fv) OVER w12 END AS mean_12m,
+    CASE WHEN count(fv) OVER w12 = 12 THEN stddev_samp(fv) OVER w12 END AS vol_12m
+  FROM x
+  WINDOW w3 AS (PARTITION BY stock_id ORDER BY t RANGE BETWEEN 2 PRECEDING AND CURRENT ROW),
+         w12 AS (PARTITION BY stock_id ORDER BY t RANGE BETWEEN 11 PRECEDING AND CURRENT ROW))
+SELECT stock_id, date, mean_3m, mean_12m, vol_12m, CASE WHEN vol_12m <> 0 THEN mean_12m / vol_12m END AS sharpe_12m
+FROM w
+"""
+
+SECURITY_RETURN_CHANGES_SQL = f"""
+WITH v AS (SELECT stock_id, date, line_no, delivered, stock_return, price FROM ({SECURITY_LINES_SQL})
+           WHERE stock_id IS NOT NULL AND date IS NOT NULL AND stock_return IS NOT NULL AND stock_return > -1),
+l AS (SELECT *, lag(stock_return) OVER w AS old_return, lag(price) OVER w AS old_price, lag(line_no) OVER w AS prev
+      FROM v WINDOW w AS (PARTITION BY stock_id, date ORDER BY line_no))
+SELECT stock_id, date, line_no, delivered, old_return, stock_return AS new_return, old_price, price AS new_price
+FROM l WHERE prev IS NULL OR old_return IS DISTINCT FROM stock_return OR old_price IS DISTINCT FROM price
+"""
+
+DELIVERY_VALIDATION_COUNTS_SQL = f"""
+SELECT CAST(delivered AS DATE) AS delivery_day, count(*)::BIGINT AS lines,
+  count_if(stock_id IS NOT NULL AND date IS NOT NULL AND stock_return IS NOT NULL AND stock_return > -1)::BIGINT AS valid_lines,
+  count(DISTINCT CASE WHEN stock_id IS NOT NULL AND date IS NOT NULL AND stock_return IS NOT NULL
+                       AND stock_return > -1 THEN stock_id END)::BIGINT AS stocks
+FROM ({SECURITY_LINES_SQL}) GROUP BY 1
+"""
+
+INCREMENTAL_SECURITY_RETURNS_SQL = CLEAN_SECURITY_RETURNS_SQL
+INCREMENTAL_FUNDAMENTALS_SQL = CLEAN_FUNDAMENTALS_SQL
+INCREMENTAL_FACTOR_REGIME_SQL = FACTOR_REGIME_FEATURES_SQL
+
+FACTOR_MEAN_RETURN_3M_SQL = f"SELECT date, factor_mean_return_3m FROM ({FACTOR_REGIME_FEATURES_SQL})"
+FACTOR_MEAN_RETURN_12M_SQL = f"SELECT date, factor_mean_return_12m FROM ({FACTOR_REGIME_FEATURES_SQL})"
+FACTOR_VOLATILITY_12M_SQL = f"SELECT date, factor_volatility_12m FROM ({FACTOR_REGIME_FEATURES_SQL})"
+FACTOR_SHARPE_12M_SQL = f"SELECT date, factor_sharpe_12m FROM ({FACTOR_REGIME_FEATURES_SQL})"
+RETURN_DISPERSION_SQL = f"SELECT date, return_dispersion FROM ({FACTOR_REGIME_FEATURES_SQL})"
+RETURN_DISPERSION_12M_SQL = f"SELECT date, return_dispersion_12m FROM ({FACTOR_REGIME_FEATURES_SQL})"
+NUMBER_POSITIVE_FACTORS_3M_SQL = f"SELECT date, number_positive_factors_3m FROM ({FACTOR_REGIME_FEATURES_SQL})"
+NUMBER_POSITIVE_FACTORS_12M_SQL = f"SELECT date, number_positive_factors_12m FROM ({FACTOR_REGIME_FEATURES_SQL})"
+
+
 # Query name -> SQL, for the jobs restated above.
 SQL_BY_QUERY = {
     "security_months_typed": SECURITY_MONTHS_TYPED_SQL,
@@ -477,4 +561,19 @@ SQL_BY_QUERY = {
     "returns_with_fundamentals": RETURNS_WITH_FUNDAMENTALS_SQL,
     "security_firm_links": SECURITY_FIRM_LINKS_SQL,
     "date_format_profile": DATE_FORMAT_PROFILE_SQL,
+    "regime_by_series": REGIME_BY_SERIES_SQL,
+    "stock_rolling_features": STOCK_ROLLING_FEATURES_SQL,
+    "security_return_changes": SECURITY_RETURN_CHANGES_SQL,
+    "delivery_validation_counts": DELIVERY_VALIDATION_COUNTS_SQL,
+    "incremental_security_returns": INCREMENTAL_SECURITY_RETURNS_SQL,
+    "incremental_fundamentals": INCREMENTAL_FUNDAMENTALS_SQL,
+    "incremental_factor_regime": INCREMENTAL_FACTOR_REGIME_SQL,
+    "factor_mean_return_3m": FACTOR_MEAN_RETURN_3M_SQL,
+    "factor_mean_return_12m": FACTOR_MEAN_RETURN_12M_SQL,
+    "factor_volatility_12m": FACTOR_VOLATILITY_12M_SQL,
+    "factor_sharpe_12m": FACTOR_SHARPE_12M_SQL,
+    "return_dispersion": RETURN_DISPERSION_SQL,
+    "return_dispersion_12m": RETURN_DISPERSION_12M_SQL,
+    "number_positive_factors_3m": NUMBER_POSITIVE_FACTORS_3M_SQL,
+    "number_positive_factors_12m": NUMBER_POSITIVE_FACTORS_12M_SQL,
 }
