@@ -44,11 +44,11 @@ def _factors(spark, data_dir):
 
 def _core_panel(spark, data_dir) -> DataFrame:
     """Clean security panel with the five core columns, checkpointed."""
-    return materialize(SC.clean_security_returns(_security(spark, data_dir), pass_through=False))
+    return materialize(SC.clean_security_returns(_security(spark, data_dir), pass_through=False, sort=False))
 
 
 def _full_panel(spark, data_dir) -> DataFrame:
-    return materialize(SC.clean_security_returns(_security(spark, data_dir)))
+    return materialize(SC.clean_security_returns(_security(spark, data_dir), sort=False))
 
 
 # ----------------------------------------------------------------- securities
@@ -279,21 +279,21 @@ def factor_return_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_with_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean stock-date with the same-month regime features."""
-    panel = SC.clean_security_returns(_security(spark, data_dir), pass_through=False)
+    panel = SC.clean_security_returns(_security(spark, data_dir), pass_through=False, sort=False)
     return LK.returns_with_regime(panel, FR.factor_regime_features(_factors(spark, data_dir)))
 
 
 def returns_with_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean stock-date with its firm's latest fundamentals dated on or before it."""
-    panel = SC.clean_security_returns(_security(spark, data_dir))
+    panel = SC.clean_security_returns(_security(spark, data_dir), sort=False)
     funds, items = FN.clean_fundamentals_with_items(_fundamentals(spark, data_dir))
     return LK.returns_with_fundamentals(panel, funds, items)
 
 
 def security_firm_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock-to-firm links by CUSIP prefix with the firm's latest gvkey."""
-    panel = SC.clean_security_returns(_security(spark, data_dir))
-    return LK.security_firm_links(panel, FN.clean_fundamentals(_fundamentals(spark, data_dir)))
+    panel = SC.clean_security_returns(_security(spark, data_dir), sort=False)
+    return LK.security_firm_links(panel, FN.clean_fundamentals_with_items(_fundamentals(spark, data_dir))[0])
 
 
 def stock_month_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

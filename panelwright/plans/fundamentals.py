@@ -107,19 +107,19 @@ def kept_items(profile: DataFrame, items: Sequence[str]) -> list[str]:
 def clean_fundamentals_with_items(
     raw: DataFrame, max_missing_share: float = MAX_MISSING_SHARE
 ) -> tuple[DataFrame, list[str]]:
-    """The clean panel and the list of kept items."""
+    """The clean panel (unsorted, for further joins) and the list of kept items."""
     bound = bind_fundamentals(raw)
     items = candidate_columns(bound)
     valid = valid_statements(typed_statements(raw))
     kept = kept_items(missing_profile(valid, items, max_missing_share), items)
     ids = [c for c in IDENTIFIERS if c in bound.columns]
     deduped = dedupe_keep_last(valid.select(ORDER, *ids, *kept), KEY, ORDER)
-    return select_ids_and_features(deduped, IDENTIFIERS, kept).orderBy(*KEY), kept
+    return select_ids_and_features(deduped, IDENTIFIERS, kept), kept
 
 
 def clean_fundamentals(raw: DataFrame, max_missing_share: float = MAX_MISSING_SHARE) -> DataFrame:
-    """Unique firm-date rows with identifiers and the items that are not too sparse."""
-    return clean_fundamentals_with_items(raw, max_missing_share)[0]
+    """Unique firm-date rows with identifiers and the items that are not too sparse, sorted."""
+    return clean_fundamentals_with_items(raw, max_missing_share)[0].orderBy(*KEY)
 
 
 def fundamentals_missing_profile(raw: DataFrame, max_missing_share: float = MAX_MISSING_SHARE) -> DataFrame:

@@ -169,13 +169,15 @@ def clean_security_returns(
     min_obs: int = MIN_OBS,
     pass_through: bool = True,
     types: dict[str, str] | None = None,
+    sort: bool = True,
 ) -> DataFrame:
     """The clean panel: valid, unique stock returns of stocks with enough history.
 
     Columns are every input column in input order (``line_no`` and
     ``delivered`` excluded), sorted by stock_id, date.  With
     ``pass_through=False`` only the five core columns are produced, which
-    skips the type-inference pass.
+    skips the type-inference pass.  ``sort=False`` leaves out the final
+    sort for panels that feed further joins or aggregates.
     """
     bound = bind_security(raw)
     if pass_through and types is None:
@@ -188,7 +190,8 @@ def clean_security_returns(
         order = [c for c in bound.columns if c not in METADATA]
     else:
         order = list(CORE)
-    return kept.select(*[F.col(f"`{c}`") for c in order]).orderBy(*KEY)
+    out = kept.select(*[F.col(f"`{c}`") for c in order])
+    return out.orderBy(*KEY) if sort else out
 
 
 def security_history_counts(raw: DataFrame, min_obs: int = MIN_OBS) -> DataFrame:

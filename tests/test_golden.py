@@ -109,7 +109,7 @@ def test_clean_fundamentals_golden(spark):
     out, kept = FN.clean_fundamentals_with_items(raw)
     assert kept == ["at", "edge"]
     assert out.columns == ["cusip", "date", "ticker", "company_name", "gvkey", "at", "edge"]
-    assert [tuple(r) for r in out.collect()] == [
+    assert [tuple(r) for r in out.orderBy("cusip", "date").collect()] == [
         ("00036110X", D(2020, 2, 1), "AIR", "Alpha", "001004", 90.0, None),
         ("00036110X", D(2020, 3, 31), "AIR", "Alpha", "001004", 110.0, None),
         ("12345678Y", D(2020, 6, 30), None, "Beta", "001005", None, None),
