@@ -29,11 +29,14 @@ from panelwright.llm.tables import plain_text, read_table, small_batches
 from panelwright.llm.tokenizers import Memory, WordEncoder, broadcast_vocabulary, load_tokenizer, split_words
 
 #: Texts over this length are encoded as a tree of halves.
-LEAF_CHARS = 16_384
+LEAF_CHARS = 32_768
 
 #: Words over this length count as unsplit text and are joined token by token.
 UNSPLIT_CHARS = 256
 
+#: Words next to a cut that a join can tell apart.
+EDGE_WORDS = 24
+
 #: Characters on either side of a cut in the first window.
 FIRST_REACH = 48
 
@@ -105,6 +108,13 @@ class TextEncoder:
         return self._leaves(start, middle) + self._leaves(middle, end)
 
     def _leaf_units(self, words: list[str], start: int) -> list[Unit]:
+        """The units of a leaf; the words far from its cuts are one unit."""
+        if len(words) > 3 * EDGE_WORDS and len(max(words, key=len)) <= self.unsplit_chars:
+            first, middle, last = words[:EDGE_WORDS], words[EDGE_WORDS:-EDGE_WORDS], words[-EDGE_WORDS:]
+            begin = start + sum(map(len, first)) + len(first)
+            end = begin + sum(map(len, middle)) + len(middle)
+            core = (begin, end - 1, b"".join(map(self.codes.__getitem__, middle)))
+            return [*self._leaf_units(first, start), core, *self._leaf_units(last, end)]
         units: list[Unit] = []
         for word in words:
             if len(word) > self.unsplit_chars:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable
 from itertools import chain
 
@@ -21,6 +22,13 @@ from tokenizers import Tokenizer
 #: Words up to this length are remembered; longer ones rarely come back.
 REMEMBERED_CHARS = 48
 
+#: Printable Latin-1 without "<", which may begin a special token: lower-casing such
+#: a word is all that the tokenizer's normal form does to it.
+PLAIN_WORD = re.compile("[!-;=-~\xa1-\xac\xae-\xff]+").fullmatch
+
+#: Stands between the packed ids of two words; no id has these bytes.
+WORD_END = b"\xff" * 4
+
 _loaded: dict[int, Tokenizer] = {}
 
 
@@ -46,7 +54,7 @@ def split_words(text: str) -> list[str]:
 
 
 def piece_pattern(content: str) -> regex.Pattern | None:
-    """The pattern that cuts words into pieces, if codes of pieces make up a word.
+    """The pattern that cuts lines of words into pieces, if codes of pieces make up a word.
 
     That holds where the tokenizer lower-cases, splits by one pattern and marks
     the end of each piece with a token of its own kind.
@@ -58,7 +66,7 @@ def piece_pattern(content: str) -> regex.Pattern | None:
         return None
     if not splits[0]["invert"] or spec["model"].get("end_of_word_suffix") != "</w>":
         return None
-    return regex.compile(splits[0]["pattern"]["Regex"])
+    return regex.compile(splits[0]["pattern"]["Regex"] + "|\n")
 
 
 class WordEncoder:
@@ -70,19 +78,17 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.pieces = Memory(self._encode_pieces)
-
-    def __call__(self, words: list[str]) -> list[bytes]:
-        if not self.pattern:
-            return self._encode_whole(words)
-        # Outside Latin-1 the tokenizer's own normal form is needed; a special string is one token.
-        plain = [word for word in words if word.isprintable() and max(word, default="") < "\u0100" and "<|" not in word]
-        cut = [self.pattern.findall(word.lower()) for word in plain]
-        self.pieces.learn(cut)
-        codes = dict(zip(plain, (b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut)))
+        self.pieces = Memory(self._encode_pieces, {"\n": WORD_END})
+
+    def __call__(self, words: list[str]) -> Iterable[bytes]:
+        codes: dict[str, bytes] = {}
+        if self.pattern and (plain := list(filter(PLAIN_WORD, words))):
+            pieces = self.pattern.findall("\n".join(plain).lower())
+            self.pieces.learn([pieces])
+            codes = dict(zip(plain, b"".join(map(self.pieces.__getitem__, pieces)).split(WORD_END)))
         other = [word for word in words if word not in codes]
         codes.update(zip(other, self._encode_whole(other)))
-        return [codes[word] for word in words]
+        return map(codes.__getitem__, words)
 
     def _encode_whole(self, words: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -103,28 +109,29 @@ class WordEncoder:
 class Memory(dict):
     """What ``encode`` gives for each string, remembered up to a number of strings.
 
-    ``known`` holds strings that stay; the others make room when it is full.
+    ``known`` holds strings that stay.  When the memory is full, the strings that
+    were not looked up since it was last full make room.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], known: dict | None = None, size: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], known: dict | None = None, size: int = 200_000):
         super().__init__(known or {})
         self.encode, self.known, self.size = encode, known or {}, size
+        self.older: dict = {}
         self.long: dict = {}
 
     def learn(self, lists: Iterable[list[str]]) -> None:
         """Make sure that every one of these strings can be looked up."""
-        self.long = {}
         words = set(chain.from_iterable(lists))
-        new = list(words.difference(self))
-        if len(self) + len(new) > len(self.known) + self.size:
+        if len(self) > len(self.known) + self.size:
+            self.older = dict(self)
             self.clear()
             self.update(self.known)
-            new = list(words.difference(self))
-        for word, code in zip(new, self.encode(new)):
-            if len(word) <= REMEMBERED_CHARS:
-                self[word] = code
-            else:
-                self.long[word] = code
+        missing = [word for word in words if word not in self]
+        self.update((word, self.older[word]) for word in missing if word in self.older)
+        new = [word for word in missing if word not in self]
+        codes = self.encode(new)
+        self.update(zip(new, codes))
+        self.long = {word: self.pop(word) for word in new if len(word) > REMEMBERED_CHARS}
 
     def __missing__(self, word: str):
         return self.long[word]
