@@ -392,7 +392,7 @@ def incremental_security_returns(
     root = root or scratch_path(spark, "incremental_security_returns")
     source = INC.table_stream(spark, _table_path(data_dir, SECURITY), files_per_batch)
     INC.run_stream(source, INC.security_batch_handler(root), root)
-    return INC.read_security_panel(spark, root, INC.security_panel_columns(_security(spark, data_dir)))
+    return INC.read_security_panel(_security(spark, data_dir), root)
 
 
 def incremental_fundamentals(
@@ -402,7 +402,7 @@ def incremental_fundamentals(
     root = root or scratch_path(spark, "incremental_fundamentals")
     source = INC.table_stream(spark, _table_path(data_dir, FUNDAMENTALS), files_per_batch)
     INC.run_stream(source, INC.fundamentals_batch_handler(root), root)
-    return INC.read_fundamentals_panel(spark, root)
+    return INC.read_fundamentals_panel(_fundamentals(spark, data_dir), root)
 
 
 def incremental_factor_regime(
@@ -432,7 +432,7 @@ def streamed_return_changes(
     root = root or scratch_path(spark, "security_return_changes")
     source = INC.table_stream(spark, _table_path(data_dir, SECURITY), files_per_batch)
     INC.run_stream(source, INC.change_batch_handler(root), root)
-    return INC.read_change_events(spark, root)
+    return INC.read_change_events(_security(spark, data_dir), root)
 
 
 # -------------------------------------------------------------------- refresh

@@ -76,8 +76,19 @@ def pivot_panel(df: DataFrame, date: str, entity: str, value: str, entities: Seq
     Keys must be unique per (date, entity), e.g. after deduplication.  The
     entity values are collected first unless given (a list the size of
     the entity universe, such as a few dozen factors), so Spark plans a
-    single aggregation.
+    single aggregation.  Entities whose names differ only in case are
+    different ones; as column names they would clash, so all but the first
+    in sort order get the suffix ``_2``, ``_3`` and so on.
     """
     if entities is None:
         entities = sorted(r[0] for r in df.select(entity).distinct().where(F.col(entity).isNotNull()).collect())
-    return df.groupBy(date).pivot(entity, list(entities)).agg(F.first(value)).orderBy(date)
+    names, taken = [], {date.lower()}
+    for entity_name in map(str, entities):
+        name, number = entity_name, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{entity_name}_{number}"
+        names.append(name)
+        taken.add(name.lower())
+    cells = [F.first(F.when(F.col(entity) == e, F.col(value)), ignorenulls=True).alias(n) for e, n in zip(entities, names)]
+    return df.groupBy(date).agg(*cells).orderBy(date)

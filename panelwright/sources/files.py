@@ -22,24 +22,9 @@ def escape_glob(path: str) -> str:
     return _GLOB_CHARS.sub(r"\\\1", path)
 
 
-def read_table(spark: SparkSession, path: str, spread_on: str | None = "line_no") -> DataFrame:
-    """A raw extract stored as Parquet.
-
-    A scan with fewer splits than the session's parallelism (a small file
-    written as one row group) is hash-spread on ``spread_on`` so parsing
-    runs on every core; a large input already has more splits than cores
-    and is left alone.
-    """
-    df = spark.read.parquet(path)
-    return spread(df, spread_on) if spread_on and spread_on in df.columns else df
-
-
-def spread(df: DataFrame, column: str) -> DataFrame:
-    """Hash-repartition ``df`` on ``column`` when it has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, column)
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A raw extract stored as Parquet."""
+    return spark.read.parquet(path)
 
 
 def csv_scan(
@@ -81,8 +66,8 @@ def csv_scan(
 
 
 def parquet_sink(df: DataFrame, path: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-    """Replace ``path`` with ``df`` as Parquet sorted by ``order_by``."""
-    writer = df.orderBy(*order_by).write.mode("overwrite")
+    """Replace ``path`` with ``df`` as Parquet, sorted by ``order_by`` if any is given."""
+    writer = (df.orderBy(*order_by) if order_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

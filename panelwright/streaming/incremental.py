@@ -1,38 +1,39 @@
 """Incremental versions of the cleaning jobs on Structured Streaming.
 
 Each job reads its raw extract as a file stream (new delivery files are
-new micro-batches), merges every batch into keyed tables under a working
-folder with ``foreachBatch``, and records progress in the stream's
-checkpoint.  All merges are idempotent, so a stop at any point -- even in
-the middle of a batch -- followed by a restart ends with the same tables:
-no line is lost or counted twice.
+new micro-batches) and appends what every batch contributes to batch logs
+under a working folder.  Nothing is overwritten, so a stop at any point --
+also while a batch is being written -- followed by a restart ends with the
+same tables: no line is lost or counted twice.
 
 Layout of a working folder ``root``::
 
     root/_checkpoint     stream offsets and commits
-    root/state           keyed table(s) of winning lines
-    root/counts          per-batch partial counts (batch_id=<n>)
-    root/features        regime output (factor job)
+    root/state           winning lines of every batch
+    root/counts          counts of every batch
+    root/features        recomputed feature dates of every batch
+    root/events          change events of every batch
 
 After the last line the tables equal the batch jobs' results; the
-``read_*`` functions return them in the batch jobs' shape.
+``read_*`` functions return them in the batch jobs' shape, and empty where
+no line has arrived.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwright.operators.panel import dedupe_keep_last
+from panelwright.operators.panel import dedupe_keep_last, min_history
 from panelwright.operators.regime import FEATURE_COLUMNS, regime_features
 from panelwright.plans import factors as FR
 from panelwright.plans import fundamentals as FN
 from panelwright.plans import securities as SC
 from panelwright.sources.workspace import materialize
-from panelwright.streaming.keyed_table import BUCKET, KeyedTable, read_or_empty, write_partitions
+from panelwright.streaming.batch_log import BatchLog
 
 # Types of the security file's pass-through columns, declared because a
 # stream cannot look at all values first; SICCD is text (codes like 'Z').
@@ -59,34 +60,14 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def run_stream(
-    source: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    root: str,
-    available_now: bool = True,
-    stop_after_batches: int | None = None,
-):
-    """Run ``handle`` on every micro-batch; returns the started query.
+def run_stream(source: DataFrame, handle: Callable[[DataFrame, int], None], root: str, available_now: bool = True):
+    """Run ``handle`` on every micro-batch until the stream ends; returns the query.
 
     With ``available_now`` the query processes what is there and stops.
-    ``stop_after_batches`` stops early, as an interrupted run would.
     """
-    seen = {"n": 0}
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        handle(df, batch_id)
-        seen["n"] += 1
-        if stop_after_batches is not None and seen["n"] >= stop_after_batches:
-            raise _Interrupted("stopped after writing, before the batch commit")
-
-    writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/_checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    try:
-        query.awaitTermination()
-    except Exception as exc:
-        if stop_after_batches is None or "_Interrupted" not in str(exc) and "stopped after writing" not in str(exc):
-            raise
+    writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    query.awaitTermination()
     return query
 
 
@@ -101,91 +82,84 @@ def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
     return file_stream(spark, hpath.getParent().toString(), schema, hpath.getName(), files_per_batch)
 
 
-class _Interrupted(RuntimeError):
-    """Raised inside a batch to simulate a stop before that batch commits."""
-
-
 # ------------------------------------------------------------- securities
 
 
-def _security_state(root: str, buckets: int) -> KeyedTable:
-    return KeyedTable(f"{root}/state", list(SC.KEY), SC.ORDER, ["stock_id"], buckets)
+def _security_log(root: str) -> BatchLog:
+    return BatchLog(f"{root}/state", SC.KEY, SC.ORDER)
 
 
-def security_batch_handler(root: str, buckets: int = 64):
-    """Merge a batch of raw security lines into the winners table.
+def latest_security_lines(raw: DataFrame) -> DataFrame:
+    """The latest valid line per stock and date, with types that don't depend on the data."""
+    bound = SC.bind_security(raw)
+    types = {c: SECURITY_STREAM_TYPES.get(c, "string") for c in SC.pass_through_columns(bound)}
+    typed = SC.typed_lines(raw, types)
+    return dedupe_keep_last(typed.where(F.col("reason").isNull()), SC.KEY, SC.ORDER).drop("reason", "delivered")
 
-    The table keeps every stock's latest valid line per date and its
-    current observation count, so the clean panel is a filter away.
-    """
-    table = _security_state(root, buckets)
+
+def security_batch_handler(root: str):
+    """Append the winning lines of each batch of raw security lines."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bound = SC.bind_security(batch)
-        types = {c: SECURITY_STREAM_TYPES.get(c, "string") for c in SC.pass_through_columns(bound)}
-        typed = SC.typed_lines(batch, types)
-        valid = dedupe_keep_last(typed.where(F.col("reason").isNull()), SC.KEY, SC.ORDER).drop("reason", "delivered")
+        _security_log(root).append(latest_security_lines(batch), batch_id)
 
-        def count(df: DataFrame) -> DataFrame:
-            return df.withColumn("n_obs", F.count(F.lit(1)).over(Window.partitionBy("stock_id")))
+    return handle
 
-        table.merge(valid, count)
 
-    return handle
+def read_security_panel(raw: DataFrame, root: str, min_obs: int = SC.MIN_OBS) -> DataFrame:
+    """The maintained clean panel of a raw extract: winners of stocks with enough history."""
+    schema = latest_security_lines(raw.limit(0)).schema
+    winners = _security_log(root).read(raw.sparkSession, schema)
+    columns = [c for c in SC.bind_security(raw).columns if c not in SC.METADATA]
+    return min_history(winners, "stock_id", "stock_return", min_obs).select(*[F.col(f"`{c}`") for c in columns]).orderBy(*SC.KEY)
 
 
-def read_security_panel(spark: SparkSession, root: str, columns: list[str], min_obs: int = SC.MIN_OBS) -> DataFrame:
-    """The maintained clean panel: winners of stocks with enough history."""
-    state = spark.read.parquet(f"{root}/state")
-    return state.where(F.col("n_obs") >= min_obs).select(*[F.col(f"`{c}`") for c in columns]).orderBy(*SC.KEY)
+# ----------------------------------------------------------- fundamentals
 
 
-def security_panel_columns(raw: DataFrame) -> list[str]:
-    """Panel column names for a raw security extract, in input order."""
-    return [c for c in SC.bind_security(raw).columns if c not in SC.METADATA]
+NULL_COUNTS_SCHEMA = "lines long, column_name string, n_null long"
 
 
-# ----------------------------------------------------------- fundamentals
+def _statement_log(root: str) -> BatchLog:
+    return BatchLog(f"{root}/state", FN.KEY, FN.ORDER)
 
 
-def _fund_state(root: str, buckets: int) -> KeyedTable:
-    return KeyedTable(f"{root}/state", list(FN.KEY), FN.ORDER, ["cusip"], buckets)
+def _statements(raw: DataFrame) -> DataFrame:
+    return FN.valid_statements(FN.typed_statements(raw)).drop("delivered")
 
 
-def fundamentals_batch_handler(root: str, buckets: int = 64):
-    """Upsert valid statement lines and record the batch's NULL counts per item."""
-    table = _fund_state(root, buckets)
+def fundamentals_batch_handler(root: str):
+    """Append each batch's valid statement lines and its NULL counts per item."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bound = FN.bind_fundamentals(batch)
-        items = FN.candidate_columns(bound)
-        valid = FN.valid_statements(FN.typed_statements(batch)).drop("delivered")
-        valid = materialize(valid)
+        items = FN.candidate_columns(FN.bind_fundamentals(batch))
+        valid = materialize(_statements(batch))
         counts = valid.agg(
             F.count(F.lit(1)).alias("lines"),
             *[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in items],
         )
         stack = ", ".join(f"'{c}', `{c}`" for c in items)
         long = counts.selectExpr("lines", f"stack({len(items)}, {stack}) as (column_name, n_null)")
-        write_partitions(long.withColumn("batch_id", F.lit(batch_id)), f"{root}/counts", ["batch_id"])
-        table.merge(valid)
+        BatchLog(f"{root}/counts").append(long, batch_id)
+        _statement_log(root).append(dedupe_keep_last(valid, FN.KEY, FN.ORDER), batch_id)
 
     return handle
 
 
 def fundamentals_null_profile(spark: SparkSession, root: str, max_missing_share: float = FN.MAX_MISSING_SHARE) -> DataFrame:
-    """Running NULL share per item over all valid lines merged so far."""
-    counts = spark.read.parquet(f"{root}/counts")
-    lines = counts.groupBy("batch_id").agg(F.first("lines").alias("lines")).agg(F.sum("lines")).first()[0]
-    nulls = counts.groupBy("column_name").agg(F.sum("n_null").alias("n_null"))
-    share = nulls.select("column_name", F.try_divide(F.col("n_null"), F.lit(lines)).cast("double").alias("missing_share"))
-    return share.withColumn("kept", F.coalesce(F.col("missing_share") <= max_missing_share, F.lit(False)))
-
-
-def read_fundamentals_panel(spark: SparkSession, root: str, max_missing_share: float = FN.MAX_MISSING_SHARE) -> DataFrame:
-    """The maintained clean fundamentals: identifiers and currently kept items."""
-    state = spark.read.parquet(f"{root}/state")
-    items = [c for c in state.columns if c not in FN.IDENTIFIERS and c not in (FN.ORDER, BUCKET)]
+    """Running NULL share per item over all valid lines so far."""
+    counts = BatchLog(f"{root}/counts").read(spark, T.StructType.fromDDL(NULL_COUNTS_SCHEMA))
+    shares = counts.groupBy("column_name").agg(
+        F.try_divide(F.sum("n_null"), F.sum("lines")).cast("double").alias("missing_share")
+    )
+    return shares.withColumn("kept", F.coalesce(F.col("missing_share") <= max_missing_share, F.lit(False)))
+
+
+def read_fundamentals_panel(raw: DataFrame, root: str, max_missing_share: float = FN.MAX_MISSING_SHARE) -> DataFrame:
+    """The maintained clean fundamentals of a raw extract: identifiers and currently kept items."""
+    spark = raw.sparkSession
+    state = _statement_log(root).read(spark, _statements(raw.limit(0)).schema)
+    items = [c for c in state.columns if c not in FN.IDENTIFIERS and c != FN.ORDER]
     kept = FN.kept_items(fundamentals_null_profile(spark, root, max_missing_share), items)
     ids = [c for c in FN.IDENTIFIERS if c in state.columns]
     return state.select(*ids, *kept).orderBy(*FN.KEY)
@@ -208,55 +182,46 @@ FEATURES_SCHEMA = T.StructType(
     + [T.StructField(c, T.LongType() if c.startswith("number_") else T.DoubleType()) for c in FEATURE_COLUMNS]
 )
 
+#: Recomputed dates of each batch; a date whose windows are not complete has no features.
+FEATURE_LOG_SCHEMA = T.StructType(
+    [*FEATURES_SCHEMA.fields, T.StructField("complete", T.BooleanType()), T.StructField("batch_id", T.LongType())]
+)
+
 
 def factor_batch_handler(root: str, short: int = 3, long: int = 12, series=FR.DEFAULT_SERIES):
-    """Merge factor lines and recompute only the feature dates their windows touch.
+    """Append factor lines and the feature dates whose windows they touch.
 
-    A touched date at calendar position ``t`` changes features at
-    ``t .. t + long - 1``; a date new to the calendar shifts every later
-    position, so everything from it onward is recomputed.  Recomputing
-    needs the ``long - 1`` positions before the first affected one.
+    A line at calendar position ``t``, new or revised, is in the windows of
+    ``t .. t + long - 1`` and of no other date.
     """
-    table = KeyedTable(f"{root}/state", ["factor_name", "date"], FR.ORDER, ["factor_name"], buckets=8)
-    features_path = f"{root}/features"
+    state = BatchLog(f"{root}/state", ["factor_name", "date"], FR.ORDER)
+    features = BatchLog(f"{root}/features", ["date"], "batch_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = FR.usable(FR.typed_factor_lines(FR.select_series(batch, series)))
-        touched = materialize(
-            dedupe_keep_last(lines, ["factor_name", "date"], FR.ORDER).select("factor_name", "date", FR.ORDER, "return")
-        )
-        if touched.isEmpty():
+        touched = dedupe_keep_last(lines, ["factor_name", "date"], FR.ORDER).select(*FACTOR_PANEL_SCHEMA.names)
+        state.append(touched, batch_id)
+        panel = state.read(spark, FACTOR_PANEL_SCHEMA, batch_id + 1)
+        calendar = materialize(FR.factor_calendar(panel))
+        touched_dates = materialize(touched.select("date").distinct().join(calendar, "date"))
+        ahead = F.explode(F.sequence(F.col("t"), F.col("t") + long - 1)).alias("t")
+        affected = calendar.join(touched_dates.select(ahead).distinct(), "t").select("date", "t")
+        span = affected.agg(F.min("t").alias("first"), F.max("t").alias("last")).first()
+        if span["first"] is None:
             return
-        old_dates = materialize(table.read(spark, FACTOR_PANEL_SCHEMA).select("date").distinct())
-        table.merge(touched)
-        panel = table.read(spark, FACTOR_PANEL_SCHEMA).drop(BUCKET)
-        cal = materialize(FR.factor_calendar(panel))
-        touched_t = touched.select("date").distinct().join(cal, "date")
-        new_dates = cal.join(old_dates, "date", "left_anti")
-        bounds = touched_t.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
-        first_new = new_dates.agg(F.min("t")).first()[0]
-        lo = bounds["lo"]
-        hi = None if first_new is not None else bounds["hi"] + long - 1
-        start = max(1, lo - (long - 1))
-        window_rows = panel.join(cal.where(F.col("t") >= start), "date").drop("t")
-        fresh = regime_features(window_rows, "factor_name", "return", "date", (), short, long)
-        affected = cal.where((F.col("t") >= lo) & (F.lit(hi).isNull() | (F.col("t") <= F.lit(hi))))
-        fresh = fresh.join(affected.select("date"), "date", "left_semi")
-        old = read_or_empty(spark, features_path, FEATURES_SCHEMA)
-        lo_date = cal.where(F.col("t") == lo).first()["date"]
-        hi_date = cal.where(F.col("t") == hi).first()["date"] if hi is not None and hi <= cal.count() else None
-        keep_old = old.where(
-            (F.col("date") < F.lit(lo_date)) | (F.lit(hi_date).isNotNull() & (F.col("date") > F.lit(hi_date)))
-        )
-        merged = materialize(keep_old.unionByName(fresh.select(*FEATURES_SCHEMA.names)))
-        merged.write.mode("overwrite").parquet(features_path)
+        needed = calendar.where(F.col("t").between(span["first"] - long + 1, span["last"])).select("date")
+        fresh = regime_features(panel.join(needed, "date"), "factor_name", "return", "date", (), short, long)
+        dated = affected.select("date").join(fresh.withColumn("complete", F.lit(True)), "date", "left")
+        dated = dated.withColumn("complete", F.coalesce("complete", F.lit(False)))
+        features.append(dated.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*FEATURE_LOG_SCHEMA.names), batch_id)
 
     return handle
 
 
 def read_regime_features(spark: SparkSession, root: str) -> DataFrame:
-    return read_or_empty(spark, f"{root}/features", FEATURES_SCHEMA).orderBy("date")
+    latest = BatchLog(f"{root}/features", ["date"], "batch_id").read(spark, FEATURE_LOG_SCHEMA)
+    return latest.where("complete").select(*FEATURES_SCHEMA.names).orderBy("date")
 
 
 # ------------------------------------------------------------ monitors
@@ -276,17 +241,19 @@ def delivery_batch_handler(root: str):
             F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).alias("valid_lines")
         )
         pairs = typed.where(F.col("reason").isNull()).select("delivery_day", "stock_id").distinct()
-        write_partitions(counts.withColumn("batch_id", F.lit(batch_id)), f"{root}/counts", ["batch_id"])
-        write_partitions(pairs.withColumn("batch_id", F.lit(batch_id)), f"{root}/stocks", ["batch_id"])
+        BatchLog(f"{root}/counts").append(counts, batch_id)
+        BatchLog(f"{root}/stocks").append(pairs, batch_id)
 
     return handle
 
 
 def read_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
-    counts = spark.read.parquet(f"{root}/counts").groupBy("delivery_day").agg(
+    daily = T.StructType.fromDDL("delivery_day date, lines long, valid_lines long")
+    counts = BatchLog(f"{root}/counts").read(spark, daily).groupBy("delivery_day").agg(
         F.sum("lines").cast("long").alias("lines"), F.sum("valid_lines").cast("long").alias("valid_lines")
     )
-    stocks = spark.read.parquet(f"{root}/stocks").groupBy("delivery_day").agg(
+    seen = T.StructType.fromDDL("delivery_day date, stock_id long")
+    stocks = BatchLog(f"{root}/stocks").read(spark, seen).groupBy("delivery_day").agg(
         F.count_distinct("stock_id").alias("stocks")
     )
     return counts.join(stocks, "delivery_day", "left").select(
@@ -294,31 +261,19 @@ def read_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-CHANGE_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("stock_id", T.LongType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("stock_return", T.DoubleType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("prev_line_no", T.LongType()),
-        T.StructField("prev_return", T.DoubleType()),
-        T.StructField("prev_price", T.DoubleType()),
-    ]
-)
+CHANGE_STATE_SCHEMA = "stock_id long, date date, line_no long, stock_return double, price double"
 
 
-def change_batch_handler(root: str, buckets: int = 64):
+def change_batch_handler(root: str):
     """Emit change events of the winning return and price, batch by batch.
 
-    The winners table holds each key's last valid line, the batch that set
-    it and the winner it replaced.  A batch's lines are compared with their
-    predecessor in the batch, the first one with the winner as it stood
-    before the batch -- also when the batch is replayed after a stop.
-    Events go to ``events/batch_id=<n>``, replaced on replay.
+    A batch's lines are compared with their predecessor in the batch, the first
+    one of a key with the winner of the batches before.  That needs lines in
+    ``line_no`` order: a batch that starts below an earlier line is an error.
     """
-    table = KeyedTable(f"{root}/state", list(SC.KEY), SC.ORDER, ["stock_id"], buckets)
+    state = BatchLog(f"{root}/state", SC.KEY, SC.ORDER)
+    events = BatchLog(f"{root}/events")
+    schema = T.StructType.fromDDL(CHANGE_STATE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -326,36 +281,22 @@ def change_batch_handler(root: str, buckets: int = 64):
             "stock_id", "date", SC.ORDER, "delivered", "stock_return", "price"
         )
         valid = materialize(valid)
+        earlier = state.read(spark, schema, batch_id)
+        last = earlier.agg(F.max(SC.ORDER)).first()[0]
+        first = valid.agg(F.min(SC.ORDER)).first()[0]
+        if last is not None and first is not None and first <= last:
+            raise ValueError(f"security lines out of order: line {first} arrives after line {last}")
         keys = valid.select(*SC.KEY).distinct()
-        state = table.read(spark, CHANGE_STATE_SCHEMA).drop(BUCKET).join(keys, list(SC.KEY), "left_semi")
-        replay = F.col("batch_id") == F.lit(batch_id)
-        prior = materialize(
-            state.select(
-                *SC.KEY,
-                F.when(replay, F.col("prev_line_no")).otherwise(F.col(SC.ORDER)).alias(SC.ORDER),
-                F.lit(None).cast("timestamp").alias("delivered"),
-                F.when(replay, F.col("prev_return")).otherwise(F.col("stock_return")).alias("stock_return"),
-                F.when(replay, F.col("prev_price")).otherwise(F.col("price")).alias("price"),
-                F.lit(True).alias("_prior"),
-            ).where(F.col(SC.ORDER).isNotNull())
+        prior = earlier.join(keys, list(SC.KEY), "left_semi").withColumns(
+            {"delivered": F.lit(None).cast("timestamp"), "_prior": F.lit(True)}
         )
         both = valid.withColumn("_prior", F.lit(False)).unionByName(prior)
-        events = SC.change_events(both, prior_flag="_prior")
-        write_partitions(events.withColumn("batch_id", F.lit(batch_id)), f"{root}/events", ["batch_id"])
-        last = dedupe_keep_last(valid, SC.KEY, SC.ORDER).join(
-            prior.select(
-                *SC.KEY,
-                F.col(SC.ORDER).alias("prev_line_no"),
-                F.col("stock_return").alias("prev_return"),
-                F.col("price").alias("prev_price"),
-            ),
-            list(SC.KEY),
-            "left",
-        )
-        table.merge(last.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*CHANGE_STATE_SCHEMA.names))
+        events.append(SC.change_events(both, prior_flag="_prior"), batch_id)
+        state.append(dedupe_keep_last(valid, SC.KEY, SC.ORDER).select(*schema.names), batch_id)
 
     return handle
 
 
-def read_change_events(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/events").drop("batch_id")
+def read_change_events(raw: DataFrame, root: str) -> DataFrame:
+    """All change events of a raw extract so far."""
+    return BatchLog(f"{root}/events").read(raw.sparkSession, SC.security_return_changes(raw.limit(0)).schema)

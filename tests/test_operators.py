@@ -133,3 +133,11 @@ def test_header_binding_report_and_failures(spark):
         header_binding(spark, {"factor_returns": fac.drop("ret")})
     with pytest.raises(ValueError, match="both bind"):
         header_binding(spark, {"factor_returns": fac.withColumn("Factor", F.lit("b"))})
+
+
+def test_pivot_keeps_names_that_differ_in_case_apart(spark, tmp_path):
+    rows = [("2020-01-31", "Size", 1.0), ("2020-01-31", "size", 2.0), ("2020-02-29", "size", 3.0)]
+    wide = pivot_panel(spark.createDataFrame(rows, "date string, f string, v double"), "date", "f", "v")
+    wide.write.parquet(str(tmp_path / "wide"))
+    assert wide.columns == ["date", "Size", "size_2"]
+    assert [tuple(r) for r in wide.collect()] == [("2020-01-31", 1.0, 2.0), ("2020-02-29", None, 3.0)]

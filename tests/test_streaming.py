@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from panelwright import jobs
@@ -13,6 +15,7 @@ from panelwright.plans import factors as FR
 from panelwright.plans import fundamentals as FN
 from panelwright.plans import securities as SC
 from panelwright.streaming import incremental as INC
+from panelwright.streaming.batch_log import BatchLog
 from tests.conftest import assert_same_rows, data_dir
 
 PARTS = 4
@@ -37,10 +40,34 @@ def _deliveries(spark, name, folder="sf0.01"):
     return out, raw
 
 
-def _run_interrupted(spark, folder, handler_factory):
+class Stop(RuntimeError):
+    """Stands for a process that ends at this moment."""
+
+
+def _stopping_append(stop_at):
+    """``BatchLog.append`` that ends the run once, half-way through its n-th write."""
+    append, calls = BatchLog.append, {"n": 0}
+
+    def half(self, rows, batch_id):
+        calls["n"] += 1
+        if calls["n"] == stop_at:
+            folder = f"{self.path}/batch={batch_id}"
+            rows.limit(3).write.mode("overwrite").parquet(folder)
+            os.remove(os.path.join(folder, "_SUCCESS"))
+            raise Stop
+        append(self, rows, batch_id)
+
+    return half
+
+
+def _run_interrupted(spark, folder, handler_factory, monkeypatch, stops=(1, 2, 3, 4)):
+    """Run over all deliveries, ended during several writes and started again each time."""
     root = tempfile.mkdtemp(prefix="stream-root-")
-    first = INC.run_stream(INC.table_stream(spark, folder, 1), handler_factory(root), root, stop_after_batches=2)
-    first.stop()
+    for stop_at in stops:
+        with monkeypatch.context() as patch:
+            patch.setattr(BatchLog, "append", _stopping_append(stop_at))
+            with contextlib.suppress(StreamingQueryException):
+                INC.run_stream(INC.table_stream(spark, folder, 1), handler_factory(root), root)
     INC.run_stream(INC.table_stream(spark, folder, 1), handler_factory(root), root)
     return root
 
@@ -49,33 +76,33 @@ def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_incremental_security_returns_matches_batch(spark):
+def test_incremental_security_returns_matches_batch(spark, monkeypatch):
     folder, raw = _deliveries(spark, "security_months")
-    root = _run_interrupted(spark, folder, INC.security_batch_handler)
-    got = INC.read_security_panel(spark, root, INC.security_panel_columns(raw))
+    root = _run_interrupted(spark, folder, INC.security_batch_handler, monkeypatch)
+    got = INC.read_security_panel(raw, root)
     want = SC.clean_security_returns(raw)
     assert got.columns == want.columns
     assert_same_rows(_rows(got), _rows(want))
 
 
-def test_incremental_fundamentals_matches_batch(spark):
+def test_incremental_fundamentals_matches_batch(spark, monkeypatch):
     folder, raw = _deliveries(spark, "firm_fundamentals")
-    root = _run_interrupted(spark, folder, INC.fundamentals_batch_handler)
-    got = INC.read_fundamentals_panel(spark, root)
+    root = _run_interrupted(spark, folder, INC.fundamentals_batch_handler, monkeypatch)
+    got = INC.read_fundamentals_panel(raw, root)
     want = FN.clean_fundamentals(raw)
     assert got.columns == want.columns
     assert_same_rows(_rows(got), _rows(want))
 
 
-def test_incremental_factor_regime_matches_batch(spark):
+def test_incremental_factor_regime_matches_batch(spark, monkeypatch):
     folder, raw = _deliveries(spark, "factor_returns")
-    root = _run_interrupted(spark, folder, INC.factor_batch_handler)
+    root = _run_interrupted(spark, folder, INC.factor_batch_handler, monkeypatch)
     assert_same_rows(_rows(INC.read_regime_features(spark, root)), _rows(FR.factor_regime_features(raw)))
 
 
-def test_delivery_counts_match_batch_aggregate(spark):
+def test_delivery_counts_match_batch_aggregate(spark, monkeypatch):
     folder, raw = _deliveries(spark, "security_months")
-    root = _run_interrupted(spark, folder, INC.delivery_batch_handler)
+    root = _run_interrupted(spark, folder, INC.delivery_batch_handler, monkeypatch)
     typed = SC.typed_lines(raw).withColumn("delivery_day", F.to_date(F.col("delivered")))
     want = typed.groupBy("delivery_day").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -85,13 +112,42 @@ def test_delivery_counts_match_batch_aggregate(spark):
     assert_same_rows(_rows(INC.read_delivery_counts(spark, root)), _rows(want))
 
 
-def test_streamed_change_feed_matches_batch(spark):
+def test_streamed_change_feed_matches_batch(spark, monkeypatch):
     folder, raw = _deliveries(spark, "security_months")
-    root = _run_interrupted(spark, folder, INC.change_batch_handler)
-    got = INC.read_change_events(spark, root).select(*SC.security_return_changes(raw).columns)
+    root = _run_interrupted(spark, folder, INC.change_batch_handler, monkeypatch)
+    got = INC.read_change_events(raw, root).select(*SC.security_return_changes(raw).columns)
     assert_same_rows(_rows(got), _rows(SC.security_return_changes(raw)))
 
 
+def test_change_feed_refuses_lines_out_of_order(spark):
+    folder, _ = _deliveries(spark, "security_months", "sf0.001")
+    for i, name in enumerate(sorted(os.listdir(folder), reverse=True)):
+        os.utime(os.path.join(folder, name), (2_000_000 + i * 100, 2_000_000 + i * 100))
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        INC.run_stream(INC.table_stream(spark, folder, 1), INC.change_batch_handler(root), root)
+
+
+def test_streams_without_lines_end_empty(spark):
+    folder = tempfile.mkdtemp(prefix="empty-tables-")
+    for name in ("security_months", "firm_fundamentals", "factor_returns"):
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet")).limit(0).write.parquet(f"{folder}/{name}.parquet")
+    for job in (
+        jobs.incremental_security_returns, jobs.incremental_fundamentals, jobs.incremental_factor_regime,
+        jobs.delivery_validation_counts, jobs.streamed_return_changes,
+    ):
+        assert job(spark, folder).count() == 0
+
+
+def test_compacted_log_reads_the_same_rows(spark):
+    log = BatchLog(tempfile.mkdtemp(prefix="log-"), ["k"], "n", compact_every=2)
+    for batch in range(5):
+        log.append(spark.createDataFrame([(1, batch), (10 + batch, batch)], "k int, n int"), batch)
+    schema = spark.createDataFrame([], "k int, n int").schema
+    assert sorted(_rows(log.read(spark, schema))) == [(1, 4), (10, 0), (11, 1), (12, 2), (13, 3), (14, 4)]
+    assert sorted(_rows(log.read(spark, schema, 3))) == [(1, 2), (10, 0), (11, 1), (12, 2)]
+
+
 def test_registered_incremental_job_runs_over_whole_table(spark):
     panel = jobs.incremental_security_returns(spark, data_dir("sf0.001"))
     assert panel.count() == SC.clean_security_returns(
