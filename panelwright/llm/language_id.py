@@ -8,7 +8,7 @@ For every document, the posterior of a language is the product of
   smoothed towards that of all hosts with the same address suffix, and this
   towards the share among all documents.
 
-The trigram model is fitted on at most ``TRAINING_ROWS`` documents with a declared
+The trigram model is fitted on about ``TRAINING_ROWS`` documents with a declared
 language.  The priors are counts over all documents, grouped before the shuffle.
 
 Defined results: a text that is unlike every known language has the language

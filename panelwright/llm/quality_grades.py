@@ -3,7 +3,7 @@
 A cumulative-link model gives every document one score, the sum of the weights of
 its hashed features, and compares it with ordered thresholds: the probability of
 at least grade ``k`` is ``sigmoid(score - threshold[k])``.  All grades share the
-weights, so rare grades learn from common ones.  The model is fitted on at most
+weights, so rare grades learn from common ones.  The model is fitted on about
 ``TRAINING_ROWS`` rated documents; every document is scored on its whole text.
 
 Defined results: NULL text counts as empty and has the score 0.  Ratings with a
@@ -109,7 +109,7 @@ def grade_documents(
     rows = docs.select(F.col(key).alias("doc_id"), plain_text(F.col(text)).alias("text"))
     rated = ratings.select(F.col(key).alias("doc_id"), F.col(grade).cast("int").alias("grade")).where(f"grade BETWEEN 0 AND {levels - 1}")
     chosen = materialize(training_sample(rated, "doc_id", TRAINING_ROWS))
-    examples = _map_features(rows.join(F.broadcast(chosen), "doc_id"), "grade", "int", "array<bigint>", lambda f: f.tolist()).limit(2 * TRAINING_ROWS).toArrow()
+    examples = _map_features(rows.join(F.broadcast(chosen), "doc_id"), "grade", "int", "array<bigint>", lambda f: f.tolist()).toArrow()
     found = [np.array(x, np.int64) for x in examples["value"].to_pylist()]
     weights, thresholds = fit_grades(found, examples["grade"].to_numpy(), levels)
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))

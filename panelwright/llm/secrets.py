@@ -7,7 +7,7 @@ joint probability come from the Viterbi algorithm.  Only tokens of secret
 characters with a digit among them can carry a secret tag, so the chain falls
 apart exactly into runs of such tokens, and plain words cost nothing.
 
-The field learns from the patterns' own findings in at most ``TRAINING_ROWS``
+The field learns from the patterns' own findings in about ``TRAINING_ROWS``
 documents.  Its features are shapes, neighbouring words and properties of the
 file, never the matched strings, so it also tags secrets in other wording.
 
@@ -218,7 +218,7 @@ def fit_field(docs: DataFrame, key: str, text: str) -> SecretField:
 
     rows = docs.select(key, plain_text(F.col(text)).alias("text"))
     sample = training_sample(rows, key, TRAINING_ROWS).select("text").mapInArrow(examples, "run array<array<bigint>>, tags array<bigint>")
-    found = sample.where("size(tags) <= 16").limit(2 * TRAINING_ROWS).toArrow()
+    found = sample.where("size(tags) BETWEEN 1 AND 16").limit(4 * TRAINING_ROWS).toArrow()
     return SecretField.fit([np.array(run) for run in found["run"].to_pylist()], found["tags"].to_pylist())
 
 

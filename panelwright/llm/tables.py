@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,10 +36,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(table, key, "left")
 
 
-def training_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """At most this many rows, picked evenly over the table by a hash of their key."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000) + 1).limit(most)
+def training_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About this many rows, picked evenly over the table by a hash of their key.
+
+    The rows stay in their partitions, so features are computed where they lie.
+    """
+    share = min(1.0, size / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
