@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.llm.tables import lookup, plain_text, read_table, small_batches, training_sample
+from panelwright.llm.tables import lookup, plain_text, read_table, small_batches, training_sample, without
 from panelwright.sources.workspace import materialize
 
 #: Documents with a declared language from which the text model is fitted.
@@ -59,7 +59,8 @@ LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128
 def trigrams(text: bytes) -> np.ndarray:
     """Hashed trigrams of a text's letters; runs of other characters count as one blank."""
     letters = LETTERS[np.frombuffer(b" " + text + b" ", np.uint8)]
-    letters = letters[(letters != 32) | np.roll(letters != 32, 1)]
+    letter = letters != 32
+    letters = letters[letter | np.concatenate([[True], letter[:-1]])]
     codes = letters[:-2] | letters[1:-1] << 8 | letters[2:] << 16
     return (codes * np.uint32(2654435761)) >> np.uint32(16)
 
@@ -173,13 +174,8 @@ def identify_languages(
 
 def keep_known_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", declared: str = "lang", host: str = "source") -> DataFrame:
     """The documents in a known language, with all their columns."""
-    rejected = (
-        identify_languages(docs, key, text, declared, host).where("NOT kept")
-        .select(F.col("doc_id").alias("rejected_id"), F.col("code").alias("rejected_code")).distinct()
-    )
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("own_id"), F.xxhash64(plain_text(F.col(text))).alias("own_code"))
-    same = F.col("own_id").eqNullSafe(F.col("rejected_id")) & (F.col("own_code") == F.col("rejected_code"))
-    return rows.join(materialize(rejected), same, "left_anti").select("row.*")
+    rejected = materialize(identify_languages(docs, key, text, declared, host).where("NOT kept").select("doc_id", "code"))
+    return without(docs, rejected, key, text)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

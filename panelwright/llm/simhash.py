@@ -26,7 +26,7 @@ from xxhash import xxh64_digest
 
 from panelwright.llm.components import connected
 from panelwright.llm.hamming_tree import build, close_links, route
-from panelwright.llm.tables import lookup, plain_text, read_table, small_batches
+from panelwright.llm.tables import lookup, plain_text, read_table, small_batches, without
 from panelwright.sources.workspace import materialize
 
 HASH_SEED = 42
@@ -125,11 +125,9 @@ def drop_near_duplicates(
     several = grouped.groupBy(group.alias("group")).agg(F.min(rank).alias("first"), F.count("*").alias("size")).where("size > 1")
     dropped = (
         grouped.withColumn("group", group).join(several, "group").where(rank != F.col("first"))
-        .select(F.col("doc_id").alias("dropped_id"), F.col("code").alias("dropped_code"))
+        .select("doc_id", "code")
     )
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("own_id"), F.xxhash64(plain_text(F.col(text))).alias("own_code"))
-    same = F.col("own_id").eqNullSafe(F.col("dropped_id")) & (F.col("own_code") == F.col("dropped_code"))
-    return rows.join(materialize(dropped), same, "left_anti").select("row.*")
+    return without(docs, materialize(dropped), key, text)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,20 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(table, key, "left")
 
 
+def without(docs: DataFrame, dropped: DataFrame, key: str, text: str) -> DataFrame:
+    """The documents that are not in ``dropped``, a checkpointed table of ``doc_id`` and ``code``.
+
+    ``code`` is the hash of a text.  Few dropped documents go to every executor,
+    so the texts stay where they are; more are joined by a shuffle.
+    """
+    dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("code").alias("dropped_code"))
+    if dropped.count() <= BROADCAST_ROWS:
+        dropped = F.broadcast(dropped)
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("own_id"), F.xxhash64(plain_text(F.col(text))).alias("own_code"))
+    same = F.col("own_id").eqNullSafe(F.col("dropped_id")) & (F.col("own_code") == F.col("dropped_code"))
+    return rows.join(dropped, same, "left_anti").select("row.*")
+
+
 def training_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """About this many rows, picked evenly over the table by a hash of their key.
 
