@@ -37,7 +37,7 @@ INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 MONTH_FIRST_FORMATS: tuple[str, ...] = ("yyyy-MM-dd", "yyyyMMdd", "M/d/yyyy")
 
 # Date formats of the fundamentals file: day first, then ISO and compact.
-DAY_FIRST_FORMATS: tuple[str, ...] = ("dd/MM/yyyy", "yyyy-MM-dd", "yyyyMMdd")
+DAY_FIRST_FORMATS: tuple[str, ...] = ("dd/MM/yyyy", "d/M/yyyy", "yyyy-MM-dd", "yyyyMMdd")
 
 # Cell shape each date format can read.  Testing the shape first keeps the
 # date parser from failing (slowly) on cells written in another format.
@@ -46,6 +46,7 @@ DATE_SHAPES: dict[str, str] = {
     "yyyyMMdd": r"^[0-9]{8}$",
     "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
     "dd/MM/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
+    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
 }
 
 _OUTER_SPACE = r"^\s+|\s+$"

@@ -32,6 +32,7 @@ from panelwright.functions.parse import (
     MONTH_FIRST_FORMATS,
     abs_price,
     finite_or_null,
+    finite_ratio,
     null_tokens,
     coerce_date,
     parse_integer,
@@ -41,8 +42,8 @@ from panelwright.functions.parse import (
 )
 from panelwright.operators.panel import dedupe_keep_last, latest_rank, min_history
 from panelwright.operators.profile import infer_column_types
-from panelwright.operators.regime import daily_breadth, regime_features
-from panelwright.operators.rolling import attach_positions, calendar, with_rolling_stats
+from panelwright.operators.regime import FEATURE_COLUMNS, daily_breadth, regime_features
+from panelwright.operators.rolling import attach_positions, calendar
 from panelwright.operators.sequence import with_predecessor
 from panelwright.operators.summary import panel_summary
 
@@ -319,17 +320,64 @@ def stock_cross_section_stats(panel: DataFrame) -> DataFrame:
     )
 
 
+def returns_with_rolling_stats(panel: DataFrame, short: int = 3, long: int = 12) -> DataFrame:
+    """Each panel row with the stock's trailing statistics over calendar months.
+
+    The months in which any stock has a row are numbered in order.  A row's
+    n-window holds its own return and, for each of the n - 1 positions before
+    its month, the stock's return on its last date there; one missing or
+    infinite return makes the statistic NULL.  A second date in a month is a
+    row of its own that no later window sees.
+    """
+    base = panel.select("stock_id", "date", "stock_return", month_start(F.col("date")).alias("_month"))
+    rows = attach_positions(base, calendar(base, "_month"), "_month")
+    in_order = Window.partitionBy("stock_id").orderBy("date")
+    x = finite_or_null(F.col("stock_return"))
+    is_last = ~F.lead("t").over(in_order).eqNullSafe(F.col("t"))
+    rows = rows.withColumn("_x", x).withColumn("_last", F.when(is_last, x))
+
+    def earlier(n: int) -> Window:
+        return Window.partitionBy("stock_id").orderBy("t").rangeBetween(-(n - 1), -1)
+
+    def complete(n: int, value: Column) -> Column:
+        return F.when((F.count("_last").over(earlier(n)) == n - 1) & F.col("_x").isNotNull(), value)
+
+    def mean(n: int) -> Column:
+        return complete(n, (F.sum("_last").over(earlier(n)) + F.col("_x")) / n)
+
+    # Squared deviations of the earlier returns, with the row's own merged in;
+    # equal returns are compared directly, so that rounding leaves no volatility.
+    w = earlier(long)
+    own = F.col("_x") - F.avg("_last").over(w)
+    squares = F.var_pop("_last").over(w) * (long - 1) + own * own * (long - 1) / long
+    constant = (F.min("_last").over(w) == F.col("_x")) & (F.max("_last").over(w) == F.col("_x"))
+    volatility = F.when(constant, F.lit(0.0)).otherwise(F.sqrt(squares / (long - 1)))
+    return rows.select(
+        "stock_id", "date", "stock_return",
+        mean(short).alias("mean_3m"), mean(long).alias("mean_12m"), complete(long, volatility).alias("vol_12m"),
+    ).withColumn("sharpe_12m", finite_ratio("mean_12m", "vol_12m"))
+
+
 def stock_rolling_features(panel: DataFrame, short: int = 3, long: int = 12) -> DataFrame:
-    """Per stock and date: trailing means, volatility and Sharpe ratio over the panel calendar."""
-    base = panel.select("stock_id", "date", "stock_return")
-    positioned = attach_positions(base, calendar(base, "date"), "date")
-    stats = with_rolling_stats(positioned, ["stock_id"], "stock_return", "t", short, long)
-    return stats.select(
-        "stock_id", "date",
-        F.col("mean_short").alias("mean_3m"),
-        F.col("mean_long").alias("mean_12m"),
-        F.col("vol_long").alias("vol_12m"),
-        F.col("sharpe_long").alias("sharpe_12m"),
+    """Per stock and date: trailing means, volatility and Sharpe ratio over calendar months."""
+    return returns_with_rolling_stats(panel, short, long).drop("stock_return")
+
+
+def monthly_momentum(panel: DataFrame, lookback: int = 12, skip: int = 1) -> DataFrame:
+    """Per stock and calendar month: the last return, the next month's last
+    return and the compounded return over the months ``m-lookback+1 .. m-skip``.
+
+    Months are numbered ``year * 12 + month`` in ``month_index``.
+    """
+    base = panel.select("stock_id", "date", "stock_return", _month_index(F.col("date")).alias("month_index"))
+    monthly = dedupe_keep_last(base, ["stock_id", "month_index"], "date")
+    by_month = Window.partitionBy("stock_id").orderBy("month_index")
+    w = by_month.rangeBetween(-(lookback - 1), -skip)
+    growth = F.log1p(finite_or_null(F.col("stock_return")))
+    return monthly.select(
+        "stock_id", "month_index", "stock_return",
+        F.max("stock_return").over(by_month.rangeBetween(1, 1)).alias("following_return"),
+        F.when(F.count(growth).over(w) == lookback - skip, F.expm1(F.sum(growth).over(w))).alias("momentum"),
     )
 
 
@@ -342,21 +390,25 @@ def stock_momentum(panel: DataFrame, lookback: int = 12, skip: int = 1) -> DataF
     a row breaks it.  The most recent ``skip`` months are left out to avoid
     short-term reversal.
     """
-    month = _month_index(F.col("date"))
-    base = panel.select("stock_id", "date", "stock_return", month.alias("_m"))
-    monthly = dedupe_keep_last(base, ["stock_id", "_m"], "date")
-    n = lookback - skip
-    w = Window.partitionBy("stock_id").orderBy("_m").rangeBetween(-(lookback - 1), -skip)
-    growth = F.log1p(finite_or_null(F.col("stock_return")))
-    mom = monthly.select(
-        "stock_id", "_m", F.when(F.count(growth).over(w) == n, F.expm1(F.sum(growth).over(w))).alias("momentum")
-    )
-    return base.join(mom, ["stock_id", "_m"], "left").select("stock_id", "date", "momentum")
+    base = panel.select("stock_id", "date", _month_index(F.col("date")).alias("month_index"))
+    momentum = monthly_momentum(panel, lookback, skip).select("stock_id", "month_index", "momentum")
+    return base.join(momentum, ["stock_id", "month_index"], "left").select("stock_id", "date", "momentum")
 
 
 def stock_regime_features(panel: DataFrame, short: int = 3, long: int = 12) -> DataFrame:
-    """The eight regime features with stocks in the role of factors."""
-    return regime_features(panel, "stock_id", "stock_return", "date", (), short, long)
+    """The eight regime features with stocks in the role of factors.
+
+    Windows run over calendar months.  A stock's month is its last date in
+    it, an infinite return counts as absent, and each month is reported at
+    its latest panel date.
+    """
+    base = panel.select("stock_id", "date", "stock_return", month_start(F.col("date")).alias("_month"))
+    monthly = dedupe_keep_last(base, ["stock_id", "_month"], "date").withColumn(
+        "stock_return", finite_or_null(F.col("stock_return"))
+    )
+    features = regime_features(monthly, "stock_id", "stock_return", "_month", (), short, long)
+    month_ends = base.groupBy("_month").agg(F.max("date").alias("date"))
+    return features.join(month_ends, "_month").select("date", *FEATURE_COLUMNS)
 
 
 def month_start(date: Column) -> Column:

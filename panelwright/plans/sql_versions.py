@@ -19,9 +19,10 @@ _SHAPES = {
     "%Y%m%d": "[0-9]{8}",
     "%m/%d/%Y": "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}",
     "%d/%m/%Y": "[0-9]{2}/[0-9]{2}/[0-9]{4}",
+    "%-d/%-m/%Y": "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}",
 }
 _MONTH_FIRST = ("%Y-%m-%d", "%Y%m%d", "%m/%d/%Y")
-_DAY_FIRST = ("%d/%m/%Y", "%Y-%m-%d", "%Y%m%d")
+_DAY_FIRST = ("%d/%m/%Y", "%-d/%-m/%Y", "%Y-%m-%d", "%Y%m%d")
 
 
 def _q(col: str) -> str:
@@ -178,7 +179,16 @@ FROM s WHERE f1 IS NOT NULL AND f2 IS NOT NULL AND f3 IS NOT NULL AND f4 IS NOT
 
 FACTOR_REGIME_FEATURES_SQL = _regime_sql(FACTOR_RETURNS_CLEAN_SQL, "factor_name", '"return"')
 
-STOCK_REGIME_FEATURES_SQL = _regime_sql(CLEAN_SECURITY_RETURNS_SQL, "stock_id", "stock_return")
+# A stock's month is its last date in the month; infinite returns count as absent.
+STOCK_REGIME_FEATURES_SQL = f"""
+WITH m AS ({_regime_sql(
+    f"SELECT stock_id, date_trunc('month', date)::DATE AS date, CASE WHEN isfinite(stock_return) THEN stock_return END AS r "
+    f"FROM ({CLEAN_SECURITY_RETURNS_SQL}) "
+    "QUALIFY row_number() OVER (PARTITION BY stock_id, date_trunc('month', date) ORDER BY date DESC) = 1",
+    "stock_id", "r")}),
+e AS (SELECT date_trunc('month', date)::DATE AS month, max(date) AS date FROM ({CLEAN_SECURITY_RETURNS_SQL}) GROUP BY 1)
+SELECT e.date, m.* EXCLUDE (date) FROM m JOIN e ON e.month = m.date
+"""
 
 REGIME_PANEL_SUMMARY_SQL = f"""
 SELECT count(*)::BIGINT AS rows, min(date) AS first_date, max(date) AS last_date, 8::BIGINT AS features
@@ -431,7 +441,7 @@ DATE_FORMAT_PROFILE_SQL = " UNION ALL ".join(
     + f" ELSE 'unreadable' END AS fmt FROM {table}) GROUP BY fmt"
     for table, col, formats in (
         ("security_months", "MthCalDt", (("%Y-%m-%d", "yyyy-MM-dd"), ("%Y%m%d", "yyyyMMdd"), ("%m/%d/%Y", "M/d/yyyy"))),
-        ("firm_fundamentals", "datadate", (("%d/%m/%Y", "dd/MM/yyyy"), ("%Y-%m-%d", "yyyy-MM-dd"), ("%Y%m%d", "yyyyMMdd"))),
+        ("firm_fundamentals", "datadate", (("%d/%m/%Y", "dd/MM/yyyy"), ("%-d/%-m/%Y", "d/M/yyyy"), ("%Y-%m-%d", "yyyy-MM-dd"), ("%Y%m%d", "yyyyMMdd"))),
         ("factor_returns", "date", (("%Y-%m-%d", "yyyy-MM-dd"), ("%Y%m%d", "yyyyMMdd"), ("%m/%d/%Y", "M/d/yyyy"))),
     )
 )
@@ -474,20 +484,23 @@ REGIME_BY_SERIES_SQL = _regime_by_sql(
     "factor_name", '"return"', ("location", "weighting"),
 )
 
+# Each row's window: its own return, then the last return of each earlier month.
 STOCK_ROLLING_FEATURES_SQL = f"""
-WITH p AS (SELECT stock_id, date, stock_return AS v FROM ({CLEAN_SECURITY_RETURNS_SQL})),
-cal AS (SELECT date, row_number() OVER (ORDER BY date) AS t FROM (SELECT DISTINCT date FROM p)),
-x AS (SELECT p.*, cal.t, CASE WHEN isfinite(v) THEN v END AS fv FROM p JOIN cal USING (date)),
-w AS (
-  SELECT stock_id, date,
-    CASE WHEN count(fv) OVER w3 = 3 THEN avg(fv) OVER w3 END AS mean_3m,
-    CASE WHEN count(fv) OVER w12 = 12 THEN avg(fv) OVER w12 END AS mean_12m,
-    CASE WHEN count(fv) OVER w12 = 12 THEN stddev_samp(fv) OVER w12 END AS vol_12m
-  FROM x
-  WINDOW w3 AS (PARTITION BY stock_id ORDER BY t RANGE BETWEEN 2 PRECEDING AND CURRENT ROW),
-         w12 AS (PARTITION BY stock_id ORDER BY t RANGE BETWEEN 11 PRECEDING AND CURRENT ROW))
+WITH p AS (SELECT stock_id, date, date_trunc('month', date) AS m, stock_return AS v FROM ({CLEAN_SECURITY_RETURNS_SQL})),
+cal AS (SELECT m, row_number() OVER (ORDER BY m) AS t FROM (SELECT DISTINCT m FROM p)),
+x AS (SELECT stock_id, date, t, v FROM p JOIN cal USING (m)),
+l AS (SELECT * FROM x QUALIFY row_number() OVER (PARTITION BY stock_id, t ORDER BY date DESC) = 1),
+w AS (SELECT stock_id, date, t, t AS u, v FROM x
+      UNION ALL SELECT x.stock_id, x.date, x.t, l.t, l.v FROM x JOIN l
+        ON l.stock_id = x.stock_id AND l.t BETWEEN x.t - 11 AND x.t - 1),
+s AS (SELECT stock_id, date,
+        CASE WHEN count(CASE WHEN u > t - 3 AND isfinite(v) THEN 1 END) = 3 THEN avg(CASE WHEN u > t - 3 THEN v END) END AS mean_3m,
+        CASE WHEN count_if(isfinite(v)) = 12 THEN avg(v) END AS mean_12m,
+        CASE WHEN count_if(isfinite(v)) = 12 THEN
+          CASE WHEN min(v) = max(v) THEN 0 ELSE stddev_samp(CASE WHEN isfinite(v) THEN v END) END END AS vol_12m
+      FROM w GROUP BY stock_id, date)
 SELECT stock_id, date, mean_3m, mean_12m, vol_12m, CASE WHEN vol_12m <> 0 THEN mean_12m / vol_12m END AS sharpe_12m
-FROM w
+FROM s
 """
 
 SECURITY_RETURN_CHANGES_SQL = f"""
