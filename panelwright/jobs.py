@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright.plans import factors as FR
 from panelwright.plans import fundamentals as FN
 from panelwright.plans import linked as LK
+from panelwright.plans import point_in_time as PT
 from panelwright.plans import quality as QA
 from panelwright.plans import securities as SC
+from panelwright.plans import signals as SG
 from panelwright.sources.files import read_table
 from panelwright.sources.workspace import materialize, scratch_path
 from panelwright.streaming import incremental as INC
@@ -47,8 +49,13 @@ def _core_panel(spark, data_dir) -> DataFrame:
     return materialize(SC.clean_security_returns(_security(spark, data_dir), pass_through=False, sort=False))
 
 
-def _full_panel(spark, data_dir) -> DataFrame:
-    return materialize(SC.clean_security_returns(_security(spark, data_dir), sort=False))
+def _linkable_panel(spark, data_dir) -> DataFrame:
+    """Clean returns with the CUSIP that links them to firms.
+
+    CUSIPs are text whatever they hold, so no column types are inferred.
+    """
+    panel = SC.clean_security_returns(_security(spark, data_dir), types={}, sort=False)
+    return panel.select("stock_id", "date", "stock_return", "CUSIP")
 
 
 # ----------------------------------------------------------------- securities
@@ -214,6 +221,11 @@ def factor_regime_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FR.factor_regime_features(_factors(spark, data_dir))
 
 
+def factor_regime_features_lagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regime features of the calendar date before each date, for forecasting."""
+    return FR.factor_regime_features_lagged(materialize(FR.factor_returns_clean(_factors(spark, data_dir))))
+
+
 def regime_panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: regime dates kept, date range and feature count."""
     return FR.regime_panel_summary(FR.factor_regime_features(_factors(spark, data_dir)))
@@ -285,25 +297,60 @@ def returns_with_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_with_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean stock-date with its firm's latest fundamentals dated on or before it."""
-    panel = SC.clean_security_returns(_security(spark, data_dir), sort=False)
     funds, items = FN.clean_fundamentals_with_items(_fundamentals(spark, data_dir))
-    return LK.returns_with_fundamentals(panel, funds, items)
+    return LK.returns_with_fundamentals(_linkable_panel(spark, data_dir), funds, items)
 
 
 def security_firm_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock-to-firm links by CUSIP prefix with the firm's latest gvkey."""
-    panel = SC.clean_security_returns(_security(spark, data_dir), sort=False)
+    panel = _linkable_panel(spark, data_dir)
     return LK.security_firm_links(panel, FN.clean_fundamentals_with_items(_fundamentals(spark, data_dir))[0])
 
 
 def stock_month_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready stock-month rows: return, target, as-of fundamentals and regime."""
-    panel = _full_panel(spark, data_dir)
+    panel = materialize(_linkable_panel(spark, data_dir))
     funds, items = FN.clean_fundamentals_with_items(_fundamentals(spark, data_dir))
     features = FR.factor_regime_features(_factors(spark, data_dir))
     return LK.stock_month_dataset(panel, funds, items, features)
 
 
+def stock_rolling_regime_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean stock-date with its own trailing statistics and the same-month regime features."""
+    panel = SC.returns_with_rolling_stats(_core_panel(spark, data_dir))
+    features = FR.factor_regime_features(_factors(spark, data_dir))
+    return LK.returns_with_regime(panel, features, carry=["mean_3m", "mean_12m", "vol_12m", "sharpe_12m"])
+
+
+def point_in_time_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-delivered returns with the firm's statement as known at that time."""
+    return PT.point_in_time_dataset(_security(spark, data_dir), _fundamentals(spark, data_dir))
+
+
+# -------------------------------------------------------------------- signals
+
+
+def signal_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and predictor: rank correlation with the stocks' next-month returns."""
+    panel = materialize(_linkable_panel(spark, data_dir))
+    funds, items = FN.clean_fundamentals_with_items(_fundamentals(spark, data_dir))
+    with_target = SC.next_month_return(panel, carry=["CUSIP"])
+    rows = LK.returns_with_fundamentals(with_target, funds, items, carry=["next_return"])
+    return SG.signal_rank_correlations(rows, ["stock_return", *[c for c in items if c != "fyear"]])
+
+
+def stock_factor_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slope, intercept and correlation of each stock's returns on each factor's."""
+    panel = SC.clean_security_returns(_security(spark, data_dir), pass_through=False, sort=False)
+    return SG.stock_factor_exposures(panel, FR.factor_returns_clean(_factors(spark, data_dir)))
+
+
+def long_short_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly returns of a long-short momentum portfolio, before and after costs."""
+    panel = SC.clean_security_returns(_security(spark, data_dir), pass_through=False, sort=False)
+    return SG.long_short_momentum_backtest(panel)
+
+
 # ------------------------------------------------------- single regime series
 # Each selects one feature of the shared regime plan, on complete dates.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.headers import FACTOR_ALIASES, FACTOR_REQUIRED, bind_headers, require_columns
 from panelwright.functions.parse import MONTH_FIRST_FORMATS, coerce_date, coerce_numeric, strip_text
 from panelwright.operators.panel import dedupe_keep_last, pivot_panel
-from panelwright.operators.regime import daily_breadth, entity_rolling_stats, regime_features
+from panelwright.operators.regime import FEATURE_COLUMNS, daily_breadth, entity_rolling_stats, regime_features
 from panelwright.operators.rolling import CALENDAR_BROADCAST_LIMIT, attach_positions, calendar
 from panelwright.operators.summary import panel_summary
 from panelwright.sources.workspace import materialize
@@ -128,6 +128,21 @@ def factor_regime_features(raw: DataFrame, short: int = 3, long: int = 12) -> Da
     return regime_features(clean, "factor_name", "return", "date", (), short, long).orderBy("date")
 
 
+def factor_regime_features_lagged(clean: DataFrame, short: int = 3, long: int = 12) -> DataFrame:
+    """Regime features as known before each date: those of the calendar date before it.
+
+    ``feature_date`` is that earlier date.  A date whose predecessor is
+    incomplete has no row, even where older features exist.
+    """
+    features = regime_features(clean, "factor_name", "return", "date", (), short, long)
+    following = factor_calendar(clean).select(
+        F.lead("date").over(Window.orderBy("t")).alias("date"), F.col("date").alias("feature_date")
+    ).where(F.col("date").isNotNull())
+    return following.join(features.withColumnRenamed("date", "feature_date"), "feature_date").select(
+        "date", "feature_date", *FEATURE_COLUMNS
+    )
+
+
 def regime_panel_summary(features: DataFrame, n_features: int = 8) -> DataFrame:
     """One row: dates kept, date range and feature count."""
     return panel_summary(features, "date", None, n_features)

@@ -534,6 +534,88 @@ NUMBER_POSITIVE_FACTORS_3M_SQL = f"SELECT date, number_positive_factors_3m FROM
 NUMBER_POSITIVE_FACTORS_12M_SQL = f"SELECT date, number_positive_factors_12m FROM ({FACTOR_REGIME_FEATURES_SQL})"
 
 
+FACTOR_REGIME_FEATURES_LAGGED_SQL = f"""
+WITH c AS (SELECT date AS feature_date, lead(date) OVER (ORDER BY date) AS date
+           FROM (SELECT DISTINCT date FROM ({FACTOR_RETURNS_CLEAN_SQL})))
+SELECT c.date, c.feature_date, f.* EXCLUDE (date)
+FROM c JOIN ({FACTOR_REGIME_FEATURES_SQL}) f ON f.date = c.feature_date WHERE c.date IS NOT NULL
+"""
+
+STOCK_ROLLING_REGIME_JOIN_SQL = f"""
+SELECT r.stock_id, r.date, r.stock_return, s.mean_3m, s.mean_12m, s.vol_12m, s.sharpe_12m,
+       r.* EXCLUDE (stock_id, date, stock_return)
+FROM ({RETURNS_WITH_REGIME_SQL}) r JOIN ({STOCK_ROLLING_FEATURES_SQL}) s USING (stock_id, date)
+"""
+
+_DELIVERED_ITEMS = [_item_name(c) for c in FUNDAMENTALS_ITEMS if c not in ("curcd", "indfmt", "costat")]
+
+POINT_IN_TIME_DATASET_SQL = f"""
+WITH l AS (SELECT s.stock_id, s.date, s.delivered AS known_at, s.stock_return,
+                  regexp_replace({_tok("r.CUSIP")}, '^\\s+|\\s+$', '', 'g') AS c8
+           FROM ({SECURITY_LINES_SQL}) s JOIN security_months r USING (line_no)
+           WHERE s.stock_id IS NOT NULL AND s.date IS NOT NULL AND s.stock_return > -1
+           QUALIFY row_number() OVER (PARTITION BY s.stock_id, s.date ORDER BY s.delivered, line_no) = 1),
+h AS (SELECT *, count(*) OVER (PARTITION BY stock_id ORDER BY known_at
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS n_history FROM l),
+f AS (SELECT v.*, r.delivered FROM ({_FUND_VALID}) v JOIN firm_fundamentals r USING (line_no)),
+m AS (SELECT h.stock_id, h.date AS month_date, f.* FROM h JOIN f
+        ON substr(f.cusip, 1, 8) = h.c8 AND f.date <= h.date AND f.delivered <= h.known_at
+      QUALIFY row_number() OVER (PARTITION BY h.stock_id, h.date ORDER BY f.date DESC, f.cusip DESC, f.line_no DESC) = 1)
+SELECT h.stock_id, h.date, h.known_at, h.stock_return, h.n_history, m.cusip, m.date AS fund_date,
+       {", ".join(f'm."{c}"' for c in _DELIVERED_ITEMS)}
+FROM h LEFT JOIN m ON m.stock_id = h.stock_id AND m.month_date = h.date WHERE h.n_history >= 24
+"""
+
+_SIGNALS = ["stock_return", *[c for c in FUNDAMENTALS_KEPT_ITEMS if c != "fyear"]]
+
+SIGNAL_RANK_CORRELATIONS_SQL = f"""
+WITH r AS (SELECT f.*, n.next_return, date_trunc('month', date)::DATE AS month
+           FROM ({RETURNS_WITH_FUNDAMENTALS_SQL}) f JOIN ({NEXT_MONTH_RETURN_SQL}) n USING (stock_id, date)
+           QUALIFY row_number() OVER (PARTITION BY stock_id, date_trunc('month', date) ORDER BY date DESC) = 1),
+p AS ({" UNION ALL ".join(f"""SELECT month, '{c}' AS signal, "{c}" AS x, next_return AS y FROM r
+                              WHERE isfinite("{c}") AND isfinite(next_return)""" for c in _SIGNALS)}),
+k AS (SELECT month, signal,
+        rank() OVER (PARTITION BY month, signal ORDER BY x) + (count(*) OVER (PARTITION BY month, signal, x) - 1) / 2 AS rx,
+        rank() OVER (PARTITION BY month, signal ORDER BY y) + (count(*) OVER (PARTITION BY month, signal, y) - 1) / 2 AS ry
+      FROM p)
+SELECT month, signal, count(*)::BIGINT AS n_stocks,
+       CASE WHEN min(rx) < max(rx) AND min(ry) < max(ry) THEN corr(rx, ry) END AS rank_correlation
+FROM k GROUP BY month, signal HAVING count(*) >= 2
+"""
+
+STOCK_FACTOR_EXPOSURES_SQL = f"""
+WITH s AS (SELECT stock_id, date_trunc('month', date) AS m, stock_return AS y FROM ({CLEAN_SECURITY_RETURNS_SQL})
+           QUALIFY row_number() OVER (PARTITION BY stock_id, m ORDER BY date DESC) = 1),
+f AS (SELECT factor_name, date_trunc('month', date) AS m, "return" AS x FROM ({FACTOR_RETURNS_CLEAN_SQL})
+      QUALIFY row_number() OVER (PARTITION BY factor_name, m ORDER BY date DESC) = 1)
+SELECT stock_id, factor_name, count(*)::BIGINT AS n_months,
+  CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS beta,
+  CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS alpha,
+  CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS correlation
+FROM s JOIN f USING (m) WHERE isfinite(x) AND isfinite(y) GROUP BY stock_id, factor_name HAVING count(*) >= 24
+"""
+
+LONG_SHORT_MOMENTUM_BACKTEST_SQL = f"""
+WITH r AS (SELECT stock_id, year(date) * 12 + month(date) AS m, stock_return AS v FROM ({CLEAN_SECURITY_RETURNS_SQL})
+           QUALIFY row_number() OVER (PARTITION BY stock_id, year(date) * 12 + month(date) ORDER BY date DESC) = 1),
+g AS (SELECT a.stock_id, a.m, round(product(1 + b.v) - 1, 10) AS signal
+      FROM r a JOIN r b ON b.stock_id = a.stock_id AND b.m BETWEEN a.m - 11 AND a.m - 1 AND isfinite(b.v)
+      GROUP BY a.stock_id, a.m HAVING count(*) = 11),
+k AS (SELECT stock_id, m + 1 AS m, row_number() OVER (PARTITION BY m ORDER BY signal, stock_id) AS i,
+             count(*) OVER (PARTITION BY m) AS n, n // 5 AS k FROM g),
+w AS (SELECT stock_id, m, k, CASE WHEN i > n - k THEN 1.0::DOUBLE / k ELSE -1.0::DOUBLE / k END AS w FROM k WHERE i > n - k OR i <= k),
+l AS (SELECT w.m, max(k)::BIGINT AS n_per_leg, avg(v) FILTER (w > 0) AS a, avg(v) FILTER (w < 0) AS b
+      FROM w JOIN r ON r.stock_id = w.stock_id AND r.m = w.m AND isfinite(v) GROUP BY w.m),
+t AS (SELECT m, sum(abs(d)) AS turnover FROM (
+        SELECT m, stock_id, sum(w) AS d FROM (SELECT m, stock_id, w FROM w UNION ALL SELECT m + 1, stock_id, -w FROM w)
+        GROUP BY m, stock_id) GROUP BY m)
+SELECT make_date((m - 1) // 12, (m - 1) % 12 + 1, 1) AS month, n_per_leg, a AS long_return, b AS short_return,
+  a - b AS gross_return, turnover, a - b - 0.001 * turnover AS net_return_10bp,
+  a - b - 0.0025 * turnover AS net_return_25bp, a - b - 0.005 * turnover AS net_return_50bp
+FROM l JOIN t USING (m) WHERE a IS NOT NULL AND b IS NOT NULL
+"""
+
+
 # Query name -> SQL, for the jobs restated above.
 SQL_BY_QUERY = {
     "security_months_typed": SECURITY_MONTHS_TYPED_SQL,
@@ -589,4 +671,10 @@ SQL_BY_QUERY = {
     "return_dispersion_12m": RETURN_DISPERSION_12M_SQL,
     "number_positive_factors_3m": NUMBER_POSITIVE_FACTORS_3M_SQL,
     "number_positive_factors_12m": NUMBER_POSITIVE_FACTORS_12M_SQL,
+    "factor_regime_features_lagged": FACTOR_REGIME_FEATURES_LAGGED_SQL,
+    "stock_rolling_regime_join": STOCK_ROLLING_REGIME_JOIN_SQL,
+    "point_in_time_dataset": POINT_IN_TIME_DATASET_SQL,
+    "signal_rank_correlations": SIGNAL_RANK_CORRELATIONS_SQL,
+    "stock_factor_exposures": STOCK_FACTOR_EXPOSURES_SQL,
+    "long_short_momentum_backtest": LONG_SHORT_MOMENTUM_BACKTEST_SQL,
 }
