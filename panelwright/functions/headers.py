@@ -120,11 +120,9 @@ def bind_headers(
     return df.toDF(*[c if c in keep else next(names) for c in df.columns])
 
 
-def require_columns(df: DataFrame | Sequence[str], required: Sequence[str]) -> None:
-    """Raise ``ValueError`` naming the missing and the available columns."""
+def require_columns(df: DataFrame | Sequence[str], required: Sequence[str], source: str = "input") -> None:
+    """Raise ``ValueError`` naming the source, its missing and its present columns."""
     columns = list(df.columns if isinstance(df, DataFrame) else df)
     missing = [c for c in required if c not in columns]
     if missing:
-        raise ValueError(
-            f"Missing required columns: {missing}. Available columns are: {columns}"
-        )
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}; it has {', '.join(columns)}")

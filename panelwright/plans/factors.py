@@ -58,8 +58,11 @@ def typed_factor_lines(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 
 def select_series(raw: DataFrame, series: Sequence[str] | None = DEFAULT_SERIES) -> DataFrame:
-    """Lines of one (location, weighting) series; the filter reaches the scan."""
-    if series is None:
+    """Lines of one (location, weighting) series; the filter reaches the scan.
+
+    A file without these columns holds a single series and is used whole.
+    """
+    if series is None or not set(SERIES) <= set(raw.columns):
         return raw
     location, weighting = series
     return raw.where((F.col("location") == location) & (F.col("weighting") == weighting))

@@ -30,6 +30,12 @@ def _month(c: str = "date"):
     return F.trunc(F.col(c), "month")
 
 
+def firm_prefix():
+    """The row's CUSIP without outer white space; a blank one is NULL and links to no firm."""
+    cusip = strip_text(F.col("CUSIP"))
+    return F.when(cusip != "", cusip)
+
+
 def returns_with_regime(panel: DataFrame, features: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each panel row with the regime features of the same calendar month.
 
@@ -58,9 +64,7 @@ def returns_with_fundamentals(
     items = list(items)
     payload = ["cusip", "fund_date", *items]
     carry = [c for c in carry if c not in ("stock_id", "date", "stock_return")]
-    left = panel.select(
-        "stock_id", "date", "stock_return", *carry, strip_text(F.col("CUSIP")).alias("_cusip8")
-    )
+    left = panel.select("stock_id", "date", "stock_return", *carry, firm_prefix().alias("_cusip8"))
     carried = [left.schema[c] for c in carry]
     right = fundamentals.select(
         F.substring("cusip", 1, 8).alias("_cusip8"),
@@ -98,7 +102,7 @@ def returns_with_fundamentals(
 def security_firm_links(panel: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """Stock-to-firm links by CUSIP prefix, with the firm's latest gvkey."""
     per_stock = (
-        panel.select("stock_id", "date", strip_text(F.col("CUSIP")).alias("_cusip8"))
+        panel.select("stock_id", "date", firm_prefix().alias("_cusip8"))
         .where(F.col("_cusip8").isNotNull())
         .groupBy("stock_id", "_cusip8")
         .agg(F.count(F.lit(1)).alias("n_months"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))

@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.functions.parse import strip_text
 from panelwright.plans import fundamentals as FN
 from panelwright.plans import securities as SC
+from panelwright.plans.linked import firm_prefix
 
 # Items a statement line carries that are text in the raw file.
 TEXT_ITEMS = ("curcd", "indfmt", "costat")
@@ -30,12 +30,11 @@ def first_deliveries(raw: DataFrame, min_obs: int = SC.MIN_OBS) -> DataFrame:
     first = Window.partitionBy(*SC.KEY).orderBy("delivered", SC.ORDER)
     lines = valid.withColumn("_rank", F.row_number().over(first)).where("_rank = 1")
     arrived = Window.partitionBy("stock_id").orderBy("known_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    cusip8 = strip_text(F.col("CUSIP"))
     return (
         lines.withColumnRenamed("delivered", "known_at")
         .withColumn("n_history", F.count(F.lit(1)).over(arrived))
         .where(F.col("n_history") >= min_obs)
-        .select("stock_id", "date", "known_at", "stock_return", "n_history", F.when(cusip8 != "", cusip8).alias("_cusip8"))
+        .select("stock_id", "date", "known_at", "stock_return", "n_history", firm_prefix().alias("_cusip8"))
     )
 
 

@@ -20,6 +20,7 @@ from panelwright.functions.headers import (
     SECURITY_ALIASES,
     SECURITY_REQUIRED,
     bound_names,
+    require_columns,
 )
 from panelwright.functions.parse import (
     DAY_FIRST_FORMATS,
@@ -53,9 +54,7 @@ def header_binding(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
         aliases, unmatched, required = BINDINGS[name]
         headers = [c for c in df.columns if c not in METADATA]
         names = bound_names(headers, aliases, unmatched)
-        missing = [r for r in required if r not in names]
-        if missing:
-            raise ValueError(f"Missing required columns: {missing}. Available columns are: {names}")
+        require_columns(names, required, name)
         rows += [(name, h, b, b in required) for h, b in zip(headers, names)]
     schema = T.StructType(
         [

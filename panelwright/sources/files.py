@@ -38,8 +38,8 @@ def csv_scan(
     """A headed, comma-separated file with every cell as text.
 
     Doubled quotes inside quoted cells are unescaped and blank lines are
-    skipped.  ``multi_line`` allows line breaks inside quoted cells at the
-    cost of splitting a file into one task.  With ``order_column`` a file
+    skipped.  ``multi_line`` allows line breaks inside quoted cells, at the
+    cost of one task per file; headers are read by line all the same.  With ``order_column`` a file
     position is attached at scan time (file path, split start, row id
     within the split), before any shuffle can change the order.  In
     PERMISSIVE mode a row with too many fields keeps the first ones.
@@ -48,11 +48,15 @@ def csv_scan(
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", multi_line)
         .option("mode", mode)
         .option("enforceSchema", False)
     )
-    df = reader.csv(escape_glob(path) if literal_path else path)
+    location = escape_glob(path) if literal_path else path
+    df = reader.csv(location)
+    if multi_line:
+        # With the columns given, Spark need not open the files to plan the
+        # read; its multi-line planning takes escaped names for missing files.
+        df = reader.schema(df.schema).option("multiLine", True).csv(location)
     if order_column:
         df = df.select(
             F.struct(

@@ -1,11 +1,9 @@
 """Ingest of a security extract delivered as headed CSV.
 
 The file is read by literal path (a folder named like ``[usa]_[monthly]``
-is not a glob), line by line so large files split across tasks, with every
-cell as text.  Quoted commas and doubled quotes stay inside their cells.
-``multi_line=True`` also allows quoted line breaks, but Spark's multi-line
-reader treats file names as patterns again, so it needs a folder name
-without glob characters.
+is not a glob), with every cell as text.  Quoted commas, line breaks and
+doubled quotes stay inside their cells.  ``multi_line=False`` splits large
+files across tasks, for files known to have no line breaks in cells.
 Headers are trimmed and bound by alias; null tokens become NULL; every
 other cell keeps its text exactly.  The result is what the cleaning job
 takes as its raw input.
@@ -25,7 +23,7 @@ INGEST_COLUMNS = ("stock_id", "date", "stock_return", "mkt_return", "price", "ti
 
 
 def read_security_csv(
-    spark: SparkSession, path: str, order_column: str = "line_no", multi_line: bool = False
+    spark: SparkSession, path: str, order_column: str = "line_no", multi_line: bool = True
 ) -> DataFrame:
     """Raw security lines from CSV: bound names, null tokens removed, text kept."""
     df = csv_scan(spark, path, literal_path=True, multi_line=multi_line)

@@ -121,7 +121,7 @@ def test_clean_fundamentals_golden(spark):
 
 def test_missing_required_columns_raise(spark):
     raw = _raw(spark, ["GVKEY", "TIC"], [("1", "A")])
-    with pytest.raises(ValueError, match="cusip.*date|Missing required"):
+    with pytest.raises(ValueError, match="lacks the columns cusip, date"):
         FN.clean_fundamentals(raw)
 
 

@@ -39,8 +39,8 @@ def test_header_operators(spark):
     assert strip_headers(df).columns == ["Name", "Ret_ X", "other"]
     assert normalize_headers(df).columns == ["name", "retx", "other"]
     assert rename_by_alias(df, FACTOR_ALIASES).columns == ["factor_name", "Ret_ X", "other"]
-    with pytest.raises(ValueError, match="Missing required columns"):
-        require_columns(df, ["date"])
+    with pytest.raises(ValueError, match="returns.csv lacks the columns date; it has"):
+        require_columns(df, ["date"], "returns.csv")
 
 
 def test_scalar_rules(spark):
@@ -129,7 +129,7 @@ def test_header_binding_report_and_failures(spark):
     assert rows[("security_months", "Extra")] == ("Extra", False)
     assert rows[("factor_returns", "ret")] == ("return", True)
     assert ("security_months", "line_no") not in rows
-    with pytest.raises(ValueError, match="Missing required columns"):
+    with pytest.raises(ValueError, match="factor_returns lacks the columns return"):
         header_binding(spark, {"factor_returns": fac.drop("ret")})
     with pytest.raises(ValueError, match="both bind"):
         header_binding(spark, {"factor_returns": fac.withColumn("Factor", F.lit("b"))})

@@ -91,3 +91,57 @@ def test_keep_last_follows_file_order_across_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     got = {int(r["key"]): int(r["value"]) for r in last}
     assert got == {k: max(i for i in range(20000) if i % 50 == k) for k in range(50)}
+
+
+def _vendor_file(folder, name, raw, cells=None):
+    """One CSV file in line order without line numbers; ``cells`` replaces some texts."""
+    import csv
+
+    path = os.path.join(folder, name)
+    columns = [c for c in raw.columns if c not in ("line_no", "delivered")]
+    with open(path, "w", newline="") as fh:
+        out = csv.writer(fh)
+        out.writerow(columns)
+        for row in raw.orderBy("line_no").select(*columns).collect():
+            out.writerow(["" if v is None else (cells or {}).get(v, v) for v in row])
+    return path
+
+
+def test_line_breaks_inside_cells_of_a_bracketed_folder(spark):
+    folder = os.path.join(tempfile.mkdtemp(), "[usa]_[monthly]")
+    _write(folder, 'line_no,PERMNO,MthCalDt,MthRet,Ticker\n1,10001,2020-01-31,0.5,"A\nB"\n2,10002,2020-01-31,0.1,C\n')
+    rows = sorted((r["line_no"], r["stock_id"], r["ticker"]) for r in read_security_csv(spark, folder).collect())
+    assert rows == [(1, "10001", "A\nB"), (2, "10002", "C")]
+
+
+def test_vendor_files_give_the_same_tables_as_numbered_extracts(spark):
+    from panelwright import jobs
+    from panelwright.__main__ import main
+    from tests.conftest import assert_same_rows, data_dir
+
+    source, folder = data_dir("sf0.001"), tempfile.mkdtemp()
+    files = [
+        _vendor_file(folder, name, jobs.raw_table(spark, source, table))
+        for name, table in (("security.csv", "security_months"), ("firms.csv", "firm_fundamentals"),
+                            ("[usa]_[vw_cap].csv", "factor_returns"))
+    ]
+    for flags in ([], ["--one-line-rows"]):
+        out = os.path.join(folder, f"out{len(flags)}")
+        main(["vendor-csv", *files, out, *flags])
+        for written, job in (("security_returns", jobs.clean_security_returns), ("fundamentals", jobs.clean_fundamentals),
+                             ("factor_regime", jobs.factor_regime_features), ("stock_month_dataset", jobs.stock_month_dataset)):
+            got, want = spark.read.parquet(os.path.join(out, written)), job(spark, source)
+            assert got.dtypes == want.dtypes
+            assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_vendor_file_without_required_columns_is_named(spark):
+    import pytest
+
+    from panelwright.functions.headers import SECURITY_ALIASES, SECURITY_REQUIRED
+    from panelwright.plans.vendor_files import vendor_lines
+
+    folder = os.path.join(tempfile.mkdtemp(), "prices")
+    _write(folder, "PERMNO,MthPrc\n1,2\n")
+    with pytest.raises(ValueError, match="prices lacks the columns date, stock_return"):
+        vendor_lines(spark, folder, SECURITY_ALIASES, SECURITY_REQUIRED)
