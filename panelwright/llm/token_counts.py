@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.llm.tables import plain_text, read_table, small_batches
+from panelwright.llm.tables import plain_text, read_table, small_batches, training_sample
 from panelwright.llm.tokenizers import Memory, WordEncoder, broadcast_vocabulary, split_words
 
 #: Documents from which the frequent words are taken.
@@ -38,9 +38,10 @@ def _lengths(encoder: WordEncoder, words: list[str]) -> list[int]:
     return [len(code) // 4 for code in encoder(words)]
 
 
-def frequent_lengths(docs: DataFrame, text: str, content: str) -> dict[str, int]:
-    """Token counts of the most frequent words in the first ``SAMPLE_ROWS`` documents."""
-    words = docs.limit(SAMPLE_ROWS).select(F.explode(F.split(plain_text(F.col(text)), "[ \n]")).alias("word"))
+def frequent_lengths(docs: DataFrame, key: str, text: str, content: str) -> dict[str, int]:
+    """Token counts of the most frequent words in about ``SAMPLE_ROWS`` documents of the whole table."""
+    sample = training_sample(docs.select(key, text), key, SAMPLE_ROWS)
+    words = sample.select(F.explode(F.split(plain_text(F.col(text)), "[ \n]")).alias("word"))
     top = words.where("length(word) <= 48").groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS)
     frequent = [row.word for row in top.collect()]
     return dict(zip(frequent, _lengths(WordEncoder(content), frequent)))
@@ -53,7 +54,7 @@ def count_tokens(
     spark = docs.sparkSession
     content = broadcast_vocabulary(spark, vocabulary)
     run = uuid.uuid4().hex
-    frequent = spark.sparkContext.broadcast(frequent_lengths(docs, text, content.value))
+    frequent = spark.sparkContext.broadcast(frequent_lengths(docs, key, text, content.value))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if run not in _codes:
