@@ -66,17 +66,32 @@ def trigrams(text: bytes) -> np.ndarray:
 
 
 def fit_text_model(docs: DataFrame, key: str, text: str, declared: str) -> tuple[list[str], np.ndarray]:
-    """The languages and the log-probability of each trigram (row) in each language (column)."""
-    labelled = docs.select(key, plain_text(F.col(text)).alias("text"), F.col(declared).alias("language")).where("language IS NOT NULL")
-    counts: dict[str, np.ndarray] = {}
-    rows: dict[str, int] = {}
-    for row in training_sample(labelled, key, TRAINING_ROWS).toLocalIterator():
-        rows[row.language] = rows.get(row.language, 0) + 1
-        found = np.bincount(trigrams(row.text.encode()), minlength=BUCKETS)
-        counts[row.language] = counts.get(row.language, 0) + found
+    """The languages and the log-probability of each trigram (row) in each language (column).
+
+    Trigrams are counted where the documents lie; only their sums reach the driver.
+    """
+    labelled = docs.select(
+        F.col(key).alias("doc_id"), plain_text(F.col(text)).alias("text"), F.col(declared).cast("string").alias("language")
+    ).where("language IS NOT NULL")
+    sample = training_sample(labelled, "doc_id", TRAINING_ROWS)
+    rows = dict(sample.groupBy("language").count().collect())
     languages = sorted(name for name, n in rows.items() if n >= LEAST_SHARE * sum(rows.values()))
-    table = np.array([counts[name] + 0.05 for name in languages]).reshape(len(languages), BUCKETS)
-    return languages, np.log(table / table.sum(axis=1, keepdims=True)).T.astype(np.float32)
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_batches(parts, "text"):
+            spoken = part["language"].to_pylist()
+            found = [trigrams(t) for t in part["text"].cast(pa.binary()).to_pylist()]
+            for name in set(spoken):
+                codes, times = np.unique(np.concatenate([f for f, own in zip(found, spoken) if own == name]), return_counts=True)
+                columns = [pa.array([name] * len(codes), pa.string()), pa.array(codes.astype(np.int32)), pa.array(times, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["language", "bucket", "times"])
+
+    known = sample.where(F.col("language").isin(languages)).select("language", "text")
+    sums = known.mapInArrow(count, "language string, bucket int, times bigint").groupBy("language", "bucket").agg(F.sum("times").alias("times"))
+    counts = sums.toArrow()
+    table = np.full((BUCKETS, len(languages)), 0.05)
+    table[counts["bucket"].to_numpy(), [languages.index(name) for name in counts["language"].to_pylist()]] += counts["times"].to_numpy()
+    return languages, np.log(table / table.sum(axis=0)).astype(np.float32)
 
 
 def _softmax(scores: Column) -> Column:
