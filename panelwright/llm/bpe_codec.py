@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -200,17 +201,27 @@ def encode_documents(
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
+def _spaced(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The tokens of each list with spaces between them: the text, where a tokenizer has no decoder."""
+    ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()], dtype=np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens.take(ids.flatten())), " ")
+
+
 def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add ``decoded``, the text that the tokenizer makes of ``ids``."""
     content = broadcast_vocabulary(encoded.sparkSession, vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(content.value)
+        tokens = pa.array(map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1)), pa.string())
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = tokenizer.decode_batch(part["ids"].to_pylist(), skip_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
+                if tokenizer.decoder is None:
+                    texts = _spaced(part["ids"], tokens)
+                else:
+                    texts = pa.array(tokenizer.decode_batch(part["ids"].to_pylist(), skip_special_tokens=False), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
 
     kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(decode, f"{kind}, decoded string")
