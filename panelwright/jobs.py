@@ -501,10 +501,8 @@ def rolling_return_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-sample probabilities of a high next-month return from January 2000."""
     from panelwright.plans import model as MD
 
-    panel = _core_panel(spark, data_dir)
-    momentum = SC.stock_momentum(panel)
-    dataset = stock_month_dataset(spark, data_dir).join(momentum, ["stock_id", "date"], "left")
-    return MD.rolling_return_classifier(materialize(dataset))
+    tables = [read(spark, data_dir) for read in (_security, _fundamentals, _factors)]
+    return MD.rolling_return_classifier(materialize(MD.model_dataset(*tables)))
 
 
 def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

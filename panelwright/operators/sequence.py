@@ -4,8 +4,8 @@
 a key inside one task.  Here the rows are range-partitioned on the key
 *and* the order column, so a hot key spreads over many tasks, then
 checkpointed so partitions and their order are fixed.  Each row gets a
-consecutive global index from the per-partition row counts (one small
-row per partition reaches the driver), and its predecessor is the row at
+consecutive global index from the per-partition row counts (a table with one
+small row per partition, which is broadcast), and its predecessor is the row at
 index - 1 -- an equi-join on a unique column, evenly spread by hash.  The
 predecessor counts only when it has the same key.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.sources.workspace import materialize
@@ -25,18 +25,11 @@ def with_global_index(df: DataFrame, keys: Sequence[str], order: str, name: str
     ranged = df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
     frozen = materialize(ranged)
     tagged = frozen.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = sorted(
-        (r["_pid"], r["n"], r["first"])
-        for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect()
-    )
-    offset, pairs = 0, []
-    for pid, n, first in counts:
-        pairs += [F.lit(pid), F.lit(offset - first)]
-        offset += n
-    if not pairs:
-        return tagged.withColumn(name, F.lit(None).cast("long")).drop("_pid", "_mid")
-    shift = F.create_map(*pairs)[F.col("_pid")]
-    return tagged.withColumn(name, F.col("_mid") + shift).drop("_pid", "_mid")
+    counts = tagged.groupBy(F.col("_pid").alias("_part")).agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first"))
+    before = F.sum("n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = materialize(counts.select("_part", (F.coalesce(before, F.lit(0)) - F.col("first")).alias("_shift")))
+    numbered = tagged.join(F.broadcast(shifts), F.col("_pid") == F.col("_part"))
+    return numbered.withColumn(name, F.col("_mid") + F.col("_shift")).drop("_pid", "_mid", "_part", "_shift")
 
 
 def with_predecessor(

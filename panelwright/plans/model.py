@@ -8,10 +8,16 @@ no driver loop of fits: one aggregate pass over the panel, one small
 window, and one join of the per-month parameters (a table bounded by the
 calendar, broadcast after a size check) back onto the rows to score.
 
-A month's rows are scored with parameters from the 120 months before it;
-their labels use returns up to the scored month, so nothing from the
-future leaks in.  A row is "high" when its next-month return is above the
-month's cross-sectional median (estimated with a quantile sketch).
+Nothing from the future reaches a prediction.  The rows hold returns as first
+delivered, with the statement and the history known at that time.  A return
+that arrives more than ``DELIVERY_MONTHS`` after its month is neither learned
+from nor scored.  The label of month ``m`` is therefore known by the end of month
+``m + 1 + DELIVERY_MONTHS``, and month ``m`` trains only models for months after
+that.  A row is "high" when its next-month return is above the month's
+cross-sectional median (estimated with a quantile sketch).
+
+Market conditions are the same for all stocks of a month, so on their own they
+can't tell the stocks apart; they enter as multipliers of the stock's own returns.
 """
 
 from __future__ import annotations
@@ -22,16 +28,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.parse import finite_or_null, finite_ratio
+from panelwright.plans import factors as FR
+from panelwright.plans import linked as LK
+from panelwright.plans import securities as SC
+from panelwright.plans.point_in_time import point_in_time_dataset
 from panelwright.sources.workspace import materialize
 
 TRAIN_MONTHS = 120
 TEST_START = "2000-01-01"
+# Months after its own in which a return must have arrived.
+DELIVERY_MONTHS = 1
 THRESHOLDS = (0.50, 0.55, 0.60, 0.65)
 # Smallest variance used for a feature, so a constant feature cannot divide by zero.
 VARIANCE_FLOOR = 1e-12
+# Larger values count as these: a few returns delivered in percent, or firms almost
+# without assets, would otherwise make up most of a feature's variance.
+MOST_RETURN, MOST_MOMENTUM, MOST_RATIO = 0.5, 2.0, 2.0
 PARAM_BROADCAST_LIMIT = 100_000
 
 
+def _month_number(date: Column) -> Column:
+    return F.year(date) * 12 + F.month(date)
+
+
+def model_dataset(securities: DataFrame, fundamentals: DataFrame, factors: DataFrame) -> DataFrame:
+    """Stock-months with target, momentum, statement items and market conditions, as known at the time.
+
+    Momentum leaves out the two latest months, which may not have arrived yet.
+    Factor lines carry no delivery time: their first copy counts, one date later.
+    """
+    rows = point_in_time_dataset(securities, fundamentals, items=["ni", "at", "lt"])
+    in_time = _month_number(F.col("known_at")) - _month_number(F.col("date")) <= DELIVERY_MONTHS
+    panel = materialize(rows.where(in_time).select("stock_id", "date", "stock_return", "ni", "at", "lt"))
+    first_copies = factors.withColumn(FR.ORDER, -F.col(FR.ORDER))
+    market = FR.factor_regime_features_lagged(materialize(FR.factor_returns_clean(first_copies)))
+    carry = ["next_return", "ni", "at", "lt"]
+    with_target = SC.next_month_return(panel, carry=carry[1:])
+    return LK.returns_with_regime(with_target, market, carry).join(
+        SC.stock_momentum(panel, skip=2), ["stock_id", "date"], "left"
+    )
+
+
 def model_features(dataset: DataFrame) -> dict[str, Column]:
     """Feature name -> expression over the stock-month dataset."""
     cols = set(dataset.columns)
@@ -39,16 +76,18 @@ def model_features(dataset: DataFrame) -> dict[str, Column]:
     def col(name: str) -> Column:
         return F.col(name) if name in cols else F.lit(None).cast("double")
 
+    def bounded(value: Column, limit: float) -> Column:
+        return F.when(value.isNotNull(), F.greatest(F.lit(-limit), F.least(F.lit(limit), value)))
+
+    stock_return = bounded(finite_or_null(col("stock_return")), MOST_RETURN)
+    momentum = bounded(finite_or_null(col("momentum")), MOST_MOMENTUM)
     return {
-        "stock_return": finite_or_null(col("stock_return")),
-        "momentum": finite_or_null(col("momentum")),
-        "return_on_assets": finite_ratio(col("ni"), col("at")),
-        "leverage": finite_ratio(col("lt"), col("at")),
-        "factor_mean_return_3m": col("factor_mean_return_3m"),
-        "factor_mean_return_12m": col("factor_mean_return_12m"),
-        "factor_volatility_12m": col("factor_volatility_12m"),
-        "factor_sharpe_12m": col("factor_sharpe_12m"),
-        "return_dispersion_12m": col("return_dispersion_12m"),
+        "stock_return": stock_return,
+        "momentum": momentum,
+        "return_on_assets": bounded(finite_ratio(col("ni"), col("at")), MOST_RATIO),
+        "leverage": bounded(finite_ratio(col("lt"), col("at")), MOST_RATIO),
+        "return_in_trend": stock_return * col("factor_mean_return_3m"),
+        "momentum_in_trend": momentum * col("factor_mean_return_12m"),
     }
 
 
@@ -58,7 +97,7 @@ def labelled_rows(dataset: DataFrame) -> DataFrame:
     rows = dataset.select(
         "stock_id", "date", "next_return",
         F.trunc("date", "month").alias("month"),
-        (F.year("date") * 12 + F.month("date")).alias("month_index"),
+        _month_number(F.col("date")).alias("month_index"),
         *[expr.alias(name) for name, expr in feats.items()],
     )
     medians = rows.where(F.col("next_return").isNotNull()).groupBy("month_index").agg(
@@ -84,14 +123,16 @@ def monthly_sums(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def rolling_parameters(sums: DataFrame, features: Sequence[str], train_months: int = TRAIN_MONTHS) -> DataFrame:
     """Per scored month: class log-priors and per-feature means and variances.
 
-    The training window for month ``m`` is months ``m - train_months .. m - 1``.
+    The training window for a month is the latest ``train_months`` months whose
+    labels had all arrived before it.
     """
+    latest = 2 + DELIVERY_MONTHS
     months = sums.select("month_index").distinct()
     lo, hi = months.agg(F.min("month_index"), F.max("month_index")).first()
     if lo is None:
-        return sums.sparkSession.createDataFrame([], "month_index long")
-    grid = sums.sparkSession.range(lo + 1, hi + 2).withColumnRenamed("id", "month_index")
-    w = Window.orderBy("month_index").rangeBetween(-train_months, -1)
+        lo, hi = 0, -latest - train_months  # no months
+    grid = sums.sparkSession.range(lo, hi + latest + train_months).withColumnRenamed("id", "month_index")
+    w = Window.orderBy("month_index").rangeBetween(1 - latest - train_months, -latest)
     cols = ["n", *[f"{f}__{k}" for f in features for k in ("n", "s", "q")]]
     per_class = {}
     for label, name in ((True, "h"), (False, "l")):
@@ -138,7 +179,7 @@ def rolling_return_classifier(
     params = materialize(rolling_parameters(monthly_sums(rows, features), features, train_months))
     side = F.broadcast(params) if params.count() <= PARAM_BROADCAST_LIMIT else params
     start = F.lit(test_start).cast("date")
-    scored = rows.where(F.col("date") >= start).join(side, "month_index", "inner")
+    scored = rows.where(F.col("date") >= start).join(side, "month_index", "left")
     diff = _log_likelihood("h", features) - _log_likelihood("l", features)
     prob = F.when(F.col("h_prior").isNotNull() & F.col("l_prior").isNotNull(), 1 / (1 + F.exp(-diff)))
     return scored.select("stock_id", "date", prob.alias("prob_high"), "high", "next_return")

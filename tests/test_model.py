@@ -27,13 +27,13 @@ def _dataset(spark, months=60, stocks=40, seed=7):
 
 
 def test_parameters_match_direct_computation(spark):
-    ds = _dataset(spark, months=14)
+    ds = _dataset(spark, months=15)
     rows = MD.labelled_rows(ds)
     feats = ["stock_return"]
     params = MD.rolling_parameters(MD.monthly_sums(rows, feats), feats, train_months=12)
-    target = 1995 * 12 + 13 + 1
+    target = 1995 * 12 + 14 + 1
     got = params.where(F.col("month_index") == target).first()
-    train = [r for r in rows.collect() if target - 12 <= r["month_index"] <= target - 1 and r["high"] is not None]
+    train = [r for r in rows.collect() if target - 14 <= r["month_index"] <= target - 3 and r["high"] is not None]
     for label, name in ((True, "h"), (False, "l")):
         xs = [r["stock_return"] for r in train if r["high"] == label]
         mu = sum(xs) / len(xs)
@@ -51,3 +51,52 @@ def test_held_out_signals_beat_base_rate(spark):
     strong = metrics[0.65]
     assert strong["n_signals"] > 0
     assert strong["hit_rate"] > strong["base_rate"] + 0.2
+
+
+def _deliveries(spark, after=None):
+    """Made-up tables: 30 stocks over 60 months, each month delivered in the next one.
+
+    With ``after``, every line delivered from that time on is changed or joined by a revision.
+    """
+    rng = random.Random(3)
+    months = [dt.date(1996 + m // 12, m % 12 + 1, 28) for m in range(60)]
+    securities, statements = [], []
+    for day in months:
+        arrives = dt.datetime(day.year + day.month // 12, day.month % 12 + 1, 10)
+        for stock in range(30):
+            later = after is not None and arrives >= after
+            cells = [str(stock), f"{stock:08d}", day.isoformat(), f"{rng.gauss(0.01, 0.1) * (-3 if later else 1):.4f}", "0.01", "10"]
+            securities.append((len(securities), arrives, *cells))
+            if day.month == 6:
+                profit = rng.gauss(5, 5) + (100 if later else 0)
+                statements.append((len(statements), arrives, f"{stock:08d}1", day.strftime("%d/%m/%Y"), f"{profit:.2f}", "100", "50"))
+    if after is not None:  # late revisions and first copies of old months
+        for day in months[:40]:
+            for stock in (1, 2, 77):
+                securities.append((len(securities), after, str(stock), f"{stock:08d}", day.isoformat(), "0.9", "0.01", "10"))
+        statements += [(len(statements) + i, after, f"{i:08d}1", "30/06/1998", "900", "100", "50") for i in range(30)]
+    factors = [
+        (i * 60 + m, "usa", f"f{i}", "monthly", "vw_cap", "1", "9", "9", day.isoformat(), f"{rng.gauss(0, 0.02):.4f}")
+        for i in range(4) for m, day in enumerate(months)
+    ]
+    return (
+        spark.createDataFrame(securities, "line_no long, delivered timestamp, PERMNO string, CUSIP string, MthCalDt string, MthRet string, sprtrn string, MthPrc string"),
+        spark.createDataFrame(statements, "line_no long, delivered timestamp, cusip string, datadate string, ni string, at string, lt string"),
+        spark.createDataFrame(factors, "line_no long, location string, name string, freq string, weighting string, direction string, n_stocks string, n_stocks_min string, date string, ret string"),
+    )
+
+
+def test_later_deliveries_leave_earlier_predictions_unchanged(spark):
+    cut = dt.datetime(2000, 3, 1)
+
+    def predictions(tables):
+        found = MD.rolling_return_classifier(MD.model_dataset(*tables), train_months=12, test_start="1999-06-01")
+        return {(r.stock_id, r.date): r.prob_high for r in found.where("date < '2000-02-01'").collect()}
+
+    before, after = predictions(_deliveries(spark)), predictions(_deliveries(spark, cut))
+    assert len(before) == 30 * 8 and None not in before.values()
+    assert after == pytest.approx(before, rel=1e-9)
+
+
+def test_empty_dataset_gives_no_predictions(spark):
+    assert MD.rolling_return_classifier(_dataset(spark, months=0)).count() == 0
