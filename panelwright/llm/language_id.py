@@ -8,13 +8,16 @@ For every document, the posterior of a language is the product of
   smoothed towards that of all hosts with the same address suffix, and this
   towards the share among all documents.
 
-The trigram model is fitted on about ``TRAINING_ROWS`` documents with a declared
-language.  The priors are counts over all documents, grouped before the shuffle.
+Every language that a document declares has a trigram model, however rare it is.
+It is fitted on about ``TRAINING_ROWS`` of the documents that declare it, or on all
+if they are fewer.  The priors are counts over all documents, grouped before the
+shuffle.
 
 Defined results: a text that is unlike every known language has the language
-NULL, and so has a text without letters; both are rejected.  A NULL host, suffix
-or declaration adds no evidence.  Repeated rows are judged one by one; an empty
-table gives an empty result.
+NULL, and so has a text without letters; both are rejected.  If no document
+declares a language, there is nothing to compare with: every language is NULL, and
+only texts without letters are rejected.  A NULL host, suffix or declaration adds no
+evidence.  Repeated rows are judged one by one; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,21 +27,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.llm.tables import lookup, plain_text, read_table, small_batches, training_sample, without
+from panelwright.llm.tables import lookup, plain_text, read_table, small_batches, without
 from panelwright.sources.workspace import materialize
 
-#: Documents with a declared language from which the text model is fitted.
+#: Documents of each declared language from which its text model is fitted.
 TRAINING_ROWS = 5_000
 
-#: A declared language must hold this share of the sample to be modelled.
-LEAST_SHARE = 0.005
-
 #: Trigrams are hashed to this many buckets.
 BUCKETS = 1 << 16
 
+#: What every trigram counts for before any is seen, and the most that all these may
+#: hold of a language.  Without the second, a model of few texts would fit any text.
+UNSEEN, UNSEEN_SHARE = 0.05, 0.05
+
+#: Trigrams whose log-probabilities are summed at once.
+SUMMED = 4_096
+
 #: Neighbouring trigrams repeat each other, so each counts for less than 1.
 TEXT_WEIGHT = 0.3
 
@@ -65,17 +73,22 @@ def trigrams(text: bytes) -> np.ndarray:
     return (codes * np.uint32(2654435761)) >> np.uint32(16)
 
 
+def declared_language(column: Column) -> Column:
+    """The language of a tag such as de-AT, in lower case; NULL if it names none."""
+    name = F.regexp_extract(F.lower(F.trim(column.cast("string"))), "^(?:[ix][-_])?[^-_]+", 0)
+    return F.when(name != "", name)
+
+
 def fit_text_model(docs: DataFrame, key: str, text: str, declared: str) -> tuple[list[str], np.ndarray]:
     """The languages and the log-probability of each trigram (row) in each language (column).
 
     Trigrams are counted where the documents lie; only their sums reach the driver.
     """
     labelled = docs.select(
-        F.col(key).alias("doc_id"), plain_text(F.col(text)).alias("text"), F.col(declared).cast("string").alias("language")
+        F.xxhash64(key, text).alias("code"), plain_text(F.col(text)).alias("text"), declared_language(F.col(declared)).alias("language")
     ).where("language IS NOT NULL")
-    sample = training_sample(labelled, "doc_id", TRAINING_ROWS)
-    rows = dict(sample.groupBy("language").count().collect())
-    languages = sorted(name for name, n in rows.items() if n >= LEAST_SHARE * sum(rows.values()))
+    share = labelled.groupBy("language").agg((F.lit(float(TRAINING_ROWS)) / F.count("*")).alias("share"))
+    sample = labelled.join(F.broadcast(share), "language").where(F.pmod("code", F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_batches(parts, "text"):
@@ -86,12 +99,13 @@ def fit_text_model(docs: DataFrame, key: str, text: str, declared: str) -> tuple
                 columns = [pa.array([name] * len(codes), pa.string()), pa.array(codes.astype(np.int32)), pa.array(times, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["language", "bucket", "times"])
 
-    known = sample.where(F.col("language").isin(languages)).select("language", "text")
-    sums = known.mapInArrow(count, "language string, bucket int, times bigint").groupBy("language", "bucket").agg(F.sum("times").alias("times"))
-    counts = sums.toArrow()
-    table = np.full((BUCKETS, len(languages)), 0.05)
-    table[counts["bucket"].to_numpy(), [languages.index(name) for name in counts["language"].to_pylist()]] += counts["times"].to_numpy()
-    return languages, np.log(table / table.sum(axis=0)).astype(np.float32)
+    counted = sample.select("language", "text").mapInArrow(count, "language string, bucket int, times bigint")
+    counts = counted.groupBy("language", "bucket").agg(F.sum("times").alias("times")).toArrow()
+    languages = sorted(counts["language"].unique().to_pylist())
+    table = np.zeros((BUCKETS, len(languages)), np.float32)
+    table[counts["bucket"].to_numpy(), pc.index_in(counts["language"], pa.array(languages, pa.string())).to_numpy()] = counts["times"].to_numpy()
+    table += np.minimum(UNSEEN, UNSEEN_SHARE / BUCKETS * table.sum(axis=0, dtype=float)).astype(np.float32)
+    return languages, np.log(table / table.sum(axis=0, dtype=float).astype(np.float32))
 
 
 def _softmax(scores: Column) -> Column:
@@ -137,22 +151,26 @@ def identify_languages(
     is its suffix.
     """
     languages, model = fit_text_model(docs, key, text, declared)
+    whole = plain_text(F.col(text))
     if not languages:
         return docs.select(F.col(key).alias("doc_id"), F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"),
-                           F.lit(False).alias("kept"), F.xxhash64(plain_text(F.col(text))).alias("code"))
+                           whole.rlike(r"[a-zA-Z]|[^\x00-\x7F]").alias("kept"), F.xxhash64(whole).alias("code"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def likelihood(codes: np.ndarray) -> np.ndarray:
+        pieces = (codes[i : i + SUMMED] for i in range(0, len(codes), SUMMED))
+        return sum((shared.value[piece].sum(axis=0, dtype=float) for piece in pieces), np.zeros(len(languages)))
+
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_batches(parts, "text"):
             found = [trigrams(t) for t in part["text"].cast(pa.binary()).to_pylist()]
-            sums = [shared.value[codes].sum(axis=0, dtype=float).tolist() for codes in found]
+            sums = [likelihood(codes).tolist() for codes in found]
             columns = [*part.drop_columns(["text"]).columns, pa.array(sums, pa.list_(pa.float64())), pa.array([len(c) for c in found])]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "declared", "host", "code", "likelihood", "trigrams"])
 
-    whole = plain_text(F.col(text))
     name = F.regexp_extract(F.col(host).cast("string"), r"^(?:[a-zA-Z]+://)?([^/?#:]*)", 1)
     rows = docs.select(
-        F.col(key).alias("doc_id"), F.lower(F.col(declared).cast("string")).alias("declared"), F.lower(name).alias("host"),
+        F.col(key).alias("doc_id"), declared_language(F.col(declared)).alias("declared"), F.lower(name).alias("host"),
         F.xxhash64(whole).alias("code"), whole.alias("text"),
     )
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -166,18 +184,16 @@ def identify_languages(
     by_text = evidence.where("known").withColumn("by_text", _softmax(F.col("likelihood")))
     priors = host_priors(by_text, len(languages))
     wrong = (1 - DECLARED_RIGHT) / max(1, len(languages) - 1)
-    # Region subtags don't matter: de-AT declares de.
-    base = F.regexp_extract("declared", "^[a-z]+", 0)
-    said = F.array(*[F.when(base == x.lower(), math.log(DECLARED_RIGHT)).otherwise(math.log(max(wrong, 1e-9))) for x in languages])
-    nothing = F.array(*[F.lit(0.0)] * len(languages))
-    said = F.when(base.isin([x.lower() for x in languages]), said).otherwise(nothing)
+    names = F.array(*[F.lit(x) for x in languages])
+    said = F.transform(names, lambda x: F.when(F.col("declared") == x, math.log(DECLARED_RIGHT)).otherwise(math.log(max(wrong, 1e-9))))
+    nothing = F.array_repeat(F.lit(0.0), len(languages))
+    said = F.when(F.array_contains(names, F.col("declared")), said).otherwise(nothing)
     prior = F.coalesce(F.transform("prior", lambda p: F.log(p)), nothing)
     placed = lookup(evidence.withColumn("place", F.struct("host", "suffix")), priors, "place")
     fused = placed.withColumn(
         "posterior", _softmax(F.zip_with(F.zip_with("likelihood", said, lambda a, b: a + b), prior, lambda a, b: a + b))
     )
     best = F.array_max("posterior")
-    names = F.array(*[F.lit(x) for x in languages])
     return fused.select(
         "doc_id",
         F.when(F.col("known"), F.element_at(names, F.array_position("posterior", best).cast("int"))).alias("language"),

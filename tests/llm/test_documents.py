@@ -232,6 +232,22 @@ def test_unknown_language_is_rejected(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {900}
 
 
+def test_rare_languages_are_known(spark):
+    rows = [(i, f"the house of the king number {i} is in the old town", "en-GB", "h.example.com") for i in range(3000)]
+    rows += [(5000 + i, f"το σπίτι του βασιλιά με αριθμό {i} είναι στην παλιά πόλη", "el", "h.example.com") for i in range(6)]
+    rows += [(6000 + i, f"het huis van de koning met nummer {i} staat in de oude stad", "NL", "h.example.com") for i in range(6)]
+    rows += [(7000, "東京都は日本の首都であり世界最大の都市圏を形成している" * 3, None, None), (7001, "一", "xx", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.language for r in language_id.identify_languages(docs).collect()}
+    assert found == {i: lang and lang[:2].lower() for i, _, lang, _ in rows}
+
+
+def test_texts_are_kept_when_no_language_is_declared(spark):
+    rows = [(1, "the house of the king"), (2, "東京都"), (3, "12 + 3"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "string(NULL) AS lang", "'a' AS source")
+    assert {r.doc_id for r in language_id.keep_known_languages(docs).collect()} == {1, 2}
+
+
 def test_secret_field_tags_what_no_pattern_finds():
     """The credentials are made up for the test."""
     rng = random.Random(6)
