@@ -5,8 +5,9 @@ splitting: with the gzip magic as line separator, each task scans one byte range
 and receives what lies between the magics that start inside it.  The magic also
 occurs by chance inside compressed data, so a piece counts as a record only if
 it decodes to a WARC header; other pieces continue the record before them.  A
-record that such a chance magic cuts at the end of a range is put together from
-the pieces of both ranges.
+piece too short to decode is judged together with the pieces after it.  A record
+that such a chance magic cuts at the end of a range is put together from the
+pieces of both ranges.
 
 Writing uses the text source too, so archives get Spark's task commits and can
 lie in any store Spark writes to.  A gzip member ends with the high byte of its
@@ -24,9 +25,10 @@ from __future__ import annotations
 import gzip
 import re
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +42,9 @@ MAGIC = b"\x1f\x8b\x08"
 #: Equal payloads of at least this size are stored once.
 REVISIT_BYTES = 100
 
-#: Bytes of a member that are decoded to see whether a WARC header starts there.
-HEAD_BYTES = 256
+#: Bytes of a member that are decoded to see whether a WARC header starts there:
+#: more than the gzip header and the longest code tables before the first letter.
+HEAD_BYTES = 1024
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -50,6 +53,8 @@ RECORD_SCHEMA = pa.schema(
      ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())]
 )
 
+EDGE_SCHEMA = pa.schema([("path", pa.string()), ("start", pa.int64()), ("number", pa.int64()), ("headed", pa.bool_()), ("piece", pa.binary())])
+
 
 def _record(page_id: str | None, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: str | None, date: str) -> bytes:
     """One compressed record; a revisit keeps the HTTP headers but no payload."""
@@ -100,11 +105,11 @@ def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "ur
     records.select(F.col("record").cast("string").alias("value")).write.option("lineSep", "\0").text(path)
 
 
-def _inflate(member: bytes, most: int = 0) -> tuple[bytes, bool]:
-    """The decoded start of a member, and whether its end was reached."""
+def _inflate(member: bytes) -> tuple[bytes, bool]:
+    """A decoded member, and whether its end was reached."""
     decoder = zlib.decompressobj(31)
     try:
-        return decoder.decompress(member, most), decoder.eof
+        return decoder.decompress(member), decoder.eof
     except zlib.error:
         return b"", False
 
@@ -128,21 +133,46 @@ def _parse(record: bytes) -> dict:
     }
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bool, bool, bytes]]:
-    """The members of each byte range: path, start, whether a header was found, whether it is the last, bytes."""
-    pieces = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for (path, start), rows in groupby(pieces, key=lambda row: row[:2]):
-        headed, parts = False, []
-        for number, (_, _, piece) in enumerate(rows):
-            if start == 0 and number == 0:
-                continue  # what stands before the first magic of a file
-            if _inflate(MAGIC + piece[:HEAD_BYTES], 5)[0] == b"WARC/":
+def _opens(pieces: Iterable[bytes]) -> bool | None:
+    """Whether a WARC header starts with the first of these pieces; None if they are too short to tell."""
+    head, decoder = b"".join(piece[:HEAD_BYTES] for piece in pieces)[:HEAD_BYTES], zlib.decompressobj(31)
+    try:
+        start = decoder.decompress(head, 5)
+    except zlib.error:
+        return False
+    return start == b"WARC/" if len(start) == 5 or decoder.eof or len(head) == HEAD_BYTES else None
+
+
+def _judged(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bool | None]]:
+    """Each piece and what ``_opens`` says of it, with as many of the next pieces as that takes."""
+    waiting: deque[bytes] = deque()
+    for piece in pieces:
+        waiting.append(piece)
+        while waiting and (opens := _opens(waiting)) is not None:
+            yield waiting.popleft(), opens
+    while waiting:
+        opens = _opens(waiting)
+        yield waiting.popleft(), opens
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, bool | None, bool, bytes]]:
+    """The members of each byte range: path, start, number, whether a header was found, whether it may go on in the next range, bytes.
+
+    Where the range ends too early to tell whether a header starts, that is None.
+    """
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (path, start), found in groupby(rows, key=lambda row: row[:2]):
+        # What stands before the first magic of a file belongs to no member.
+        pieces = (MAGIC + piece for _, _, piece in islice(found, int(start == 0), None))
+        number, headed, parts = 0, False, []
+        for piece, opens in _judged(pieces):
+            if opens is not False:
                 if parts:
-                    yield path, start, headed, False, b"".join(parts)
-                headed, parts = True, []
-            parts += [MAGIC, piece]
+                    yield path, start, number, headed, opens is None, b"".join(parts)
+                number, headed, parts = number + 1, opens, []
+            parts.append(piece)
         if parts:
-            yield path, start, headed, True, b"".join(parts)
+            yield path, start, number, headed, True, b"".join(parts)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -157,7 +187,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
-        for _, _, headed, _, member in _members(batches):
+        for *_, headed, _, member in _members(batches):
             record, complete = _inflate(member) if headed else (b"", False)
             if complete:
                 found.append(_parse(record))
@@ -169,22 +199,24 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces at the edges of a range that need those of its neighbours."""
-        for path, start, headed, last, member in _members(batches):
-            if not headed or (last and not _inflate(member)[1]):
-                yield pa.RecordBatch.from_pylist([{"path": path, "start": start, "headed": headed, "piece": member}])
+        for path, start, number, headed, open_end, member in _members(batches):
+            if not headed or (open_end and not _inflate(member)[1]):
+                row = {"path": path, "start": start, "number": number, "headed": headed, "piece": member}
+                yield pa.RecordBatch.from_pylist([row], EDGE_SCHEMA)
 
     def mend(pieces: pa.Table) -> pa.Table:
         members: list[bytes] = []
-        for piece in pieces.sort_by([("start", "ascending"), ("headed", "ascending")]).to_pylist():
-            if piece["headed"]:
-                members.append(piece["piece"])
+        rows = pieces.sort_by([("start", "ascending"), ("number", "ascending")]).select(["headed", "piece"]).to_pylist()
+        for i, row in enumerate(rows):
+            if row["headed"] or (row["headed"] is None and _opens(r["piece"] for r in rows[i : i + HEAD_BYTES])):
+                members.append(row["piece"])
             elif members:
-                members[-1] += piece["piece"]
+                members[-1] += row["piece"]
         decoded = [_inflate(member) for member in members]
         return pa.Table.from_pylist([_parse(record) for record, complete in decoded if complete], RECORD_SCHEMA)
 
     columns = "record_id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes bigint, payload binary"
-    edges = ranges.mapInArrow(cut, "path string, start bigint, headed boolean, piece binary")
+    edges = ranges.mapInArrow(cut, "path string, start bigint, number bigint, headed boolean, piece binary")
     return ranges.mapInArrow(whole, columns).unionByName(edges.groupBy("path").applyInArrow(mend, columns))
 
 

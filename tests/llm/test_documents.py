@@ -194,6 +194,28 @@ def test_a_chance_magic_at_the_edge_of_a_range_is_mended(spark, tmp_path):
     assert all(bytes(r.payload) == payload for r in found)
 
 
+@pytest.mark.parametrize("split", ["64m", "97", "41"])
+def test_a_chance_magic_before_the_header_can_be_decoded(spark, tmp_path, split):
+    import zlib
+
+    # A file name in the gzip header puts the magic bytes at each of the first 60 places.
+    members = []
+    for i in range(50):
+        record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" % i
+        packer = zlib.compressobj(wbits=-15)
+        name = b"n" * i + b"\x1f\x8b\x08" + b"\x08name" * (i % 2) + b"\0"
+        end = zlib.crc32(record).to_bytes(4, "little") + len(record).to_bytes(4, "little")
+        members.append(b"\x1f\x8b\x08\x08" + bytes(6) + name + packer.compress(record) + packer.flush() + end)
+    (tmp_path / "a.warc").write_bytes(b"".join(members))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        found = warc.read_warc(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((int(r.record_id), bytes(r.payload)) for r in found) == [(i, b"abc") for i in range(50)]
+
+
 def test_top_products_match_brute_force(spark, monkeypatch):
     for name, size in (("SHARD_ROWS", 60), ("QUERY_ROWS", 4), ("BLOCK_ROWS", 16)):
         monkeypatch.setattr(inner_products, name, size)
