@@ -1,8 +1,9 @@
 """The document pipeline: from raw documents to the texts a model trains on.
 
 Every stage takes the documents that the one before it kept and returns them with
-their own columns; the last one returns the tokens of each text instead.  ``run``
-writes each stage to the session's shared checkpoint folder and reads it back.
+their own columns; the last one returns the token ids of each text instead, and the
+text that they decode to.  ``run`` writes each stage to the session's shared
+checkpoint folder and reads it back.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every text, and decode it again."""
-    return bpe_codec.round_trip(docs)
+    """``doc_id``, token ids (``ids``) and the text they decode to (``decoded``) of every document."""
+    return bpe_codec.decode_documents(bpe_codec.encode_documents(docs))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -288,6 +288,8 @@ def test_secret_field_tags_what_no_pattern_finds():
     assert secrets.find_secrets(text, field) == [(start, start + 16, "tagged")]
 
 
-def test_pipeline_runs_over_all_stages(spark):
+def test_pipeline_runs_over_all_stages(spark, tokenizer):
     result = corpus_pipeline.run(spark, data_dir("sf0.001"))
-    assert 0 < result.count() and result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert 0 < result.count() and result.columns == ["doc_id", "ids", "decoded"]
+    first = result.where("size(ids) > 0").first()
+    assert first.decoded == tokenizer.decode(first.ids, skip_special_tokens=False)
