@@ -60,14 +60,15 @@ def training_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each part holds about ``max_bytes`` of text.
+    """Cut Arrow batches so that each part holds about ``max_bytes`` of text, or so many items of lists.
 
     Parts hold whole rows: a longer text is a part of its own.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        lengths = pc.fill_null(length(batch[column]), 0).to_numpy(zero_copy_only=False)
         part = (np.cumsum(lengths) - lengths) // max_bytes
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):

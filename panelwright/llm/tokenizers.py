@@ -70,15 +70,18 @@ def piece_pattern(content: str) -> regex.Pattern | None:
 
 
 class WordEncoder:
-    """Encodes lists of words; the ids of a word are packed as 32-bit integers."""
+    """Encodes lists of words; the ids of a word are packed as 32-bit integers.
 
-    def __init__(self, content: str):
+    The codes of up to ``remembered`` pieces of words are kept, besides those in use.
+    """
+
+    def __init__(self, content: str, remembered: int = 200_000):
         self.tokenizer = load_tokenizer(content)
         self.pattern = piece_pattern(content)
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.pieces = Memory(self._encode_pieces, {"\n": WORD_END})
+        self.pieces = Memory(self._encode_pieces, {"\n": WORD_END}, remembered)
 
     def __call__(self, words: list[str]) -> Iterable[bytes]:
         codes: dict[str, bytes] = {}

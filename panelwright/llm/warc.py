@@ -46,6 +46,16 @@ REVISIT_BYTES = 100
 #: more than the gzip header and the longest code tables before the first letter.
 HEAD_BYTES = 1024
 
+#: Makes Spark read the raw bytes of files named ``.gz``, in byte ranges.  Hadoop picks the
+#: codec whose suffix sorts just before the name, both read backwards; this one stands
+#: between ``.gz`` and all usual names and fits none of them, so no codec is found.
+RAW_GZIP = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".!.gz",
+    # The same setting as Spark's bundled Hadoop client names it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".!.gz",
+}
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_SCHEMA = pa.schema(
@@ -181,7 +191,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     ``payload_digest`` is what the record states; a revisit has no ``payload``.
     """
     ranges = (
-        spark.read.option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1")).text(path)
+        spark.read.options(**RAW_GZIP).option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1")).text(path)
         .select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary").alias("piece"))
     )
 

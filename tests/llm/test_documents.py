@@ -151,6 +151,16 @@ def test_token_counts_and_ids_match_the_tokenizer(docs, tokenizer):
         assert row.ids == ids[row.doc_id]
 
 
+def test_decoded_texts_match_the_tokenizer(docs, tokenizer):
+    want = {row[0]: tokenizer.decode(tokenizer.encode(row[1] or "", add_special_tokens=False).ids, skip_special_tokens=False) for row in ROWS}
+    both = bpe_codec.encode_and_decode(docs)
+    again = bpe_codec.decode_documents(both.withColumnRenamed("decoded", "first").selectExpr("doc_id", "ids"))
+    for found in (both, again):
+        assert {r.doc_id: r.decoded for r in found.collect()} == want
+    nothing = bpe_codec.decode_documents(both.where("doc_id = 5").selectExpr("doc_id", "IF(doc_id = 5, NULL, ids) AS ids"))
+    assert [r.decoded for r in nothing.collect()] == [None]
+
+
 def test_joined_halves_equal_the_unsplit_text(tokenizer):
     rng = random.Random(1)
     encoder = bpe_codec.TextEncoder(tokenizer.to_str(), leaf_chars=24, unsplit_chars=9)
@@ -194,6 +204,27 @@ def test_a_chance_magic_at_the_edge_of_a_range_is_mended(spark, tmp_path):
     assert all(bytes(r.payload) == payload for r in found)
 
 
+@pytest.mark.parametrize("split", ["64m", "5000", "700"])
+def test_archives_named_gz_are_read_in_ranges(spark, tmp_path, split):
+    noise = random.Random(4)
+    rows = [(i, f"http://h.example/{i}", noise.randbytes(noise.randint(0, 900)).hex()) for i in range(250)]
+    warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    (part,) = (tmp_path / "w").glob("part-*")
+    (tmp_path / "named").mkdir()
+    for name in ("crawl-00000.warc.gz", "b.gz"):
+        (tmp_path / "named" / name).write_bytes(part.read_bytes())
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        found = warc.read_warc(spark, str(tmp_path / "named"))
+        tasks = spark.read.options(**warc.RAW_GZIP).text(str(tmp_path / "named")).rdd.getNumPartitions()
+        pages = sorted((int(r.record_id), bytes(r.payload).decode()) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert pages == sorted([(i, html) for i, _, html in rows] * 2)
+    assert split == "64m" or tasks > 2
+
+
 @pytest.mark.parametrize("split", ["64m", "97", "41"])
 def test_a_chance_magic_before_the_header_can_be_decoded(spark, tmp_path, split):
     import zlib
