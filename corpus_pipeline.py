@@ -39,7 +39,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, token ids (``ids``) and the text they decode to (``decoded``) of every document."""
-    return bpe_codec.decode_documents(bpe_codec.encode_documents(docs))
+    return bpe_codec.encode_and_decode(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
