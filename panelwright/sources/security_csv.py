@@ -2,8 +2,8 @@
 
 The file is read by literal path (a folder named like ``[usa]_[monthly]``
 is not a glob), with every cell as text.  Quoted commas, line breaks and
-doubled quotes stay inside their cells.  ``multi_line=False`` splits large
-files across tasks, for files known to have no line breaks in cells.
+doubled quotes stay inside their cells.  Large files are split across tasks,
+except those with line breaks inside cells.
 Headers are trimmed and bound by alias; null tokens become NULL; every
 other cell keeps its text exactly.  The result is what the cleaning job
 takes as its raw input.
@@ -23,7 +23,7 @@ INGEST_COLUMNS = ("stock_id", "date", "stock_return", "mkt_return", "price", "ti
 
 
 def read_security_csv(
-    spark: SparkSession, path: str, order_column: str = "line_no", multi_line: bool = True
+    spark: SparkSession, path: str, order_column: str = "line_no", multi_line: bool | None = None
 ) -> DataFrame:
     """Raw security lines from CSV: bound names, null tokens removed, text kept."""
     df = csv_scan(spark, path, literal_path=True, multi_line=multi_line)

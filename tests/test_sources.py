@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from panelwright.sources.files import csv_scan, parquet_sink
+from panelwright.sources.files import csv_scan, escape_glob, parquet_sink
 from panelwright.sources.security_csv import read_security_csv
 
 
@@ -45,6 +45,49 @@ def test_sorted_parquet_replaces_output(spark):
     assert [tuple(r) for r in spark.read.parquet(out).orderBy("k").collect()] == [(1, "z"), (3, "c")]
 
 
+def test_failed_write_leaves_the_old_output(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp()
+    out = os.path.join(folder, "[usa] panel")
+    parquet_sink(spark.createDataFrame([(i,) for i in range(9)], "k long"), out, ["k"])
+    failing = spark.range(9, numPartitions=9).selectExpr("IF(id = 7, raise_error('broken input'), id) AS k")
+    with pytest.raises(Exception, match="broken input"):
+        parquet_sink(failing, out, [])
+    assert os.listdir(folder) == ["[usa] panel"]
+    old = spark.read.parquet(escape_glob(out))
+    assert old.count() == 9
+    parquet_sink(old.selectExpr("k + 1 AS k"), out, ["k"])  # reads what it replaces
+    assert [r.k for r in spark.read.parquet(escape_glob(out)).orderBy("k").collect()] == list(range(1, 10))
+    (kept,) = set(os.listdir(folder)) - {"[usa] panel"}
+    assert spark.read.parquet(os.path.join(folder, escape_glob(kept))).agg({"k": "min"}).first()[0] == 0
+
+
+def test_only_files_with_open_quotes_are_read_whole(spark):
+    """Cells are made up: doubled quotes, quotes at line ends, and line breaks of all kinds."""
+    import csv
+
+    folder = os.path.join(tempfile.mkdtemp(), "[usa] 50%")
+    os.makedirs(folder)
+    plain = [[str(i), f'a "quoted", {i}' if i % 3 else '""', "é"] for i in range(3000)]
+    broken = [["b1", 'x"\ny', "z"], ["b2", "\n", ""], ["b3", 'end"', "q"]]
+    for name, rows in (("large.csv", plain), ("broken #1.csv", broken), ("header.csv", [])):
+        with open(os.path.join(folder, name), "w", newline="", encoding="utf-8") as fh:
+            csv.writer(fh, lineterminator="\n").writerows([["id", "text", "more"], *rows])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        found = csv_scan(spark, folder, order_column="place")
+        splits = found.select("place.file", "place.block").distinct().groupBy("file").count().collect()
+        assert {os.path.basename(r.file): r["count"] > 1 for r in splits} == {"large.csv": True, "broken%20%231.csv": False}
+        rows = [[c or "" for c in r[1:]] for r in found.orderBy("place").collect()]
+        assert rows == broken + plain
+        assert csv_scan(spark, os.path.join(folder, "large.csv")).rdd.getNumPartitions() > 4
+        assert sorted(csv_scan(spark, folder, multi_line=True).collect()) == sorted(r[1:] for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_command_line_writes_a_job_output(spark):
     from panelwright.__main__ import available_jobs, main
     from tests.conftest import data_dir
