@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelwright.plans import factors as FR
 from panelwright.plans import fundamentals as FN
 from panelwright.plans import securities as SC
-from panelwright.sources.files import parquet_sink
+from panelwright.sources.files import escape_glob, parquet_sink
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -58,8 +58,11 @@ DATASETS: dict[str, tuple[str, Callable[[DataFrame, str], tuple[str | None, int
 }
 
 
-def _summary(spark: SparkSession, name: str, out: str, entity: str | None, features: int | None) -> DataFrame:
-    written = spark.read.parquet(out)
+def refresh_dataset(spark: SparkSession, name: str, raw: DataFrame, output_root: str) -> Row:
+    """Run one cleaning job into ``output_root/<name>`` and summarise what it wrote."""
+    out = f"{output_root.rstrip('/')}/{name}"
+    entity, features = DATASETS[name][1](raw, out)
+    written = spark.read.parquet(escape_glob(out))
     entities = F.count_distinct(entity) if entity else F.lit(None)
     return written.agg(
         F.lit(name).alias("dataset"),
@@ -68,17 +71,15 @@ def _summary(spark: SparkSession, name: str, out: str, entity: str | None, featu
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.lit(features).cast("long").alias("features"),
-    )
+    ).first()
 
 
 def refresh_processed_data(spark: SparkSession, raws: dict[str, DataFrame], output_root: str) -> DataFrame:
     """Run every cleaning job into ``output_root/<dataset>``; one summary row each."""
     summaries, failures = [], {}
-    for name, (source, write) in DATASETS.items():
-        out = f"{output_root.rstrip('/')}/{name}"
+    for name, (source, _) in DATASETS.items():
         try:
-            entity, features = write(raws[source], out)
-            summaries.append(_summary(spark, name, out, entity, features).collect()[0])
+            summaries.append(refresh_dataset(spark, name, raws[source], output_root))
         except Exception as exc:
             failures[name] = exc
     if failures:

@@ -178,6 +178,29 @@ def test_vendor_files_give_the_same_tables_as_numbered_extracts(spark):
             assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
+def test_each_file_is_cleaned_by_itself(spark):
+    from panelwright import jobs
+    from panelwright.__main__ import main
+    from panelwright.plans.vendor_files import clean_vendor_file
+    from tests.conftest import assert_same_rows, data_dir
+
+    source, folder = data_dir("sf0.001"), tempfile.mkdtemp()
+    for dataset, table, job in (
+        ("security_returns", "security_months", jobs.clean_security_returns),
+        ("fundamentals", "firm_fundamentals", jobs.clean_fundamentals),
+        ("factor_regime", "factor_returns", jobs.factor_regime_features),
+    ):
+        raw, out = jobs.raw_table(spark, source, table), os.path.join(folder, f"[{dataset}]")
+        file = _vendor_file(folder, f"{table}.csv", raw)
+        summary = clean_vendor_file(spark, dataset, file, out).first()
+        written, want = spark.read.parquet(escape_glob(os.path.join(out, dataset))), job(spark, source)
+        assert written.dtypes == want.dtypes
+        assert_same_rows([tuple(r) for r in written.collect()], [tuple(r) for r in want.collect()])
+        assert (summary.dataset, summary.lines_read, summary.rows) == (dataset, raw.count(), want.count())
+    main(["clean", "factor_regime", file, out])  # replaces what it wrote before
+    assert spark.read.parquet(escape_glob(os.path.join(out, "factor_regime"))).count() == summary.rows
+
+
 def test_vendor_file_without_required_columns_is_named(spark):
     import pytest
 
