@@ -13,6 +13,7 @@ Layout of a working folder ``root``::
     root/counts          counts of every batch
     root/features        recomputed feature dates of every batch
     root/events          change events of every batch
+    root/last_line       last line number of every batch of the change feed
 
 After the last line the tables equal the batch jobs' results; the
 ``read_*`` functions return them in the batch jobs' shape, and empty where
@@ -268,10 +269,12 @@ def change_batch_handler(root: str):
     """Emit change events of the winning return and price, batch by batch.
 
     A batch's lines are compared with their predecessor in the batch, the first
-    one of a key with the winner of the batches before.  That needs lines in
+    one of a key with the winner of the batches before.  Those lie in parts by
+    date, and a batch reads only the parts of its own dates.  Lines have to come in
     ``line_no`` order: a batch that starts below an earlier line is an error.
     """
-    state = BatchLog(f"{root}/state", SC.KEY, SC.ORDER)
+    state = BatchLog(f"{root}/state", SC.KEY, SC.ORDER, spread=["date"])
+    lines = BatchLog(f"{root}/last_line")
     events = BatchLog(f"{root}/events")
     schema = T.StructType.fromDDL(CHANGE_STATE_SCHEMA)
 
@@ -281,11 +284,12 @@ def change_batch_handler(root: str):
             "stock_id", "date", SC.ORDER, "delivered", "stock_return", "price"
         )
         valid = materialize(valid)
-        earlier = state.read(spark, schema, batch_id)
-        last = earlier.agg(F.max(SC.ORDER)).first()[0]
-        first = valid.agg(F.min(SC.ORDER)).first()[0]
+        ends = valid.agg(F.min(SC.ORDER).alias("first"), F.max(SC.ORDER).alias("last"))
+        first = ends.first()["first"]
+        last = lines.read(spark, ends.schema, batch_id).agg(F.max("last")).first()[0]
         if last is not None and first is not None and first <= last:
             raise ValueError(f"security lines out of order: line {first} arrives after line {last}")
+        earlier = state.read(spark, schema, batch_id, needed=valid)
         keys = valid.select(*SC.KEY).distinct()
         prior = earlier.join(keys, list(SC.KEY), "left_semi").withColumns(
             {"delivered": F.lit(None).cast("timestamp"), "_prior": F.lit(True)}
@@ -293,6 +297,7 @@ def change_batch_handler(root: str):
         both = valid.withColumn("_prior", F.lit(False)).unionByName(prior)
         events.append(SC.change_events(both, prior_flag="_prior"), batch_id)
         state.append(dedupe_keep_last(valid, SC.KEY, SC.ORDER).select(*schema.names), batch_id)
+        lines.append(ends, batch_id)
 
     return handle
 

@@ -148,6 +148,22 @@ def test_compacted_log_reads_the_same_rows(spark):
     assert sorted(_rows(log.read(spark, schema, 3))) == [(1, 2), (10, 0), (11, 1), (12, 2)]
 
 
+def test_spread_log_opens_only_the_parts_it_needs(spark):
+    from pyspark.sql import types as T
+
+    log = BatchLog(tempfile.mkdtemp(prefix="log-"), ["k", "day"], "n", compact_every=3, spread=["day"])
+    for batch in range(5):
+        log.append(spark.createDataFrame([(k, day, batch) for k in range(3) for day in range(batch, batch + 20)], "k int, day int, n int"), batch)
+    schema = T.StructType.fromDDL("k int, day int, n int")
+    whole = {tuple(r) for r in log.read(spark, schema).collect()}
+    assert whole == {(k, day, min(day, 4)) for k in range(3) for day in range(24)}
+    needed = log.read(spark, schema, needed=spark.createDataFrame([(2, 7), (9, 7)], "k int, day int"))
+    rows = {tuple(r) for r in needed.collect()}
+    assert {(k, 7, 4) for k in range(3)} <= rows < whole
+    scans = [line for line in needed._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert scans and all("PartitionFilters: [isnotnull(part" in line or "PartitionFilters: [(part" in line for line in scans)
+
+
 def test_registered_incremental_job_runs_over_whole_table(spark):
     panel = jobs.incremental_security_returns(spark, data_dir("sf0.001"))
     assert panel.count() == SC.clean_security_returns(
