@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.plans import factors as FR
+from panelwright.plans import features as FT
 from panelwright.plans import fundamentals as FN
 from panelwright.plans import linked as LK
 from panelwright.plans import point_in_time as PT
 from panelwright.plans import quality as QA
 from panelwright.plans import securities as SC
 from panelwright.plans import signals as SG
-from panelwright.sources.files import read_table
+from panelwright.sources.files import escape_glob, parquet_sink, read_table
 from panelwright.sources.workspace import materialize, scratch_path
 from panelwright.streaming import incremental as INC
 
@@ -345,6 +346,15 @@ def stock_factor_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     return SG.stock_factor_exposures(panel, FR.factor_returns_clean(_factors(spark, data_dir)))
 
 
+def ranked_feature_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Seven market and accounting characteristics per stock and month as ranks; written as Parquet."""
+    output = output or scratch_path(spark, "ranked_feature_panel")
+    funds, items = FN.clean_fundamentals_with_items(_fundamentals(spark, data_dir))
+    panel = SC.clean_security_returns(_security(spark, data_dir), sort=False)
+    parquet_sink(FT.ranked_feature_panel(panel, funds, items), output, ["date", "stock_id"])
+    return spark.read.parquet(escape_glob(output))
+
+
 def long_short_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly returns of a long-short momentum portfolio, before and after costs."""
     panel = SC.clean_security_returns(_security(spark, data_dir), pass_through=False, sort=False)

@@ -320,16 +320,18 @@ def stock_cross_section_stats(panel: DataFrame) -> DataFrame:
     )
 
 
-def returns_with_rolling_stats(panel: DataFrame, short: int = 3, long: int = 12) -> DataFrame:
+def returns_with_rolling_stats(
+    panel: DataFrame, short: int = 3, long: int = 12, carry: Sequence[str] = ()
+) -> DataFrame:
     """Each panel row with the stock's trailing statistics over calendar months.
 
     The months in which any stock has a row are numbered in order.  A row's
     n-window holds its own return and, for each of the n - 1 positions before
     its month, the stock's return on its last date there; one missing or
     infinite return makes the statistic NULL.  A second date in a month is a
-    row of its own that no later window sees.
+    row of its own that no later window sees.  ``carry`` names further columns to keep.
     """
-    base = panel.select("stock_id", "date", "stock_return", month_start(F.col("date")).alias("_month"))
+    base = panel.select("stock_id", "date", "stock_return", *carry, month_start(F.col("date")).alias("_month"))
     rows = attach_positions(base, calendar(base, "_month"), "_month")
     in_order = Window.partitionBy("stock_id").orderBy("date")
     x = finite_or_null(F.col("stock_return"))
@@ -353,7 +355,7 @@ def returns_with_rolling_stats(panel: DataFrame, short: int = 3, long: int = 12)
     constant = (F.min("_last").over(w) == F.col("_x")) & (F.max("_last").over(w) == F.col("_x"))
     volatility = F.when(constant, F.lit(0.0)).otherwise(F.sqrt(squares / (long - 1)))
     return rows.select(
-        "stock_id", "date", "stock_return",
+        "stock_id", "date", "stock_return", *carry,
         mean(short).alias("mean_3m"), mean(long).alias("mean_12m"), complete(long, volatility).alias("vol_12m"),
     ).withColumn("sharpe_12m", finite_ratio("mean_12m", "vol_12m"))
 
@@ -363,19 +365,23 @@ def stock_rolling_features(panel: DataFrame, short: int = 3, long: int = 12) ->
     return returns_with_rolling_stats(panel, short, long).drop("stock_return")
 
 
-def monthly_momentum(panel: DataFrame, lookback: int = 12, skip: int = 1) -> DataFrame:
+def monthly_momentum(
+    panel: DataFrame, lookback: int = 12, skip: int = 1, carry: Sequence[str] = ()
+) -> DataFrame:
     """Per stock and calendar month: the last return, the next month's last
     return and the compounded return over the months ``m-lookback+1 .. m-skip``.
 
-    Months are numbered ``year * 12 + month`` in ``month_index``.
+    Months are numbered ``year * 12 + month`` in ``month_index``.  ``carry`` names
+    further columns of the month's last row to keep.
     """
-    base = panel.select("stock_id", "date", "stock_return", _month_index(F.col("date")).alias("month_index"))
+    kept = [c for c in carry if c != "date"]
+    base = panel.select("stock_id", "date", "stock_return", *kept, _month_index(F.col("date")).alias("month_index"))
     monthly = dedupe_keep_last(base, ["stock_id", "month_index"], "date")
     by_month = Window.partitionBy("stock_id").orderBy("month_index")
     w = by_month.rangeBetween(-(lookback - 1), -skip)
     growth = F.log1p(finite_or_null(F.col("stock_return")))
     return monthly.select(
-        "stock_id", "month_index", "stock_return",
+        "stock_id", "month_index", "stock_return", *carry,
         F.max("stock_return").over(by_month.rangeBetween(1, 1)).alias("following_return"),
         F.when(F.count(growth).over(w) == lookback - skip, F.expm1(F.sum(growth).over(w))).alias("momentum"),
     )

@@ -615,6 +615,30 @@ SELECT make_date((m - 1) // 12, (m - 1) % 12 + 1, 1) AS month, n_per_leg, a AS l
 FROM l JOIN t USING (m) WHERE a IS NOT NULL AND b IS NOT NULL
 """
 
+_CHARACTERISTICS = ("size", "book_to_market", "profitability", "leverage", "momentum", "reversal", "volatility")
+_CENTRED_RANKS = ", ".join(
+    f"""CASE WHEN {c} IS NULL OR count({c}) OVER (PARTITION BY m) = 1 THEN 0 ELSE
+  (rank() OVER (PARTITION BY m ORDER BY {c} NULLS LAST) - 1 + (count(*) OVER (PARTITION BY m, {c}) - 1) / 2)
+  / (count({c}) OVER (PARTITION BY m) - 1) - 0.5 END AS {c}"""
+    for c in _CHARACTERISTICS
+)
+
+RANKED_FEATURE_PANEL_SQL = f"""
+WITH p AS (SELECT c.stock_id, c.date, date_trunc('month', c.date) AS m, c.stock_return AS v, v.vol_12m,
+             CASE WHEN k.market_cap > 0 THEN k.market_cap END AS size, f.ceq, f.ib, f.lt, CASE WHEN f.at > 0 THEN f.at END AS assets
+           FROM ({CLEAN_SECURITY_RETURNS_SQL}) c JOIN ({STOCK_ROLLING_FEATURES_SQL}) v USING (stock_id, date)
+           JOIN ({SECURITY_MARKET_CAP_SQL}) k USING (stock_id, date) JOIN ({RETURNS_WITH_FUNDAMENTALS_SQL}) f USING (stock_id, date)
+           QUALIFY row_number() OVER (PARTITION BY c.stock_id, date_trunc('month', c.date) ORDER BY c.date DESC) = 1),
+g AS (SELECT a.stock_id, a.m, product(1 + b.v) - 1 AS signal
+      FROM p a JOIN p b ON b.stock_id = a.stock_id AND b.m >= a.m - INTERVAL 11 MONTH AND b.m < a.m AND isfinite(b.v)
+      GROUP BY a.stock_id, a.m HAVING count(*) = 11),
+r AS (SELECT stock_id, date, m, size AS size, ceq / size AS book_to_market, ib / assets AS profitability,
+        lt / assets AS leverage, signal AS momentum, v AS reversal, vol_12m AS volatility
+      FROM p LEFT JOIN g USING (stock_id, m)),
+x AS (SELECT stock_id, date, m, {", ".join(f"CASE WHEN isfinite({c}) THEN round({c}, 10) END AS {c}" for c in _CHARACTERISTICS)} FROM r)
+SELECT stock_id, date, {_CENTRED_RANKS}, {" + ".join(f"({c} IS NULL)::BIGINT" for c in _CHARACTERISTICS)} AS n_missing FROM x
+"""
+
 
 # Query name -> SQL, for the jobs restated above.
 SQL_BY_QUERY = {
@@ -676,5 +700,6 @@ SQL_BY_QUERY = {
     "point_in_time_dataset": POINT_IN_TIME_DATASET_SQL,
     "signal_rank_correlations": SIGNAL_RANK_CORRELATIONS_SQL,
     "stock_factor_exposures": STOCK_FACTOR_EXPOSURES_SQL,
+    "ranked_feature_panel": RANKED_FEATURE_PANEL_SQL,
     "long_short_momentum_backtest": LONG_SHORT_MOMENTUM_BACKTEST_SQL,
 }
