@@ -3,13 +3,15 @@
 Three patterns find assignments, access keys and long hexadecimal strings.  A
 linear-chain conditional random field then tags every token that could be a
 secret as beginning one, continuing one, or neither; the tags with the highest
-joint probability come from the Viterbi algorithm.  Only tokens of secret
-characters with a digit among them can carry a secret tag, so the chain falls
-apart exactly into runs of such tokens, and plain words cost nothing.
+joint probability come from the Viterbi algorithm.  A secret tag can go to long
+tokens with a digit among them anywhere, and to tokens of any kind, such as words of
+a passphrase, that follow a credential word or an assignment sign closely.  The chain
+falls apart exactly into runs of such tokens, and plain words elsewhere cost nothing.
 
 The field learns from the patterns' own findings in about ``TRAINING_ROWS``
 documents.  Its features are shapes, neighbouring words and properties of the
-file, never the matched strings, so it also tags secrets in other wording.
+file, never the matched strings, so it also tags secrets in other wording.  Values
+that are assigned to a credential word but match no pattern are left out of training.
 
 Defined results: NULL text counts as empty and holds no secret.  Places are code
 points, the end is exclusive.  Pattern spans always stay; a tagged span that
@@ -20,7 +22,8 @@ gives an empty result.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from itertools import groupby
 from zlib import crc32
@@ -48,12 +51,30 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: A token that could be a secret: eight characters or more, with a digit.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{8,}={0,2}")
 
+#: Words that announce a secret, in lower case.
+CREDENTIAL_WORDS = ("pass", "pwd", "secret", "token", "credential", "key", "login", "auth")
+
+#: What a secret can follow: a word that holds a credential word, or an assignment sign.
+CUE = re.compile(rf"\w*(?:{'|'.join(CREDENTIAL_WORDS)})\w*|[=:]", re.IGNORECASE)
+
+#: A token of any kind, without the punctuation that ends a sentence.
+ANY_TOKEN = re.compile(r"""[^\s"'`<>(){}\[\],;=:]{3,}(?<![.!?])""")
+
+#: Characters after a cue in which tokens of any kind can be secrets.
+CUE_REACH = 40
+
 #: Characters between two tokens of one run.
 RUN_GAP = 3
 
 #: Characters on either side in which neighbouring words are looked for.
 NEAR = 32
 
+#: What may stand between an assignment sign and its value.
+QUOTES = " \t\"'`"
+
+#: What stands before a value that is assigned to a credential word.
+ASSIGNED = re.compile(rf"(?:{'|'.join(CREDENTIAL_WORDS)})\w*[{QUOTES}]*[=:][{QUOTES}]*\Z", re.IGNORECASE)
+
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 BUCKETS = 1 << 14
@@ -91,38 +112,79 @@ def token_features(text: str, start: int, end: int, file: list[str], near: int)
         "bias", f"shape {_shape(token)}", f"length {len(token).bit_length()}", f"varied {varied}",
         f"digits {8 * sum(map(str.isdigit, token)) // len(token)}", f"letters {bool(re.search('[A-Za-z]', token))}",
         f"start {token[:4] if token[:4].isalpha() else ''}", f"before {_word(before, -1)}", f"after {_word(after, 0)}",
-        f"assigned {before.rstrip()[-1:] in ('=', ':')}", *file,
+        f"assigned {before.rstrip(QUOTES)[-1:] in ('=', ':')}", f"credential {any(word in before.lower() for word in CREDENTIAL_WORDS)}",
+        f"signs {bool(re.search('[^A-Za-z0-9]', token))}", *file,
     ]
     return [crc32(name.encode()) % BUCKETS for name in names]
 
 
+def _announced_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Places of the tokens that begin shortly after a cue, each once."""
+    lower = text.lower()
+    if "=" not in text and ":" not in text and not any(word in lower for word in CREDENTIAL_WORDS):
+        return
+    seen = 0
+    for cue in CUE.finditer(text):
+        for match in ANY_TOKEN.finditer(text, max(seen, cue.end()), min(len(text), cue.end() + CUE_REACH)):
+            # The search window may cut a token; its own end counts.
+            whole = ANY_TOKEN.match(text, match.start())
+            if whole and not CUE.fullmatch(whole[0]):
+                yield whole.span()
+            seen = whole.end() if whole else match.end()
+
+
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Places in order, overlapping ones as one."""
+    places: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if places and start < places[-1][1]:
+            places[-1] = (places[-1][0], max(end, places[-1][1]))
+        else:
+            places.append((start, end))
+    return places
+
+
 def candidate_runs(text: str) -> list[list[tuple[int, int]]]:
     """Places of tokens that could be secrets, close ones in one run."""
     runs: list[list[tuple[int, int]]] = []
-    for match in CANDIDATE.finditer(text):
-        if runs and match.start() - runs[-1][-1][1] <= RUN_GAP:
-            runs[-1].append(match.span())
+    for place in merged([*(m.span() for m in CANDIDATE.finditer(text)), *_announced_tokens(text)]):
+        if runs and place[0] - runs[-1][-1][1] <= RUN_GAP:
+            runs[-1].append(place)
         else:
-            runs.append([match.span()])
+            runs.append([place])
     return runs
 
 
+def overlapped(places: list[tuple[int, int]], start: int, end: int) -> int | None:
+    """The number of a place, of those that ``merged`` returns, that overlaps this one."""
+    i = bisect_left(places, (end,)) - 1
+    return i if i >= 0 and places[i][1] > start else None
+
+
 def run_features(text: str, runs: list[list[tuple[int, int]]], near: int = NEAR) -> list[np.ndarray]:
     """One row of features per token, for each run of a text."""
     file = [f"file length {len(text).bit_length() // 5}", f"file tokens {min(8, sum(map(len, runs))).bit_length()}", f"file code {'{' in text}"]
     return [np.array([token_features(text, *place, file, near) for place in run]) for run in runs]
 
 
-def _known_tags(run: list[tuple[int, int]], spans: list[Span]) -> list[int]:
-    """Tags that the pattern spans imply for the tokens of a run."""
+def _known_tags(run: list[tuple[int, int]], spans: list[tuple[int, int]]) -> list[int]:
+    """Tags that the merged pattern spans imply for the tokens of a run."""
     tags, last = [], None
     for start, end in run:
-        span = next((s for s in spans if s[0] < end and s[1] > start), None)
+        span = overlapped(spans, start, end)
         tags.append(OUTSIDE if span is None else INSIDE if span == last else BEGIN)
         last = span
     return tags
 
 
+def _doubtful(text: str, run: list[tuple[int, int]], tags: list[int]) -> bool:
+    """Whether a token of the run is assigned to a credential word but no pattern finds it.
+
+    Such tokens may well be secrets, so they can't serve as examples of harmless ones.
+    """
+    return any(tag == OUTSIDE and ASSIGNED.search(text, max(0, start - NEAR), start) for (start, _), tag in zip(run, tags))
+
+
 class SecretField:
     """A linear-chain conditional random field over hashed token features."""
 
@@ -197,7 +259,8 @@ def find_secrets(text: str, field: SecretField) -> list[Span]:
                 tagged.append((*place, "tagged"))
             elif tag == INSIDE:
                 tagged[-1] = (tagged[-1][0], place[1], "tagged")
-    free = [t for t in tagged if not any(s[0] < t[1] and s[1] > t[0] for s in spans)]
+    taken = merged(s[:2] for s in spans)
+    free = [t for t in tagged if overlapped(taken, t[0], t[1]) is None]
     return sorted(spans + free, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -208,10 +271,14 @@ def fit_field(docs: DataFrame, key: str, text: str) -> SecretField:
         for part in small_batches(parts, "text"):
             runs, tags = [], []
             for value in part["text"].to_pylist():
-                spans, places = pattern_spans(value), candidate_runs(value)
-                for near in (NEAR, 0):  # also without neighbours, so that the shape alone can tell
-                    runs += [run.tolist() for run in run_features(value, places, near)]
-                    tags += [_known_tags(run, spans) for run in places]
+                spans, places = merged(s[:2] for s in pattern_spans(value)), candidate_runs(value)
+                known = [_known_tags(run, spans) for run in places]
+                clear = [i for i, run in enumerate(places) if not _doubtful(value, run, known[i])]
+                # Mixed tokens also without neighbours, so that their shape alone can tell.
+                mixed = [i for i in clear if all(CANDIDATE.match(value, start) for start, _ in places[i])]
+                for near, chosen in ((NEAR, clear), (0, mixed)):
+                    runs += [run.tolist() for run in run_features(value, [places[i] for i in chosen], near)]
+                    tags += [known[i] for i in chosen]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(runs, pa.list_(pa.list_(pa.int64()))), pa.array(tags, pa.list_(pa.int64()))], ["run", "tags"]
             )

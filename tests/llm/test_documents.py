@@ -309,7 +309,7 @@ def test_secret_field_tags_what_no_pattern_finds():
     for _ in range(400):
         secret = rng.randbytes(10).hex()
         for text in (f"{prose}password={secret} {prose}", f"{prose}{rng.randint(10**15, 10**16)} {prose}"):
-            places, spans = secrets.candidate_runs(text), secrets.pattern_spans(text)
+            places, spans = secrets.candidate_runs(text), secrets.merged(s[:2] for s in secrets.pattern_spans(text))
             for near in (secrets.NEAR, 0):
                 runs += secrets.run_features(text, places, near)
                 tags += [secrets._known_tags(run, spans) for run in places]
@@ -319,6 +319,85 @@ def test_secret_field_tags_what_no_pattern_finds():
     assert secrets.find_secrets(text, field) == [(start, start + 16, "tagged")]
 
 
+def _base_spans(text):
+    """The fixed patterns, character by character: runs of secret characters after a credential word, and so on."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    value = set(letters + letters.upper() + "0123456789+/_.=-")
+    spans, at = [], 0
+    while at < len(text):
+        low = text[at : at + 8].lower()
+        names = [n for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if low.startswith(n) and text[at : at + len(n)].isascii()]
+        end = None
+        for name in names:
+            i = at + len(name)
+            i += text[i : i + 1] in ('"', "'") and text[i : i + 1] != ""
+            while text[i : i + 1] == " ":
+                i += 1
+            if text[i : i + 1] in (":", "=") and text[i : i + 1]:
+                i += 1
+                while text[i : i + 1] == " ":
+                    i += 1
+                i += text[i : i + 1] in ('"', "'") and text[i : i + 1] != ""
+                end = i
+                while end < len(text) and text[end] in value:
+                    end += 1
+                if end > i:
+                    spans += [(at, end, "assign")] * (end - i >= 6)
+                else:
+                    end = None
+        at = end or at + 1
+    for kind, first, allowed, least in (("access", "AKIA", letters.upper() + "0123456789", 20), ("hex", "", "0123456789abcdef", 24)):
+        at = 0
+        while at < len(text):
+            end = at
+            if text.startswith(first, at):
+                end += len(first)
+                while end < len(text) and text[end] in allowed:
+                    end += 1
+            if end > at + len(first):
+                spans += [(at, end, kind)] * (end - at >= least)
+                at = end
+            else:
+                at += 1
+    return sorted(spans)
+
+
+def test_fixed_patterns_match_a_scan_by_character():
+    """The credentials are made up for the test."""
+    rng = random.Random(12)
+    parts = ["password", "PassWd", "secret", "Token", "api_key", "APIKEY", "=", ":", " ", "'", '"', "abc", "x9/+", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "é", "\n", "ſecret", "-", "== "]
+    for _ in range(4000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 14)))
+        assert sorted(secrets.pattern_spans(text)) == _base_spans(text), repr(text)
+
+
+def test_secrets_without_digits_are_found(spark):
+    """Trained on assignments in one wording, tried on others; all credentials are made up for the test."""
+    rng = random.Random(7)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    word = lambda low, high: "".join(rng.choices(letters, k=rng.randint(low, high)))
+    prose = ["the quick brown fox jumps over the dog", "note: the key point is simple", "at noon: we met again", "keep your password safe and do not share it"]
+    docs = [(i, f"{rng.choice(prose)}. {rng.choice(['password', 'secret', 'token'])}={word(8, 14)} {rng.choice(prose)}") for i in range(600)]
+    docs += [(1000 + i, ". ".join(rng.choices(prose, k=3))) for i in range(600)]
+    hidden = [f"{word(4, 7)}{rng.choice('@!$&')}{word(4, 7)}" for _ in range(200)]
+    docs += [(5000 + i, f"{rng.choice(prose)}. {rng.choice(['pwd', 'passphrase', 'login_pass'])}: {secret} {rng.choice(prose)}") for i, secret in enumerate(hidden)]
+    found = {r.doc_id: r.spans for r in secrets.scan_secrets(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    caught = 0
+    for i, secret in enumerate(hidden):
+        start = docs[1200 + i][1].index(secret)
+        caught += f"tagged:{start}:{start + len(secret)}" in found[5000 + i].split(",")
+    assert caught >= 0.9 * len(hidden)
+    assert sum("tagged" in found[1000 + i] for i in range(600)) <= 6
+
+
+def test_many_spans_are_compared_in_order():
+    """Tokens and keys are made up for the test; comparing each with each would take minutes."""
+    text = "token=abcdefgh " * 40_000
+    spans = secrets.merged(s[:2] for s in secrets.pattern_spans(text))
+    tags = [secrets._known_tags(run, spans) for run in secrets.candidate_runs(text)]
+    assert sum(tag == secrets.BEGIN for run in tags for tag in run) == 40_000
+
+
 def test_pipeline_runs_over_all_stages(spark, tokenizer):
     result = corpus_pipeline.run(spark, data_dir("sf0.001"))
     assert 0 < result.count() and result.columns == ["doc_id", "ids", "decoded"]
