@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwright.operators.panel import pivot_to_arrays
 from panelwright.plans import factors as FR
 from panelwright.plans import features as FT
 from panelwright.plans import fundamentals as FN
@@ -137,6 +138,16 @@ def stock_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.stock_momentum(_core_panel(spark, data_dir))
 
 
+def stock_long_term_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean stock and month: mean, volatility and Sharpe ratio of its last 60 monthly returns."""
+    return SC.stock_long_term_risk(SC.clean_security_returns(_security(spark, data_dir), pass_through=False, sort=False))
+
+
+def stock_return_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per panel date: the returns of all clean stocks as one array, in the order of their ids."""
+    return pivot_to_arrays(_core_panel(spark, data_dir), "date", "stock_id", "stock_return")[0]
+
+
 def next_month_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean stock-date with the stock's first return of the following calendar month."""
     return SC.next_month_return(_core_panel(spark, data_dir))
@@ -482,6 +493,16 @@ def delivery_validation_counts(
     return INC.read_delivery_counts(spark, root)
 
 
+def security_feed_summary(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the security deliveries and return one row: valid lines, exact distinct stocks and date range."""
+    root = root or scratch_path(spark, "security_feed_summary")
+    source = INC.table_stream(spark, _table_path(data_dir, SECURITY), files_per_batch)
+    INC.run_stream(source, INC.feed_summary_handler(root), root)
+    return INC.read_feed_summary(spark, root)
+
+
 def streamed_return_changes(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.parse import is_blank_id
+from panelwright.operators.sequence import with_global_index
+from panelwright.sources.workspace import materialize
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str]) -> DataFrame:
@@ -70,6 +72,33 @@ def sort_panel(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*keys)
 
 
+def pivot_to_arrays(df: DataFrame, date: str, entity: str, value: str) -> tuple[DataFrame, DataFrame]:
+    """Long -> wide for any number of entities: one array per date.
+
+    Returns the dates with ``values``, and the entities with their ``place`` in
+    every array, from 0 in their sort order.  An entity without a row at a date has
+    a NULL there.  Keys must be unique per (date, entity); rows without an entity
+    are left out.
+    """
+    known = df.where(F.col(entity).isNotNull())
+    entities = with_global_index(known.select(entity).distinct(), [entity], entity, "place").select(entity, "place")
+    entities = materialize(entities)
+    size = entities.count()
+    cells = known.join(entities, entity).groupBy(date).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("place").cast("int").alias("place"), F.col(value).alias("value")))).alias("cells")
+    )
+    absent = F.lit(None).cast(df.schema[value].dataType)
+
+    def with_gap(cell: Column, i: Column) -> Column:
+        """The cell after as many NULLs as entities are missing before it."""
+        before = F.when(i == 0, -1).otherwise(F.get("cells", i - 1)["place"])
+        return F.concat(F.array_repeat(absent, cell["place"] - before - 1), F.array(cell["value"]))
+
+    after = F.array_repeat(absent, size - 1 - F.element_at("cells", -1)["place"])
+    values = F.concat(F.flatten(F.transform("cells", with_gap)), after)
+    return cells.select(date, values.alias("values")), entities
+
+
 def pivot_panel(df: DataFrame, date: str, entity: str, value: str, entities: Sequence[str] | None = None) -> DataFrame:
     """Long -> wide: one row per date, one column per entity, NULL where absent.
 

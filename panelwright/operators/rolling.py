@@ -97,6 +97,46 @@ def with_rolling_stats(
     return df.withColumn("sharpe_long", finite_ratio("mean_long", "vol_long"))
 
 
+def long_window_stats(df: DataFrame, entity: Sequence[str], value: str, n: int, pos: str = "t") -> DataFrame:
+    """Add ``mean``, ``volatility`` and ``sharpe`` over full windows of ``n`` positions.
+
+    Same rules as ``with_rolling_stats``, but the cost per row does not grow with
+    ``n``.  Positions are cut into blocks of ``n``; a window is the end of one block
+    and the start of the next.  Statistics of both parts are running ones, and they
+    are merged, never subtracted, so no precision is lost.  Positions are unique
+    per entity.
+    """
+    entity = list(entity)
+    x = finite_or_null(F.col(value))
+    block = Window.partitionBy(*entity, "_block")
+
+    def part(order: Column) -> Column:
+        """Running statistics of a block in one direction."""
+        w = block.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.struct(
+            F.count("_x").over(w).alias("n"), F.avg("_x").over(w).alias("mean"), F.var_pop("_x").over(w).alias("var"),
+            F.min("_x").over(w).alias("low"), F.max("_x").over(w).alias("high"),
+        )
+
+    # Dealt by entity once: its blocks then need no exchange of their own.
+    rows = df.repartition(*entity).withColumn("_x", x).withColumn("_block", F.floor(F.col(pos) / n))
+    rows = rows.withColumn("_head", part(F.col(pos).asc())).withColumn("_tail", part(F.col(pos).desc()))
+    first = Window.partitionBy(*entity).orderBy(pos).rangeBetween(-(n - 1), -(n - 1))
+    rows = rows.withColumn("_from", F.max(F.struct("_block", "_tail")).over(first))
+    # A window that fills one block has no part in an earlier one.
+    one = F.col("_from._block") == F.col("_block")
+    a, b = F.col("_from._tail"), F.col("_head")
+    n_a, n_b = F.when(one, 0).otherwise(a["n"]), b["n"]
+    full = n_a + n_b == n
+    mean = F.when(one, b["mean"]).otherwise((a["mean"] * n_a + b["mean"] * n_b) / n)
+    gap = a["mean"] - b["mean"]
+    squares = b["var"] * n_b + F.when(one, 0.0).otherwise(a["var"] * n_a + gap * gap * n_a * n_b / n)
+    constant = (b["low"] == b["high"]) & (one | ((a["low"] == b["low"]) & (a["high"] == b["high"])))
+    volatility = F.when(constant, 0.0).otherwise(F.sqrt(squares / (n - 1)))
+    out = rows.select(*df.columns, F.when(full, mean).alias("mean"), F.when(full, volatility).alias("volatility"))
+    return out.withColumn("sharpe", finite_ratio("mean", "volatility"))
+
+
 def series_rolling_mean(value: str, pos: str, n: int, by: Sequence[str] = ()) -> Column:
     """Full-window mean over a one-row-per-position series (NULLs break it)."""
     w = (Window.partitionBy(*by) if by else Window).orderBy(pos).rangeBetween(-(n - 1), 0)

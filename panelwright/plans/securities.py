@@ -43,7 +43,7 @@ from panelwright.functions.parse import (
 from panelwright.operators.panel import dedupe_keep_last, latest_rank, min_history
 from panelwright.operators.profile import infer_column_types
 from panelwright.operators.regime import FEATURE_COLUMNS, daily_breadth, regime_features
-from panelwright.operators.rolling import attach_positions, calendar
+from panelwright.operators.rolling import attach_positions, calendar, long_window_stats
 from panelwright.operators.sequence import with_predecessor
 from panelwright.operators.summary import panel_summary
 
@@ -401,6 +401,20 @@ def stock_momentum(panel: DataFrame, lookback: int = 12, skip: int = 1) -> DataF
     return base.join(momentum, ["stock_id", "month_index"], "left").select("stock_id", "date", "momentum")
 
 
+def stock_long_term_risk(panel: DataFrame, months: int = 60) -> DataFrame:
+    """Per stock and calendar month: mean, volatility and Sharpe ratio of the last ``months`` monthly returns.
+
+    A month counts with the stock's last return in it.  Rows exist only where every
+    month of the window holds a finite return; months without any stock are stepped over.
+    """
+    dated = panel.select("stock_id", "date", "stock_return", month_start(F.col("date")).alias("_month"))
+    monthly = dedupe_keep_last(dated, ["stock_id", "_month"], "date")
+    placed = attach_positions(monthly, calendar(monthly, "_month"), "_month")
+    return long_window_stats(placed, ["stock_id"], "stock_return", months).where(F.col("mean").isNotNull()).select(
+        "stock_id", "date", "mean", "volatility", "sharpe"
+    )
+
+
 def stock_regime_features(panel: DataFrame, short: int = 3, long: int = 12) -> DataFrame:
     """The eight regime features with stocks in the role of factors.
 

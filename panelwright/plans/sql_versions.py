@@ -615,6 +615,29 @@ SELECT make_date((m - 1) // 12, (m - 1) % 12 + 1, 1) AS month, n_per_leg, a AS l
 FROM l JOIN t USING (m) WHERE a IS NOT NULL AND b IS NOT NULL
 """
 
+STOCK_LONG_TERM_RISK_SQL = f"""
+WITH p AS (SELECT stock_id, date, date_trunc('month', date) AS m, stock_return AS v FROM ({CLEAN_SECURITY_RETURNS_SQL})
+           QUALIFY row_number() OVER (PARTITION BY stock_id, date_trunc('month', date) ORDER BY date DESC) = 1),
+cal AS (SELECT m, row_number() OVER (ORDER BY m) AS t FROM (SELECT DISTINCT m FROM p)),
+x AS (SELECT stock_id, date, t, CASE WHEN isfinite(v) THEN v END AS v FROM p JOIN cal USING (m)),
+s AS (SELECT stock_id, date, count(v) OVER w AS n, avg(v) OVER w AS mean,
+        CASE WHEN min(v) OVER w = max(v) OVER w THEN 0 ELSE stddev_samp(v) OVER w END AS volatility
+      FROM x WINDOW w AS (PARTITION BY stock_id ORDER BY t RANGE BETWEEN 59 PRECEDING AND CURRENT ROW))
+SELECT stock_id, date, mean, volatility, CASE WHEN volatility <> 0 THEN mean / volatility END AS sharpe FROM s WHERE n = 60
+"""
+
+STOCK_RETURN_ARRAYS_SQL = f"""
+WITH p AS (SELECT stock_id, date, stock_return FROM ({CLEAN_SECURITY_RETURNS_SQL})),
+g AS (SELECT d.date, s.stock_id FROM (SELECT DISTINCT date FROM p) d, (SELECT DISTINCT stock_id FROM p) s)
+SELECT date, list(stock_return ORDER BY stock_id) AS values FROM g LEFT JOIN p USING (date, stock_id) GROUP BY date
+"""
+
+SECURITY_FEED_SUMMARY_SQL = f"""
+SELECT count(*) AS rows, count(DISTINCT stock_id) AS stocks, min(date) AS first_date, max(date) AS last_date
+FROM ({SECURITY_LINES_SQL})
+WHERE stock_id IS NOT NULL AND date IS NOT NULL AND stock_return IS NOT NULL AND stock_return > -1
+"""
+
 _CHARACTERISTICS = ("size", "book_to_market", "profitability", "leverage", "momentum", "reversal", "volatility")
 _CENTRED_RANKS = ", ".join(
     f"""CASE WHEN {c} IS NULL OR count({c}) OVER (PARTITION BY m) = 1 THEN 0 ELSE
@@ -700,6 +723,9 @@ SQL_BY_QUERY = {
     "point_in_time_dataset": POINT_IN_TIME_DATASET_SQL,
     "signal_rank_correlations": SIGNAL_RANK_CORRELATIONS_SQL,
     "stock_factor_exposures": STOCK_FACTOR_EXPOSURES_SQL,
+    "stock_long_term_risk": STOCK_LONG_TERM_RISK_SQL,
+    "stock_return_arrays": STOCK_RETURN_ARRAYS_SQL,
+    "security_feed_summary": SECURITY_FEED_SUMMARY_SQL,
     "ranked_feature_panel": RANKED_FEATURE_PANEL_SQL,
     "long_short_momentum_backtest": LONG_SHORT_MOMENTUM_BACKTEST_SQL,
 }

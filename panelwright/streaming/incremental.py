@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from panelwright.operators.panel import dedupe_keep_last, min_history
 from panelwright.operators.regime import FEATURE_COLUMNS, regime_features
+from panelwright.operators.summary import delivery_summary, merge_summaries
 from panelwright.plans import factors as FR
 from panelwright.plans import fundamentals as FN
 from panelwright.plans import securities as SC
@@ -248,6 +249,22 @@ def delivery_batch_handler(root: str):
     return handle
 
 
+def feed_summary_handler(root: str):
+    """Append what each batch adds to the summary of all valid security lines."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = SC.typed_lines(batch).where(F.col("reason").isNull())
+        BatchLog(f"{root}/summaries").append(delivery_summary(valid, "stock_id"), batch_id)
+
+    return handle
+
+
+def read_feed_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row: valid lines, distinct stocks and date range of all batches, without reading their lines again."""
+    kinds = T.StructType.fromDDL("bucket long, ids binary, rows long, first_date date, last_date date")
+    return merge_summaries(BatchLog(f"{root}/summaries").read(spark, kinds), "stocks")
+
+
 def read_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
     daily = T.StructType.fromDDL("delivery_day date, lines long, valid_lines long")
     counts = BatchLog(f"{root}/counts").read(spark, daily).groupBy("delivery_day").agg(

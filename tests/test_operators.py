@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +142,58 @@ def test_pivot_keeps_names_that_differ_in_case_apart(spark, tmp_path):
     wide.write.parquet(str(tmp_path / "wide"))
     assert wide.columns == ["date", "Size", "size_2"]
     assert [tuple(r) for r in wide.collect()] == [("2020-01-31", 1.0, 2.0), ("2020-02-29", None, 3.0)]
+
+
+def test_long_windows_equal_the_direct_ones(spark):
+    from panelwright.operators.rolling import long_window_stats, rolling_mean, rolling_sharpe, rolling_std
+
+    rng = random.Random(3)
+    rows = [(e, t, rng.choice([0.1, 1e6 + rng.random(), rng.gauss(0, 1), rng.gauss(0, 1)])) for e in range(6) for t in range(-7, 90) if rng.random() < 0.97]
+    rows += [(10, t, 0.1) for t in range(60)]  # a constant series has no volatility
+    rows += [(11, t, float("inf") if t == 20 else None if t == 45 else t * 0.5) for t in range(60)]
+    df = spark.createDataFrame(rows, "e int, t long, x double")
+    for n in (2, 5, 12):
+        direct = df.select("e", "t", rolling_mean("x", ["e"], "t", n), rolling_std("x", ["e"], "t", n), rolling_sharpe("x", ["e"], "t", n))
+        got = {(r[0], r[1]): r[2:] for r in long_window_stats(df, ["e"], "x", n).select("e", "t", "mean", "volatility", "sharpe").collect()}
+        for e, t, *want in direct.collect():
+            if e == 10 and want[0] is not None:
+                want = [0.1, 0.0, None]
+            for mine, theirs in zip(got[e, t], want):
+                assert (mine is None) == (theirs is None) and (mine is None or math.isclose(mine, theirs, rel_tol=1e-9, abs_tol=1e-9)), (n, e, t)
+
+
+def test_long_windows_cost_the_same_at_any_length(spark):
+    from panelwright.operators.rolling import long_window_stats
+
+    df = spark.range(10).selectExpr("id % 3 AS e", "id AS t", "double(id) AS x")
+    plans = [long_window_stats(df, ["e"], "x", n)._jdf.queryExecution().executedPlan().toString() for n in (12, 252)]
+    for plan in plans:
+        # Running frames, and one that holds a single row; only one exchange.
+        assert plan.count("Exchange hashpartitioning") == 1 and "RangeFrame, -11, currentrow" not in plan
+    assert plans[0].count("windowspecdefinition") == plans[1].count("windowspecdefinition")
+
+
+def test_any_number_of_entities_fits_into_arrays(spark):
+    from panelwright.operators.panel import pivot_to_arrays
+
+    rng = random.Random(4)
+    cells = {(d, e): rng.choice([None, rng.random()]) for d in range(5) for e in rng.sample(range(3000), 400)}
+    df = spark.createDataFrame([(*k, v) for k, v in cells.items()] + [(1, None, 5.0)], "d int, e long, x double")
+    wide, entities = pivot_to_arrays(df, "d", "e", "x")
+    places = {r.place: r.e for r in entities.collect()}
+    assert [places[i] for i in range(len(places))] == sorted({e for _, e in cells})
+    rows = {r.d: r["values"] for r in wide.collect()}
+    assert rows == {d: [cells.get((d, places[i])) for i in range(len(places))] for d in range(5)}
+    assert pivot_to_arrays(df.limit(0), "d", "e", "x")[0].count() == 0
+
+
+def test_summaries_of_deliveries_merge_exactly(spark):
+    from panelwright.operators.summary import delivery_summary, merge_summaries, panel_summary
+
+    rng = random.Random(5)
+    rows = [(rng.choice([None, -5, 2**40, *range(0, 100_000, 997)]), rng.choice([None, rng.randint(1, 90)])) for _ in range(900)]
+    df = spark.createDataFrame(rows, "id long, date int")
+    parts = [delivery_summary(df.where(F.coalesce("date", F.lit(0)) % 3 == i), "id") for i in range(3)]
+    merged = merge_summaries(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    assert merged.first() == panel_summary(df, entity="id").first()
+    assert merge_summaries(parts[0].limit(0)).first() == panel_summary(df.limit(0), entity="id").first()
