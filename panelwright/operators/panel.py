@@ -30,9 +30,14 @@ def drop_blank_id(df: DataFrame, col: str) -> DataFrame:
     return df.where(~is_blank_id(F.col(col)))
 
 
+def above_floor(col: str, floor: float = -1.0) -> Column:
+    """Whether a return is strictly above ``floor``; +infinity is."""
+    return F.col(col) > F.lit(floor)
+
+
 def filter_returns(df: DataFrame, col: str, floor: float = -1.0) -> DataFrame:
     """Keep returns strictly above ``floor``; +infinity passes, NULL does not."""
-    return df.where(F.col(col) > F.lit(floor))
+    return df.where(above_floor(col, floor))
 
 
 def latest_rank(keys: Sequence[str], order: str | Sequence[str]) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.parse import finite_or_null, nan_to_null
@@ -63,6 +63,16 @@ def entity_rolling_stats(
     return with_rolling_stats(positioned, [*by, entity], value, "t", short, long)
 
 
+def dispersion(col: str) -> Column:
+    """Sample standard deviation; NULL below two values or with an infinity."""
+    return nan_to_null(F.stddev_samp(col))
+
+
+def positives(col: str) -> Column:
+    """Number of values strictly above 0; never NULL."""
+    return F.count_if(F.col(col) > 0).cast("long")
+
+
 def cross_section_mean(df: DataFrame, date: str, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Per date: equal-weighted mean of ``col`` over entities, skipping NULLs."""
     return df.groupBy(*by, date).agg(F.avg(col).alias(col))
@@ -70,12 +80,12 @@ def cross_section_mean(df: DataFrame, date: str, col: str, by: Sequence[str] = (
 
 def cross_section_std(df: DataFrame, date: str, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Per date: sample standard deviation of ``col``; NULL below two values or with an infinity."""
-    return df.groupBy(*by, date).agg(nan_to_null(F.stddev_samp(col)).alias(col))
+    return df.groupBy(*by, date).agg(dispersion(col).alias(col))
 
 
 def count_positive(df: DataFrame, date: str, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Per date: number of entities with ``col`` strictly above 0; never NULL."""
-    return df.groupBy(*by, date).agg(F.count_if(F.col(col) > 0).cast("long").alias(col))
+    return df.groupBy(*by, date).agg(positives(col).alias(col))
 
 
 def drop_warmup(features: DataFrame) -> DataFrame:
@@ -90,9 +100,9 @@ def cross_section(stats: DataFrame, value: str, date: str = "date", by: Sequence
         F.avg("mean_long").alias("factor_mean_return_12m"),
         F.avg("vol_long").alias("factor_volatility_12m"),
         F.avg("sharpe_long").alias("factor_sharpe_12m"),
-        nan_to_null(F.stddev_samp(value)).alias("return_dispersion"),
-        F.count_if(F.col("mean_short") > 0).cast("long").alias("number_positive_factors_3m"),
-        F.count_if(F.col("mean_long") > 0).cast("long").alias("number_positive_factors_12m"),
+        dispersion(value).alias("return_dispersion"),
+        positives("mean_short").alias("number_positive_factors_3m"),
+        positives("mean_long").alias("number_positive_factors_12m"),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.headers import FACTOR_ALIASES, FACTOR_REQUIRED, bind_headers, require_columns
 from panelwright.functions.parse import MONTH_FIRST_FORMATS, coerce_date, coerce_numeric, strip_text
-from panelwright.operators.panel import dedupe_keep_last, pivot_panel
+from panelwright.operators.panel import dedupe_keep_last, drop_incomplete, pivot_panel
 from panelwright.operators.regime import FEATURE_COLUMNS, daily_breadth, entity_rolling_stats, regime_features
 from panelwright.operators.rolling import CALENDAR_BROADCAST_LIMIT, attach_positions, calendar
 from panelwright.operators.summary import panel_summary
@@ -69,7 +69,7 @@ def select_series(raw: DataFrame, series: Sequence[str] | None = DEFAULT_SERIES)
 
 
 def usable(df: DataFrame) -> DataFrame:
-    return df.dropna(subset=["date", "factor_name", "return"])
+    return drop_incomplete(df, ["date", "factor_name", "return"])
 
 
 def factor_returns_clean(raw: DataFrame, series: Sequence[str] | None = DEFAULT_SERIES) -> DataFrame:

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.headers import FUNDAMENTALS_ALIASES, FUNDAMENTALS_REQUIRED, bind_headers, require_columns
-from panelwright.functions.parse import DAY_FIRST_FORMATS, clean_text_id, is_blank_id, coerce_date, coerce_numeric
-from panelwright.operators.panel import dedupe_keep_last
-from panelwright.operators.profile import missing_share, missing_share_by
+from panelwright.functions.parse import clean_text_id, coerce_date_dayfirst, coerce_numeric, is_blank_id
+from panelwright.operators.panel import dedupe_keep_last, drop_blank_id, drop_incomplete, sort_panel
+from panelwright.operators.profile import drop_sparse_columns, missing_share, missing_share_by
 from panelwright.operators.sequence import with_predecessor
 from panelwright.operators.summary import panel_summary
 
@@ -70,13 +70,13 @@ def typed_statements(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     bound = bind_fundamentals(raw)
     meta = [F.col(c) for c in METADATA if c in bound.columns]
     ids = [
-        (clean_text_id(c) if c != "date" else coerce_date("date", DAY_FIRST_FORMATS)).alias(c)
+        (clean_text_id(c) if c != "date" else coerce_date_dayfirst("date")).alias(c)
         for c in IDENTIFIERS
         if c in bound.columns
     ]
-    items = [coerce_numeric(c).alias(c) for c in candidate_columns(bound)]
+    items = [F.col(f"`{c}`") for c in candidate_columns(bound)]
     raws = [F.col(f"`{c}`").alias(f"raw_{c}") for c in keep]
-    return bound.select(*meta, *ids, *items, *raws)
+    return coerce_features(bound.select(*meta, *ids, *items, *raws), [*METADATA, *IDENTIFIERS, *[f"raw_{c}" for c in keep]])
 
 
 def fundamentals_typed(raw: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def fundamentals_typed(raw: DataFrame) -> DataFrame:
 
 def valid_statements(typed: DataFrame) -> DataFrame:
     """Lines with a readable date and a usable cusip."""
-    return typed.where(F.col("date").isNotNull() & ~is_blank_id(F.col("cusip")))
+    return drop_blank_id(drop_incomplete(typed, ["date"]), "cusip")
 
 
 def missing_profile(valid: DataFrame, items: Sequence[str], max_missing_share: float = MAX_MISSING_SHARE) -> DataFrame:
@@ -111,15 +111,16 @@ def clean_fundamentals_with_items(
     bound = bind_fundamentals(raw)
     items = candidate_columns(bound)
     valid = valid_statements(typed_statements(raw))
-    kept = kept_items(missing_profile(valid, items, max_missing_share), items)
     ids = [c for c in IDENTIFIERS if c in bound.columns]
-    deduped = dedupe_keep_last(valid.select(ORDER, *ids, *kept), KEY, ORDER)
+    dense = drop_sparse_columns(valid, items, [ORDER, *ids], max_missing_share)
+    kept = dense.columns[1 + len(ids) :]
+    deduped = dedupe_keep_last(dense, KEY, ORDER)
     return select_ids_and_features(deduped, IDENTIFIERS, kept), kept
 
 
 def clean_fundamentals(raw: DataFrame, max_missing_share: float = MAX_MISSING_SHARE) -> DataFrame:
     """Unique firm-date rows with identifiers and the items that are not too sparse, sorted."""
-    return clean_fundamentals_with_items(raw, max_missing_share)[0].orderBy(*KEY)
+    return sort_panel(clean_fundamentals_with_items(raw, max_missing_share)[0], KEY)
 
 
 def fundamentals_missing_profile(raw: DataFrame, max_missing_share: float = MAX_MISSING_SHARE) -> DataFrame:

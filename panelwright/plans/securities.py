@@ -40,7 +40,7 @@ from panelwright.functions.parse import (
     coerce_numeric,
     utc_instant,
 )
-from panelwright.operators.panel import dedupe_keep_last, latest_rank, min_history
+from panelwright.operators.panel import above_floor, dedupe_keep_last, latest_rank, min_history, sort_panel
 from panelwright.operators.profile import infer_column_types
 from panelwright.operators.regime import FEATURE_COLUMNS, daily_breadth, regime_features
 from panelwright.operators.rolling import attach_positions, calendar, long_window_stats
@@ -116,7 +116,7 @@ def validity_reason(floor: float = RETURN_FLOOR) -> Column:
         F.when(F.col("stock_id").isNull(), "missing_stock_id")
         .when(F.col("date").isNull(), "missing_date")
         .when(F.col("stock_return").isNull(), "missing_return")
-        .when(F.col("stock_return") <= F.lit(floor), "return_floor")
+        .when(~above_floor("stock_return", floor), "return_floor")
     )
 
 
@@ -192,7 +192,7 @@ def clean_security_returns(
     else:
         order = list(CORE)
     out = kept.select(*[F.col(f"`{c}`") for c in order])
-    return out.orderBy(*KEY) if sort else out
+    return sort_panel(out, KEY) if sort else out
 
 
 def security_history_counts(raw: DataFrame, min_obs: int = MIN_OBS) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.functions.headers import SECURITY_ALIASES, bind_headers
+from panelwright.functions.headers import SECURITY_ALIASES, bind_headers, strip_headers
 from panelwright.functions.parse import null_tokens
 from panelwright.sources.files import csv_scan
 
@@ -26,8 +26,7 @@ def read_security_csv(
     spark: SparkSession, path: str, order_column: str = "line_no", multi_line: bool | None = None
 ) -> DataFrame:
     """Raw security lines from CSV: bound names, null tokens removed, text kept."""
-    df = csv_scan(spark, path, literal_path=True, multi_line=multi_line)
-    df = df.toDF(*[c.strip() for c in df.columns])
+    df = strip_headers(csv_scan(spark, path, literal_path=True, multi_line=multi_line))
     bound = bind_headers(df, SECURITY_ALIASES, "strip", keep=[c for c in (order_column, "delivered") if c in df.columns])
     order = null_tokens(F.col(order_column)).try_cast("long").alias(order_column)
     cells = [null_tokens(F.col(f"`{c}`")).alias(c) for c in INGEST_COLUMNS if c in bound.columns]
