@@ -20,6 +20,7 @@ from panelwright.plans import point_in_time as PT
 from panelwright.plans import quality as QA
 from panelwright.plans import securities as SC
 from panelwright.plans import signals as SG
+from panelwright.plans import size_value as SV
 from panelwright.sources.files import escape_glob, parquet_sink, read_table
 from panelwright.sources.workspace import materialize, scratch_path
 from panelwright.streaming import incremental as INC
@@ -366,6 +367,12 @@ def ranked_feature_panel(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.parquet(escape_glob(output))
 
 
+def size_value_factor_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly size and value factors from six portfolios of the panel's stocks, sorted anew each June."""
+    panel = materialize(SC.clean_security_returns(_security(spark, data_dir), sort=False))
+    return SV.size_value_factor_returns(panel, FN.clean_fundamentals_with_items(_fundamentals(spark, data_dir))[0])
+
+
 def long_short_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly returns of a long-short momentum portfolio, before and after costs."""
     panel = SC.clean_security_returns(_security(spark, data_dir), pass_through=False, sort=False)

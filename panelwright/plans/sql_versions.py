@@ -615,6 +615,30 @@ SELECT make_date((m - 1) // 12, (m - 1) % 12 + 1, 1) AS month, n_per_leg, a AS l
 FROM l JOIN t USING (m) WHERE a IS NOT NULL AND b IS NOT NULL
 """
 
+SIZE_VALUE_FACTOR_RETURNS_SQL = f"""
+WITH p AS (SELECT stock_id, year(date) * 12 + month(date) AS m, stock_return AS v, CASE WHEN price * ShrOut > 0 THEN price * ShrOut END AS cap,
+             regexp_replace(CUSIP, '^\\s+|\\s+$', '', 'g') AS c8, PrimaryExch AS x FROM ({CLEAN_SECURITY_RETURNS_SQL})
+           QUALIFY row_number() OVER (PARTITION BY stock_id, year(date) * 12 + month(date) ORDER BY date DESC) = 1),
+b AS (SELECT substr(cusip, 1, 8) AS c8, year(date) AS y, ceq FROM ({CLEAN_FUNDAMENTALS_SQL})
+      QUALIFY row_number() OVER (PARTITION BY substr(cusip, 1, 8), year(date) ORDER BY date DESC, cusip DESC) = 1),
+s AS (SELECT j.stock_id, b.y + 1 AS y, j.cap, b.ceq / d.cap AS bm, j.x
+      FROM p j JOIN p d ON d.stock_id = j.stock_id AND d.m = j.m - 6 JOIN b ON b.c8 = j.c8 AND j.m = (b.y + 1) * 12 + 6
+      WHERE j.cap IS NOT NULL AND d.cap IS NOT NULL AND b.ceq > 0),
+q AS (SELECT y, quantile_disc(cap, 0.5) AS q5, quantile_disc(bm, 0.3) AS q3, quantile_disc(bm, 0.7) AS q7 FROM s WHERE x = 'N' GROUP BY y),
+g AS (SELECT stock_id, y, CASE WHEN cap <= q5 THEN 'small' ELSE 'big' END || '_'
+        || CASE WHEN bm <= q3 THEN 'low' WHEN bm > q7 THEN 'high' ELSE 'neutral' END AS g FROM s JOIN q USING (y)),
+r AS (SELECT a.m, g, sum(a.v * l.cap) / sum(l.cap) AS r
+      FROM p a JOIN p l ON l.stock_id = a.stock_id AND l.m = a.m - 1 AND l.cap IS NOT NULL
+      JOIN g ON g.stock_id = a.stock_id AND a.m BETWEEN g.y * 12 + 7 AND g.y * 12 + 18
+      WHERE isfinite(a.v) GROUP BY a.m, g),
+w AS (SELECT m, {", ".join(f"max(r) FILTER (g = '{s}_{v}') AS {s}_{v}" for s in ("small", "big") for v in ("low", "neutral", "high"))}
+      FROM r GROUP BY m HAVING count(*) = 6)
+SELECT make_date((m - 1) // 12, (m - 1) % 12 + 1, 1) AS month, COLUMNS(* EXCLUDE (m)),
+  (small_low + small_neutral + small_high - big_low - big_neutral - big_high) / 3 AS smb,
+  (small_high + big_high - small_low - big_low) / 2 AS hml
+FROM w
+"""
+
 STOCK_LONG_TERM_RISK_SQL = f"""
 WITH p AS (SELECT stock_id, date, date_trunc('month', date) AS m, stock_return AS v FROM ({CLEAN_SECURITY_RETURNS_SQL})
            QUALIFY row_number() OVER (PARTITION BY stock_id, date_trunc('month', date) ORDER BY date DESC) = 1),
@@ -723,6 +747,7 @@ SQL_BY_QUERY = {
     "point_in_time_dataset": POINT_IN_TIME_DATASET_SQL,
     "signal_rank_correlations": SIGNAL_RANK_CORRELATIONS_SQL,
     "stock_factor_exposures": STOCK_FACTOR_EXPOSURES_SQL,
+    "size_value_factor_returns": SIZE_VALUE_FACTOR_RETURNS_SQL,
     "stock_long_term_risk": STOCK_LONG_TERM_RISK_SQL,
     "stock_return_arrays": STOCK_RETURN_ARRAYS_SQL,
     "security_feed_summary": SECURITY_FEED_SUMMARY_SQL,
