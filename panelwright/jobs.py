@@ -10,14 +10,17 @@ executor never forces the cleaning stages to run again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelwright.operators.panel import pivot_to_arrays
 from panelwright.plans import factors as FR
 from panelwright.plans import features as FT
 from panelwright.plans import fundamentals as FN
 from panelwright.plans import linked as LK
+from panelwright.plans import peers as PR
 from panelwright.plans import point_in_time as PT
 from panelwright.plans import quality as QA
+from panelwright.plans import return_model as RM
 from panelwright.plans import securities as SC
 from panelwright.plans import signals as SG
 from panelwright.plans import size_value as SV
@@ -379,6 +382,40 @@ def long_short_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFram
     return SG.long_short_momentum_backtest(panel)
 
 
+def _model_strategy(spark: SparkSession, data_dir: str, panel: DataFrame, output: str) -> DataFrame:
+    """Backtest of the forecasts for a checkpointed panel; forecasts and weights are written below ``output``."""
+    funds, items = FN.clean_fundamentals_with_items(_fundamentals(spark, data_dir))
+    rows = materialize(RM.return_targets(FT.ranked_feature_panel(panel, funds, items), panel))
+    parquet_sink(RM.return_forecasts(rows), f"{output}/forecasts", ["month_index", "stock_id"])
+    forecasts = spark.read.parquet(escape_glob(f"{output}/forecasts"))
+    held = SG.ranked_portfolio(forecasts.withColumnRenamed("forecast", "signal"))
+    parquet_sink(held, f"{output}/weights", ["month_index", "stock_id"])
+    return SG.portfolio_returns(spark.read.parquet(escape_glob(f"{output}/weights")))
+
+
+def model_strategy_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Monthly returns of trading on return forecasts that are learned anew each month from the last 120.
+
+    Forecasts and portfolio weights per stock and month are written as Parquet
+    below ``output``, in ``forecasts`` and ``weights``.
+    """
+    panel = materialize(SC.clean_security_returns(_security(spark, data_dir), sort=False))
+    return _model_strategy(spark, data_dir, panel, output or scratch_path(spark, "model_strategy"))
+
+
+def strategy_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, risk and market dependence of the momentum and the model strategy at several costs."""
+    panel = materialize(SC.clean_security_returns(_security(spark, data_dir), sort=False))
+    momentum = SG.long_short_momentum_backtest(panel).withColumn("strategy", F.lit("momentum"))
+    model = _model_strategy(spark, data_dir, panel, scratch_path(spark, "model_strategy")).withColumn("strategy", F.lit("model"))
+    return SG.strategy_performance(momentum.unionByName(model), FR.factor_regime_features(_factors(spark, data_dir)))
+
+
+def stock_return_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stock, the ten others whose market-adjusted monthly returns are most correlated with its own."""
+    return PR.return_peers(PR.monthly_excess_returns(market_adjusted_returns(spark, data_dir)))
+
+
 # ------------------------------------------------------- single regime series
 # Each selects one feature of the shared regime plan, on complete dates.
 

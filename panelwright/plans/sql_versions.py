@@ -686,6 +686,17 @@ x AS (SELECT stock_id, date, m, {", ".join(f"CASE WHEN isfinite({c}) THEN round(
 SELECT stock_id, date, {_CENTRED_RANKS}, {" + ".join(f"({c} IS NULL)::BIGINT" for c in _CHARACTERISTICS)} AS n_missing FROM x
 """
 
+STOCK_RETURN_PEERS_SQL = f"""
+WITH r AS (SELECT stock_id, year(date) * 12 + month(date) AS m, excess_return AS v FROM ({MARKET_ADJUSTED_RETURNS_SQL})
+           QUALIFY row_number() OVER (PARTITION BY stock_id, year(date) * 12 + month(date) ORDER BY date DESC) = 1),
+f AS (SELECT * FROM r WHERE isfinite(v)),
+c AS (SELECT a.stock_id, b.stock_id AS peer_id, count(*)::BIGINT AS n_months, corr(a.v, b.v) AS correlation
+      FROM f a JOIN f b ON a.m = b.m AND a.stock_id <> b.stock_id GROUP BY ALL
+      HAVING count(*) >= 24 AND min(a.v) < max(a.v) AND min(b.v) < max(b.v))
+SELECT stock_id, row_number() OVER (PARTITION BY stock_id ORDER BY round(correlation, 10) DESC, peer_id)::BIGINT AS peer_rank,
+  peer_id, n_months, correlation FROM c QUALIFY peer_rank <= 10
+"""
+
 
 # Query name -> SQL, for the jobs restated above.
 SQL_BY_QUERY = {
@@ -752,5 +763,6 @@ SQL_BY_QUERY = {
     "stock_return_arrays": STOCK_RETURN_ARRAYS_SQL,
     "security_feed_summary": SECURITY_FEED_SUMMARY_SQL,
     "ranked_feature_panel": RANKED_FEATURE_PANEL_SQL,
+    "stock_return_peers": STOCK_RETURN_PEERS_SQL,
     "long_short_momentum_backtest": LONG_SHORT_MOMENTUM_BACKTEST_SQL,
 }
