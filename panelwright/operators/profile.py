@@ -60,6 +60,35 @@ def drop_sparse_columns(
     return df.select(*[F.col(f"`{c}`") for c in [*keep, *kept]])
 
 
+def cell_counts(df: DataFrame, cols: Sequence[str], tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """``column_name`` with its non-null ``cells`` after null tokens, and how many are ``integers`` and ``numbers``.
+
+    The counts of several deliveries can be put together: ``column_types`` adds them up.
+    """
+    exprs = []
+    for i, c in enumerate(cols):
+        cell = null_tokens(c, tokens)
+        exprs += [
+            F.count(cell).alias(f"n{i}"),
+            F.count_if(is_integer_text(cell)).alias(f"i{i}"),
+            F.count_if(cell.rlike(NUMBER_PATTERN)).alias(f"d{i}"),
+        ]
+    stack = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', n{i}, i{i}, d{i}" for i, c in enumerate(cols))
+    return df.agg(*exprs).selectExpr(f"stack({len(cols)}, {stack}) as (column_name, cells, integers, numbers)")
+
+
+def column_types(counts: DataFrame, cols: Sequence[str], empty_type: str = "double") -> dict[str, str]:
+    """The type of each column by the ``cell_counts`` of all its deliveries; ``'string'`` without any.
+
+    ``'long'`` if every non-null cell is an integer, else ``'double'`` if every one is a
+    number, else ``'string'``.  An all-null column gets ``empty_type``.
+    """
+    cells, integers, numbers = (F.sum(c) for c in ("cells", "integers", "numbers"))
+    kind = F.when(cells == 0, empty_type).when(integers == cells, "long").when(numbers == cells, "double").otherwise("string")
+    found = dict(map(tuple, counts.groupBy("column_name").agg(kind).collect()))
+    return {c: found.get(c, "string") for c in cols}
+
+
 def infer_column_types(
     df: DataFrame,
     cols: Sequence[str],
@@ -67,33 +96,8 @@ def infer_column_types(
     tokens: Sequence[str] = NULL_TOKENS,
     empty_type: str = "double",
 ) -> dict[str, str]:
-    """One type per text column from all its values, after null tokens.
-
-    ``'long'`` if every non-null cell is an integer, else ``'double'`` if
-    every one is a number, else ``'string'``.  An all-null column gets
-    ``empty_type``; ``text_cols`` are always ``'string'``.
-    """
+    """One type per text column from all its values, as in ``column_types``; ``text_cols`` are always ``'string'``."""
     probe = [c for c in cols if c not in set(text_cols)]
     if not probe:
         return {c: "string" for c in cols}
-    exprs = []
-    for i, c in enumerate(probe):
-        cell = null_tokens(c, tokens)
-        exprs += [
-            F.count(cell).alias(f"n{i}"),
-            F.count_if(is_integer_text(cell)).alias(f"i{i}"),
-            F.count_if(cell.rlike(NUMBER_PATTERN)).alias(f"d{i}"),
-        ]
-    row = df.agg(*exprs).first()
-    types = {}
-    for i, c in enumerate(probe):
-        n, ints, nums = row[f"n{i}"], row[f"i{i}"], row[f"d{i}"]
-        if n == 0:
-            types[c] = empty_type
-        elif ints == n:
-            types[c] = "long"
-        elif nums == n:
-            types[c] = "double"
-        else:
-            types[c] = "string"
-    return {c: types.get(c, "string") for c in cols}
+    return column_types(cell_counts(df, probe, tokens), cols, empty_type)

@@ -84,7 +84,8 @@ def pass_through_types(bound: DataFrame) -> dict[str, str]:
     return infer_column_types(bound, pass_through_columns(bound), TEXT_COLUMNS)
 
 
-def _pass_through(name: str, kind: str) -> Column:
+def pass_through_cell(name: str, kind: str) -> Column:
+    """A pass-through cell as its column's type: an integer, or the text itself."""
     if kind == "long":
         return parse_integer(name).alias(name)
     return null_tokens(name).alias(name)
@@ -135,7 +136,7 @@ def typed_lines(raw: DataFrame, types: dict[str, str] | None = None, keep_raw: S
         meta.append(utc_instant(F.col("delivered"), wall_clock).alias("delivered"))
     extra = []
     if types is not None:
-        extra = [_pass_through(c, types.get(c, "string")) for c in pass_through_columns(bound)]
+        extra = [pass_through_cell(c, types.get(c, "string")) for c in pass_through_columns(bound)]
     raws = [F.col(c).alias(f"raw_{c}") for c in keep_raw]
     parsed = bound.select(*meta, *core_fields(bound), *extra, *raws)
     return parsed.withColumn("reason", validity_reason())

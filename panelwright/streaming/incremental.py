@@ -11,6 +11,7 @@ Layout of a working folder ``root``::
     root/_checkpoint     stream offsets and commits
     root/state           winning lines of every batch
     root/counts          counts of every batch
+    root/cells           counts of every batch's cells by column, for the column types
     root/features        recomputed feature dates of every batch
     root/events          change events of every batch
     root/last_line       last line number of every batch of the change feed
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelwright.operators.panel import dedupe_keep_last, min_history
+from panelwright.operators.profile import cell_counts, column_types
 from panelwright.operators.regime import FEATURE_COLUMNS, regime_features
 from panelwright.operators.summary import delivery_summary, merge_summaries
 from panelwright.plans import factors as FR
@@ -37,21 +39,6 @@ from panelwright.plans import securities as SC
 from panelwright.sources.workspace import materialize
 from panelwright.streaming.batch_log import BatchLog
 
-# Types of the security file's pass-through columns, declared because a
-# stream cannot look at all values first; SICCD is text (codes like 'Z').
-SECURITY_STREAM_TYPES = {
-    "firm_id": "long",
-    "CUSIP": "string",
-    "hdr_CUSIP": "string",
-    "ticker": "string",
-    "TradingSymbol": "string",
-    "PrimaryExch": "string",
-    "SICCD": "string",
-    "NAICS": "long",
-    "ShrOut": "long",
-}
-
-
 def file_stream(
     spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
@@ -91,29 +78,42 @@ def _security_log(root: str) -> BatchLog:
     return BatchLog(f"{root}/state", SC.KEY, SC.ORDER)
 
 
+CELL_COUNTS_SCHEMA = "column_name string, cells long, integers long, numbers long"
+
+
 def latest_security_lines(raw: DataFrame) -> DataFrame:
-    """The latest valid line per stock and date, with types that don't depend on the data."""
-    bound = SC.bind_security(raw)
-    types = {c: SECURITY_STREAM_TYPES.get(c, "string") for c in SC.pass_through_columns(bound)}
-    typed = SC.typed_lines(raw, types)
-    return dedupe_keep_last(typed.where(F.col("reason").isNull()), SC.KEY, SC.ORDER).drop("reason", "delivered")
+    """The latest valid line per stock and date, with pass-through columns as text."""
+    return dedupe_keep_last(SC.typed_lines(raw, {}).where(F.col("reason").isNull()), SC.KEY, SC.ORDER).drop("reason", "delivered")
 
 
 def security_batch_handler(root: str):
-    """Append the winning lines of each batch of raw security lines."""
+    """Append the winning lines of each batch of raw security lines, and what its cells say about column types."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        bound = SC.bind_security(batch)
+        probed = [c for c in SC.pass_through_columns(bound) if c not in SC.TEXT_COLUMNS]
+        if probed:
+            BatchLog(f"{root}/cells").append(cell_counts(bound, probed), batch_id)
         _security_log(root).append(latest_security_lines(batch), batch_id)
 
     return handle
 
 
 def read_security_panel(raw: DataFrame, root: str, min_obs: int = SC.MIN_OBS) -> DataFrame:
-    """The maintained clean panel of a raw extract: winners of stocks with enough history."""
-    schema = latest_security_lines(raw.limit(0)).schema
-    winners = _security_log(root).read(raw.sparkSession, schema)
-    columns = [c for c in SC.bind_security(raw).columns if c not in SC.METADATA]
-    return min_history(winners, "stock_id", "stock_return", min_obs).select(*[F.col(f"`{c}`") for c in columns]).orderBy(*SC.KEY)
+    """The maintained clean panel of a raw extract: winners of stocks with enough history.
+
+    Columns get the types that all cells so far allow, as in the batch job.  Counts of
+    each batch tell them, so no delivery is looked at again.
+    """
+    spark = raw.sparkSession
+    winners = _security_log(root).read(spark, latest_security_lines(raw.limit(0)).schema)
+    bound = SC.bind_security(raw)
+    passed = SC.pass_through_columns(bound)
+    types = column_types(BatchLog(f"{root}/cells").read(spark, T.StructType.fromDDL(CELL_COUNTS_SCHEMA)), passed)
+    columns = [
+        SC.pass_through_cell(c, types[c]).alias(c) if c in passed else F.col(f"`{c}`") for c in bound.columns if c not in SC.METADATA
+    ]
+    return min_history(winners, "stock_id", "stock_return", min_obs).select(*columns).orderBy(*SC.KEY)
 
 
 # ----------------------------------------------------------- fundamentals

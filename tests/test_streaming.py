@@ -185,3 +185,21 @@ def test_utc_day_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert str(day) == "2020-01-01"
+
+
+def test_column_types_follow_all_deliveries(spark):
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "security_months.parquet"))
+    middle = raw.agg(F.percentile_approx("line_no", 0.5)).first()[0]
+    late = F.col("line_no") > middle
+    # Made up for the test: later shares with a fraction, and exchanges that are numbers at first.
+    raw = raw.withColumns({"ShrOut": F.when(late, "10.5").otherwise("7"), "PrimaryExch": F.when(late, "N").otherwise("12")})
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    handle = INC.security_batch_handler(root)
+    handle(raw.where(~late), 0)
+    first = INC.read_security_panel(raw, root)
+    assert (first.schema["ShrOut"].dataType.typeName(), first.schema["PrimaryExch"].dataType.typeName()) == ("long", "long")
+    assert_same_rows(map(tuple, first.collect()), map(tuple, SC.clean_security_returns(raw.where(~late)).collect()))
+    handle(raw.where(late), 1)
+    both, batch = INC.read_security_panel(raw, root), SC.clean_security_returns(raw)
+    assert both.dtypes == batch.dtypes and both.schema["ShrOut"].dataType.typeName() == "string"
+    assert_same_rows(map(tuple, both.collect()), map(tuple, batch.collect()))
