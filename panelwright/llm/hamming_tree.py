@@ -56,18 +56,25 @@ def choose_split(values: np.ndarray, within: int, rng: np.random.Generator) -> t
     return best[1:] if best and best[0] < 0.9 * len(trial) else None
 
 
-def build(sample: np.ndarray, leaves: int, within: int) -> Split | int:
-    """A tree of about this many leaves, numbered from 0."""
-    rng, numbers = np.random.default_rng(0), iter(range(1 << 62))
+def build(sample: np.ndarray, leaves: int, within: int, crowd: int = 1 << 62) -> tuple[Split | int, list[int]]:
+    """A tree of about this many leaves, numbered from 0, and its crowded leaves.
+
+    These hold more than ``crowd`` values of the sample that no vantage point can
+    split, because nearly all lie close together.
+    """
+    rng, numbers, crowded = np.random.default_rng(0), iter(range(1 << 62)), []
 
     def grow(values: np.ndarray, leaves: int) -> Split | int:
-        split = choose_split(values, within, rng) if leaves > 1 and len(values) > 16 else None
-        if not split:
-            return next(numbers)
+        split = choose_split(values, within, rng) if len(values) > (16 if leaves > 1 else crowd) else None
+        if not split or leaves <= 1:
+            leaf = next(numbers)
+            if not split and len(values) > crowd:
+                crowded.append(leaf)
+            return leaf
         inside, outside = sides(values, *split, within)
         return Split(*split, grow(values[inside], leaves // 2), grow(values[outside], leaves - leaves // 2))
 
-    return grow(sample, leaves)
+    return grow(sample, leaves), crowded
 
 
 def route(tree: Split | int, values: np.ndarray, within: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,9 @@ set in their hash.  Documents are linked when their fingerprints differ in few
 bits, and everything reachable over links is one group.  Equal fingerprints are
 searched once: a vantage-point tree over a sample deals the distinct ones into
 shards, boundary values into several, and each shard finds its close pairs
-exactly.  The sample only decides where the shards lie, never a link.
+exactly.  The sample only decides where the shards lie, never a link.  A large family
+of near copies lies too close together for any vantage point to split; its members
+meet at the values one bit away from them, which spreads them over many tasks.
 
 Defined results: NULL text counts as empty.  Texts without words have the
 fingerprint 0 and are grouped like any other.  A group is named after its
@@ -38,6 +40,9 @@ SHARD_SIZE, MAX_SHARDS = 16_384, 4_096
 #: Sampled fingerprints for each shard of the tree.
 SAMPLE_PER_SHARD = 64
 
+#: Sampled fingerprints from which on a shard that can't be split is searched by many tasks.
+CROWD = 2 * SAMPLE_PER_SHARD
+
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The SimHash of a text as an unsigned number."""
@@ -67,13 +72,27 @@ def add_fingerprints(docs: DataFrame, shingle_words: int, key: str, text: str) -
     return rows.mapInArrow(batches, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, code bigint, print bigint")
 
 
+def links_by_neighbour(prints: DataFrame) -> DataFrame:
+    """Links ``(first, second)`` that connect all prints within 2 bits, however close together they lie.
+
+    Two prints differ in at most 2 bits exactly if some value is at most 1 bit away from
+    both.  So each print is sent to its 65 nearest values, and a value links the prints
+    it gets, of which there are never more than 65 different ones.
+    """
+    nearest = F.expr("explode(concat(array(print), transform(sequence(0, 63), i -> print ^ shiftleft(1L, i))))")
+    met = prints.select("print", nearest.alias("value")).groupBy("value").agg(F.collect_set("print").alias("prints"))
+    links = met.where(F.size("prints") > 1).select(F.array_min("prints").alias("first"), F.explode("prints").alias("second"))
+    return links.where("first <> second").distinct()
+
+
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``(first, second)`` that connect all distinct prints within a distance."""
     size = prints.count()
     shards = min(MAX_SHARDS, size // SHARD_SIZE + 1)
     wanted = shards * SAMPLE_PER_SHARD
     sample = prints.orderBy(F.xxhash64("print")).limit(wanted).toArrow()["print"].to_numpy() if shards > 1 else np.empty(0, np.int64)
-    tree = build(sample.view(np.uint64), shards, max_bits)
+    # Only for 2 bits are prints spread by their nearest values; other shards are searched whole.
+    tree, crowded = build(sample.view(np.uint64), shards, max_bits, *[CROWD] * (max_bits == 2))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +104,11 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
         return pa.table({"first": first.view(np.int64), "second": second.view(np.int64)})
 
     dealt = prints.select("print").mapInArrow(deal, "shard bigint, print bigint")
-    return dealt.groupBy("shard").applyInArrow(search, "first bigint, second bigint")
+    if not crowded:
+        return dealt.groupBy("shard").applyInArrow(search, "first bigint, second bigint")
+    dealt = materialize(dealt.withColumn("crowded", F.col("shard").isin(crowded)))
+    links = dealt.where("NOT crowded").drop("crowded").groupBy("shard").applyInArrow(search, "first bigint, second bigint")
+    return links.unionByName(links_by_neighbour(dealt.where("crowded")))
 
 
 def near_duplicates(

@@ -134,6 +134,24 @@ def test_tree_search_links_what_brute_force_links():
     assert np.array_equal(connect(len(values), *links), connect(len(values), first, second))
 
 
+def test_dense_family_is_spread_and_linked_like_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SHARD_SIZE", 256)
+    rng = np.random.default_rng(5)
+    flips = np.uint64(1) << rng.integers(0, 64, (3, 3000)).astype(np.uint64)
+    family = np.uint64(0x123456789ABCDEF0) ^ np.bitwise_xor.reduce(flips, axis=0)
+    values = np.unique(np.concatenate([family, rng.integers(0, 2**64, 500, dtype=np.uint64), family[:50] ^ np.uint64(0xFF << 40)]))
+    spread = []
+    by_neighbour = simhash.links_by_neighbour
+    monkeypatch.setattr(simhash, "links_by_neighbour", lambda prints: spread.append(prints.count()) or by_neighbour(prints))
+    prints = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "print long")
+    links = simhash.close_pairs(prints, 2).toArrow()
+    sides = [np.searchsorted(values, links[c].to_numpy().view(np.uint64)) for c in ("first", "second")]
+    assert spread and spread[0] >= 2000
+    assert (np.bitwise_count(values[sides[0]] ^ values[sides[1]]) <= 2).mean() > 0.5  # others only shorten a chain
+    first, second = np.nonzero(np.triu(np.bitwise_count(values[:, None] ^ values[None]) <= 2, 1))
+    assert np.array_equal(connect(len(values), *sides), connect(len(values), first, second))
+
+
 def test_mixing_follows_weights_and_repeats_itself(spark):
     rows = [(i, "x" * 10, "big" if i % 10 else "small") for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
