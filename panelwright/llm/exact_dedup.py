@@ -24,7 +24,7 @@ from panelwright.sources.workspace import materialize
 BLOCK_BITS = 32_768
 
 #: Largest filter, in blocks of 4 KB: 128 MB.  A fuller filter lets more unique
-#: rows take part in the comparison, which changes no result.
+#: hashes take part in the comparison, which changes no result and moves no texts.
 MAX_BLOCKS = 32_768
 
 #: Filter positions kept for each document.
@@ -46,8 +46,8 @@ def _positions(digest: Column, blocks: int) -> tuple[Column, Column, Column]:
     )
 
 
-def repeated_filter(digests: DataFrame, blocks: int) -> DataFrame:
-    """One bitmap per block with the positions that several rows set.
+def repeated_filter(digests: DataFrame, blocks: int, least: int = 2) -> DataFrame:
+    """One bitmap per block with the positions that at least so many rows set.
 
     ``digests`` has the column ``digest``.  Counts are combined before the
     shuffle, so a text that fills a third of the table sends one row per task.
@@ -57,7 +57,7 @@ def repeated_filter(digests: DataFrame, blocks: int) -> DataFrame:
         digests.select(block.alias("block"), F.explode(F.array(first, second)).alias("position"))
         .groupBy("block", "position")
         .count()
-        .where("count > 1")
+        .where(F.col("count") >= least)
         .groupBy("block")
         .agg(F.bitmap_construct_agg("position").alias("repeated"))
     )
@@ -120,12 +120,23 @@ def duplicate_report(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     return alone.unionByName(compared)
 
 
-def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without exact copies, with all their columns."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("doc_id"), _digest(text).alias("digest"))
+def flag_copies(rows: DataFrame) -> DataFrame:
+    """Add ``maybe_repeated`` to rows with texts: false for nearly all whose ``digest`` is unique.
+
+    The hashes alone are compared first.  A second filter, of those that do repeat,
+    then looks at the texts, so it stays sparse however many unique texts there are.
+    """
     digests = materialize(rows.select("digest"))
     blocks = filter_blocks(digests.count())
-    flagged = flag_repeated(rows, materialize(repeated_filter(digests, blocks)), blocks)
+    possible = flag_repeated(digests, materialize(repeated_filter(digests, blocks)), blocks).where("maybe_repeated")
+    repeated = materialize(possible.groupBy("digest").count().where("count > 1").select("digest"))
+    blocks = filter_blocks(repeated.count())
+    return flag_repeated(rows, materialize(repeated_filter(repeated, blocks, 1)), blocks)
+
+
+def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without exact copies, with all their columns."""
+    flagged = flag_copies(docs.select(F.struct("*").alias("row"), F.col(key).alias("doc_id"), _digest(text).alias("digest")))
     compared = (
         flagged.where("maybe_repeated").groupBy("digest").agg(F.max_by("row", F.struct("doc_id")).alias("row"))
     )

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -134,6 +135,17 @@ def test_tree_search_links_what_brute_force_links():
     assert np.array_equal(connect(len(values), *links), connect(len(values), first, second))
 
 
+def test_unique_texts_stay_in_place_when_the_filter_of_all_hashes_is_full(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_BLOCKS", 1)
+    texts = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 1000 > 1, F.col("id")).otherwise(F.col("id") % 1000).cast("string").alias("text"))
+    digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"))
+    full = exact_dedup.flag_repeated(digests, exact_dedup.repeated_filter(digests, 1), 1)
+    assert full.where("maybe_repeated").count() > 40_000
+    assert 120 <= exact_dedup.flag_copies(digests).where("maybe_repeated").count() < 200
+    kept = exact_dedup.drop_exact_copies(texts)
+    assert kept.count() == 60_000 - 118 and kept.where("text IN ('0', '1')").agg(F.min("doc_id")).first()[0] == 59_000
+
+
 def test_dense_family_is_spread_and_linked_like_brute_force(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SHARD_SIZE", 256)
     rng = np.random.default_rng(5)
