@@ -117,3 +117,22 @@ def test_peers_over_several_blocks(spark, monkeypatch):
     assert [r[:4] for r in got] == [r[:4] for r in expected]
     np.testing.assert_allclose([r[4] for r in got], [r[4] for r in expected], atol=1e-9)
     assert return_peers(spark.createDataFrame(table).limit(0)).count() == 0
+
+
+def test_peers_by_parts_of_the_calendar(spark, monkeypatch):
+    """Short histories spread over many years: parts that never meet are left out, and no pair is lost."""
+    monkeypatch.setattr("panelwright.plans.peers.BLOCK_SIZE", 6)
+    rng = np.random.default_rng(8)
+    rows = [(s, m, float(v)) for s in range(60) for m, v in enumerate(rng.normal(size=40), 7 * (s * 13 % 60))]
+    table = pd.DataFrame(rows, columns=["stock_id", "month", "value"])
+    wide = table.pivot(index="month", columns="stock_id", values="value")
+    together = wide.corr(min_periods=24).round(10)
+    expected = {}
+    for s in wide:
+        others = together[s].drop(s).dropna()
+        expected[s] = sorted(others.index, key=lambda p: (-others[p], p))[:10]
+    found = return_peers(spark.createDataFrame(table))
+    got = {}
+    for r in sorted(found.collect()):
+        got.setdefault(r.stock_id, []).append(r.peer_id)
+    assert got == {s: p for s, p in expected.items() if p}
