@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,37 @@ def centred_rank(value: str, group: Sequence[str]) -> Column:
     return F.when(F.col(value).isNull() | (n == 1), 0.0).otherwise((rank - 1) / (n - 1) - 0.5)
 
 
+def mean_ranks(values: np.ndarray) -> np.ndarray:
+    """Rank of each value from 0; equal values share the mean of their ranks."""
+    order = np.argsort(values, kind="stable")
+    ascending = values[order]
+    first = np.flatnonzero(np.r_[True, ascending[1:] != ascending[:-1]])[: len(values)]
+    ties = np.diff(np.r_[first, len(values)])
+    ranks = np.empty(len(values))
+    ranks[order] = np.repeat(first + (ties - 1) / 2, ties)
+    return ranks
+
+
+def with_centred_ranks(rows: DataFrame, columns: Sequence[str], month: str) -> DataFrame:
+    """Replace each column by its ``centred_rank`` within the month.
+
+    Windows would sort the rows once for each column and hold them each time; here a
+    month's stocks are brought together once for all columns.
+    """
+
+    def ranked(stocks: pa.Table) -> pa.Table:
+        for name in columns:
+            values = stocks[name].to_numpy()
+            present = ~np.isnan(values)
+            n, ranks = np.count_nonzero(present), np.zeros(len(values))
+            if n > 1:
+                ranks[present] = mean_ranks(values[present]) / (n - 1) - 0.5
+            stocks = stocks.set_column(stocks.column_names.index(name), name, pa.array(ranks))
+        return stocks
+
+    return rows.groupBy(month).applyInArrow(ranked, rows.schema)
+
+
 def ranked_feature_panel(panel: DataFrame, fundamentals: DataFrame, items: Sequence[str]) -> DataFrame:
     """Per stock and calendar month: seven characteristics as centred ranks, and how many are missing.
 
@@ -68,6 +101,5 @@ def ranked_feature_panel(panel: DataFrame, fundamentals: DataFrame, items: Seque
         *[F.round(finite_or_null(raw[c]), 10).alias(c) for c in CHARACTERISTICS],
     )
     missing = sum(F.col(c).isNull().cast("long") for c in CHARACTERISTICS)
-    return values.select(
-        "stock_id", "date", *[centred_rank(c, ["_month"]).alias(c) for c in CHARACTERISTICS], missing.alias("n_missing")
-    )
+    ranked = with_centred_ranks(values.withColumn("n_missing", missing), CHARACTERISTICS, "_month")
+    return ranked.select("stock_id", "date", *CHARACTERISTICS, "n_missing")

@@ -41,3 +41,14 @@ def test_jobs_on_a_shared_panel_do_not_move_it_by_stock(spark):
             assert "hashpartitioning(stock_id" not in plan and "Bucketed: true" in plan
     finally:
         spark.sql("DROP TABLE shared_stock_panel")
+
+
+def test_all_ranks_of_a_month_take_one_sort(spark):
+    rows = [(1, 3.0, None), (1, 1.0, 2.0), (1, 1.0, 5.0), (2, 7.0, None)]
+    table = spark.createDataFrame(rows, "m int, x double, y double")
+    ranked = FT.with_centred_ranks(table, ["x", "y"], "m")
+    assert sorted(map(tuple, ranked.collect())) == [(1, -0.25, -0.5), (1, -0.25, 0.5), (1, 0.5, 0.0), (2, 0.0, 0.0)]
+    panel = spark.sql("SELECT 1L AS stock_id, DATE'2000-01-31' AS date, 0.1D AS stock_return, 5.0D AS price, '12345678' AS CUSIP, 10L AS ShrOut")
+    firms = spark.sql("SELECT '123456789' AS cusip, DATE'1999-12-31' AS date, 1.0D AS ceq, 1.0D AS ib, 2.0D AS at, 1.0D AS lt")
+    plan = FT.ranked_feature_panel(panel, firms, ["ceq", "ib", "at", "lt"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "rank(" not in plan  # a window for each column would hold the month again and again
