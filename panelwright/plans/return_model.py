@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.parse import finite_or_null
-from panelwright.plans.features import CHARACTERISTICS, centred_rank
+from panelwright.plans.features import CHARACTERISTICS, with_centred_ranks
 from panelwright.plans.securities import monthly_momentum, next_month_return
 
 #: Months of training rows before a forecast, and the first month with a forecast.
@@ -34,8 +34,9 @@ def return_targets(features: DataFrame, panel: DataFrame) -> DataFrame:
     following = next_month_return(panel).select("stock_id", "date", F.round(finite_or_null(F.col("next_return")), 10).alias("_next"))
     held = monthly_momentum(panel).select("stock_id", "month_index", "following_return")
     rows = features.join(following, ["stock_id", "date"], "left").withColumn("month_index", F.year("date") * 12 + F.month("date"))
-    target = F.when(F.col("_next").isNotNull(), centred_rank("_next", ["month_index"]))
-    return rows.withColumn("target", target).drop("_next").join(held, ["stock_id", "month_index"], "left")
+    ranked = with_centred_ranks(rows.withColumn("target", F.col("_next")), ["target"], "month_index")
+    target = F.when(F.col("_next").isNotNull(), F.col("target"))
+    return ranked.withColumn("target", target).drop("_next").join(held, ["stock_id", "month_index"], "left")
 
 
 def monthly_coefficients(
