@@ -20,7 +20,7 @@ from panelwright.plans import linked as LK
 from panelwright.plans import securities as SC
 from panelwright.plans.refresh import SUMMARY_SCHEMA, refresh_dataset
 from panelwright.sources.files import csv_scan, parquet_sink
-from panelwright.sources.workspace import materialize
+from panelwright.sources.workspace import store
 
 
 def vendor_lines(
@@ -29,11 +29,11 @@ def vendor_lines(
     """The file's lines as delivered, with their position as ``line_no``.
 
     Fails naming the file and the required columns it lacks.  The lines are
-    checkpointed, which fixes their positions for every later step.
+    written as Parquet, which fixes their positions for every later step.
     """
     lines = csv_scan(spark, path, multi_line=multi_line, order_column="line_no")
     H.require_columns(H.bound_names([c for c in lines.columns if c != "line_no"], aliases), required, path)
-    return materialize(lines)
+    return store(lines)
 
 
 #: What binds the columns of each dataset's file, and the columns it must have.
