@@ -7,6 +7,7 @@ import tempfile
 
 from panelwright.sources.files import csv_scan, escape_glob, parquet_sink
 from panelwright.sources.security_csv import read_security_csv
+from panelwright.sources.workspace import store
 
 
 def _write(folder, text):
@@ -211,3 +212,11 @@ def test_vendor_file_without_required_columns_is_named(spark):
     _write(folder, "PERMNO,MthPrc\n1,2\n")
     with pytest.raises(ValueError, match="prices lacks the columns date, stock_return"):
         vendor_lines(spark, folder, SECURITY_ALIASES, SECURITY_REQUIRED)
+
+
+def test_stored_rows_keep_their_headers_and_leave_unused_columns_unread(spark):
+    table = spark.sql("SELECT named_struct('file', 'a', 'row', 1L) AS line_no, 'x' AS ` Mth Ret,`, CAST(NULL AS STRING) AS `a.b`")
+    stored = store(table)
+    assert stored.columns == table.columns and stored.collect() == table.collect()
+    plan = stored.select("line_no")._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet [c0#" in plan and "c1#" not in plan
