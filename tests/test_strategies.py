@@ -67,6 +67,15 @@ def test_model_strategy_matches_plain_version(spark, folder):
     np.testing.assert_allclose(actual.to_numpy(float), np.array(expected, float), atol=1e-9)
 
 
+def test_rank_correlations_do_not_copy_rows_by_signal(spark):
+    rows = [(s, x, y, z) for s, x, y, z in [(1, 1.0, 0.1, 2.0), (2, 5.0, 0.2, 2.0), (3, 3.0, 0.3, None), (4, None, 0.4, None), (5, 9.0, None, 1.0)]]
+    table = spark.createDataFrame(rows, "stock_id long, x double, next_return double, z double").selectExpr("*", "DATE'2000-01-31' AS date")
+    found = SG.signal_rank_correlations(table, ["x", "z"])
+    got = {r.signal: (r.n_stocks, r.rank_correlation) for r in found.collect()}
+    assert got == {"x": (3, pytest.approx(0.5)), "z": (2, None)}
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_forecast_without_earlier_rows(spark):
     columns = "stock_id long, month_index int, date date, x double, target double, following_return double"
     rows = spark.sql("SELECT 1L, 24001, DATE'2000-01-31', 0.5D, 0.0D, 0.1D UNION ALL SELECT 1L, 24002, DATE'2000-02-29', 0.5D, NULL, 0.1D")
