@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelwright.plans import fundamentals as FN
 from panelwright.plans import securities as SC
 from panelwright.plans.linked import firm_prefix
+from panelwright.sources.workspace import store
 
 # Items a statement line carries that are text in the raw file.
 TEXT_ITEMS = ("curcd", "indfmt", "costat")
@@ -45,9 +46,10 @@ def point_in_time_dataset(securities: DataFrame, fundamentals: DataFrame, items:
     ``known_at``, the largest date wins, then the largest cusip, then the
     latest line.  ``items`` defaults to every numeric item of the file.
 
-    Two steps keep re-sent statements from multiplying rows: the firm-date is
-    chosen by the first delivery of each, one row per firm-date, and its line
-    by one ordered pass over the deliveries of that firm-date.
+    Two steps keep re-sent statements from multiplying rows.  Each row meets all
+    firm-dates of its firm at once, in one array with the first delivery of each, and
+    takes the latest it could know.  The line comes from one ordered pass over the
+    deliveries of that firm-date.  Either file is parsed once.
     """
     rows = first_deliveries(securities)
     if items is None:
@@ -58,31 +60,26 @@ def point_in_time_dataset(securities: DataFrame, fundamentals: DataFrame, items:
         "cusip", F.col("date").alias("fund_date"), SC.utc_instant(F.col("delivered"), wall_clock).alias("_at"),
         F.struct(F.col(FN.ORDER), *[F.col(f"`{c}`") for c in items]).alias("_line"),
     )
-    firm_dates = lines.groupBy("cusip", "fund_date").agg(F.min("_at").alias("_first")).select(
-        F.substring("cusip", 1, 8).alias("_cusip8"), "cusip", "fund_date", "_first"
+    # One delivery time of a firm-date keeps only its last line.
+    latest = store(lines.groupBy("cusip", "fund_date", "_at").agg(F.max_by("_line", f"_line.{FN.ORDER}").alias("_line")))
+    firm_dates = latest.groupBy("cusip", "fund_date").agg(F.min("_at").alias("first"))
+    firms = firm_dates.groupBy(F.substring("cusip", 1, 8).alias("_firm")).agg(
+        F.collect_list(F.struct("fund_date", "cusip", "first")).alias("_firm_dates")
     )
-    usable = (F.col("fund_date") <= F.col("date")) & (F.col("_first") <= F.col("known_at"))
-    chosen = (
-        rows.where(F.col("_cusip8").isNotNull()).join(firm_dates, "_cusip8")
-        .where(usable)
-        .groupBy("stock_id", "date")
-        .agg(F.max(F.struct("fund_date", "cusip")).alias("_firm"))
+    # No CUSIP begins with a space: rows without one match nothing and are dealt by stock.
+    firm = F.coalesce("_cusip8", F.concat(F.lit(" "), F.col("stock_id").cast("string")))
+    known = F.filter("_firm_dates", lambda s: (s["fund_date"] <= F.col("date")) & (s["first"] <= F.col("known_at")))
+    chosen = rows.withColumn("_firm", firm).join(firms, "_firm", "left").withColumn("_known", F.array_max(known))
+    keyed = chosen.select(
+        "_firm", *rows.drop("_cusip8").columns, F.col("_known.cusip").alias("cusip"), F.col("_known.fund_date").alias("fund_date"),
+        F.col("known_at").alias("_at"),
     )
-    rows = rows.drop("_cusip8").join(chosen, list(SC.KEY), "left").select(
-        "*", F.col("_firm.cusip").alias("cusip"), F.col("_firm.fund_date").alias("fund_date")
-    ).drop("_firm")
-    out = ["stock_id", "date", "known_at", "stock_return", "n_history", "cusip", "fund_date"]
-    line_type = lines.schema["_line"].dataType
 
     # Deliveries and rows of one firm-date in order of time; each row takes the
-    # largest line so far.  One delivery time keeps only its last line.
-    latest = lines.groupBy("cusip", "fund_date", "_at").agg(F.max_by("_line", f"_line.{FN.ORDER}").alias("_line"))
-    events = latest.unionByName(
-        rows.where(F.col("cusip").isNotNull()).withColumn("_at", F.col("known_at")), allowMissingColumns=True
-    )
-    so_far = Window.partitionBy("cusip", "fund_date").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # largest line so far.
+    events = keyed.unionByName(latest.withColumn("_firm", F.substring("cusip", 1, 8)), allowMissingColumns=True)
+    firm_date = Window.partitionBy("_firm", "cusip", "fund_date")
+    so_far = firm_date.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     matched = events.withColumn("_line", F.max_by("_line", f"_line.{FN.ORDER}").over(so_far)).where(F.col("stock_id").isNotNull())
-    without = rows.where(F.col("cusip").isNull()).withColumn("_line", F.lit(None).cast(line_type))
-    return matched.select(*out, "_line").unionByName(without.select(*out, "_line")).select(
-        *out, *[F.col(f"_line.`{c}`").alias(c) for c in items]
-    )
+    out = ["stock_id", "date", "known_at", "stock_return", "n_history", "cusip", "fund_date"]
+    return matched.select(*out, *[F.col(f"_line.`{c}`").alias(c) for c in items])
