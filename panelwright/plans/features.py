@@ -27,6 +27,7 @@ CHARACTERISTICS = ("size", "book_to_market", "profitability", "leverage", "momen
 def market_characteristics(panel: DataFrame) -> DataFrame:
     """Per stock and calendar month, on its last date: size, momentum, reversal and volatility.
 
+    ``next_return`` and ``following_return`` are the first and the last return of the next month.
     All of them come from windows over a stock's rows, so a panel that is already
     dealt by stock is not moved.
     """
@@ -38,6 +39,7 @@ def market_characteristics(panel: DataFrame) -> DataFrame:
     return monthly.select(
         "stock_id", "date", "stock_return", "CUSIP", F.when(F.col("size") > 0, F.col("size")).alias("size"),
         "momentum", F.col("stock_return").alias("reversal"), F.col("vol_12m").alias("volatility"),
+        "next_return", "following_return",
     )
 
 
@@ -80,15 +82,16 @@ def with_centred_ranks(rows: DataFrame, columns: Sequence[str], month: str) -> D
     return rows.groupBy(month).applyInArrow(ranked, rows.schema)
 
 
-def ranked_feature_panel(panel: DataFrame, fundamentals: DataFrame, items: Sequence[str]) -> DataFrame:
-    """Per stock and calendar month: seven characteristics as centred ranks, and how many are missing.
+def characteristic_values(panel: DataFrame, fundamentals: DataFrame, items: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Per stock and calendar month: the seven characteristics before they are ranked.
 
     Accounting items are those of the firm's latest statement.  An item that is not
-    among ``items`` is missing everywhere.
+    among ``items`` is missing everywhere.  ``keep`` names further columns of
+    ``market_characteristics`` to keep.
     """
     market = market_characteristics(panel)
     carry = ["size", "momentum", "reversal", "volatility"]
-    rows = returns_with_fundamentals(market, fundamentals, [c for c in ITEMS if c in items], carry=carry)
+    rows = returns_with_fundamentals(market, fundamentals, [c for c in ITEMS if c in items], carry=[*carry, *keep])
     item = {c: F.col(c).cast("double") if c in items else F.lit(None).cast("double") for c in ITEMS}
     assets = F.when(item["at"] > 0, item["at"])
     raw = {c: F.col(c) for c in carry} | {
@@ -96,10 +99,12 @@ def ranked_feature_panel(panel: DataFrame, fundamentals: DataFrame, items: Seque
         "profitability": F.try_divide(item["ib"], assets),
         "leverage": F.try_divide(item["lt"], assets),
     }
-    values = rows.select(
-        "stock_id", "date", F.trunc("date", "month").alias("_month"),
-        *[F.round(finite_or_null(raw[c]), 10).alias(c) for c in CHARACTERISTICS],
-    )
+    return rows.select("stock_id", "date", *keep, *[F.round(finite_or_null(raw[c]), 10).alias(c) for c in CHARACTERISTICS])
+
+
+def ranked_feature_panel(panel: DataFrame, fundamentals: DataFrame, items: Sequence[str]) -> DataFrame:
+    """Per stock and calendar month: seven characteristics as centred ranks, and how many are missing."""
+    values = characteristic_values(panel, fundamentals, items).withColumn("_month", F.trunc("date", "month"))
     missing = sum(F.col(c).isNull().cast("long") for c in CHARACTERISTICS)
     ranked = with_centred_ranks(values.withColumn("n_missing", missing), CHARACTERISTICS, "_month")
     return ranked.select("stock_id", "date", *CHARACTERISTICS, "n_missing")

@@ -7,7 +7,8 @@
   both panels are unioned, ordered by date within each 8-character CUSIP,
   and every panel row takes the last fundamentals row seen so far.  This
   is one shuffle by CUSIP, no range predicate and no pair explosion; each
-  CUSIP holds at most one row per date on either side.
+  CUSIP holds at most one row per date on either side.  Rows without a CUSIP
+  go the same way, dealt by stock, so that the panel is worked out once.
 """
 
 from __future__ import annotations
@@ -64,13 +65,15 @@ def returns_with_fundamentals(
     items = list(items)
     payload = ["cusip", "fund_date", *items]
     carry = [c for c in carry if c not in ("stock_id", "date", "stock_return")]
-    left = panel.select("stock_id", "date", "stock_return", *carry, firm_prefix().alias("_cusip8"))
+    # No CUSIP begins with a space: rows without one match nothing and are dealt by stock.
+    firm = F.coalesce(firm_prefix(), F.concat(F.lit(" "), F.col("stock_id").cast("string")), F.lit(" "))
+    left = panel.select("stock_id", "date", "stock_return", *carry, firm.alias("_cusip8"))
     carried = [left.schema[c] for c in carry]
     right = fundamentals.select(
         F.substring("cusip", 1, 8).alias("_cusip8"),
         F.col("date"),
         F.struct(F.col("cusip"), F.col("date").alias("fund_date"), *[F.col(f"`{c}`") for c in items]).alias("_fund"),
-    )
+    ).where(~F.col("_cusip8").startswith(" "))
     events = left.select(
         "_cusip8", "date", F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_tie"),
         "stock_id", "stock_return", *carry, F.lit(None).cast(right.schema["_fund"].dataType).alias("_fund"),
@@ -87,14 +90,8 @@ def returns_with_fundamentals(
         .orderBy("date", "_kind", "_tie")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = events.where(F.col("_cusip8").isNotNull()).withColumn(
-        "_asof", F.last("_fund", ignorenulls=True).over(w)
-    ).where(F.col("_kind") == 1)
-    unmatched = left.where(F.col("_cusip8").isNull()).select(
-        "stock_id", "date", "stock_return", *carry, F.lit(None).cast(right.schema["_fund"].dataType).alias("_asof")
-    )
-    joined = matched.select("stock_id", "date", "stock_return", *carry, "_asof").unionByName(unmatched)
-    return joined.select(
+    matched = events.withColumn("_asof", F.last("_fund", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
+    return matched.select(
         "stock_id", "date", "stock_return", *carry, *[F.col(f"_asof.`{c}`").alias(c) for c in payload]
     )
 

@@ -17,26 +17,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.parse import finite_or_null
-from panelwright.plans.features import CHARACTERISTICS, with_centred_ranks
-from panelwright.plans.securities import monthly_momentum, next_month_return
+from panelwright.plans.features import CHARACTERISTICS, characteristic_values, with_centred_ranks
 
 #: Months of training rows before a forecast, and the first month with a forecast.
 TRAIN_MONTHS, FIRST_FORECAST = 120, "2000-01-01"
 
 
-def return_targets(features: DataFrame, panel: DataFrame) -> DataFrame:
-    """The feature rows with ``month_index``, ``target`` and ``following_return``.
+def return_targets(panel: DataFrame, fundamentals: DataFrame, items: Sequence[str]) -> DataFrame:
+    """Ranked characteristics per stock and month, with ``month_index``, ``target`` and ``following_return``.
 
     The target is the rank of the next month's first return among the month's stocks,
     NULL where that return is missing or infinite.  ``following_return`` is the next
-    month's last return, which a position held over that month earns.
+    month's last return, which a position held over that month earns.  Both come from
+    the windows that make the characteristics, so the panel is not joined with itself.
     """
-    following = next_month_return(panel).select("stock_id", "date", F.round(finite_or_null(F.col("next_return")), 10).alias("_next"))
-    held = monthly_momentum(panel).select("stock_id", "month_index", "following_return")
-    rows = features.join(following, ["stock_id", "date"], "left").withColumn("month_index", F.year("date") * 12 + F.month("date"))
-    ranked = with_centred_ranks(rows.withColumn("target", F.col("_next")), ["target"], "month_index")
-    target = F.when(F.col("_next").isNotNull(), F.col("target"))
-    return ranked.withColumn("target", target).drop("_next").join(held, ["stock_id", "month_index"], "left")
+    values = characteristic_values(panel, fundamentals, items, keep=["next_return", "following_return"])
+    target = F.round(finite_or_null(F.col("next_return")), 10)
+    rows = values.select(
+        "stock_id", "date", (F.year("date") * 12 + F.month("date")).alias("month_index"), *CHARACTERISTICS,
+        target.alias("target"), target.isNotNull().alias("_known"), "following_return",
+    )
+    ranked = with_centred_ranks(rows, [*CHARACTERISTICS, "target"], "month_index")
+    return ranked.withColumn("target", F.when(F.col("_known"), F.col("target"))).drop("_known")
 
 
 def monthly_coefficients(

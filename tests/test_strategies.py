@@ -67,6 +67,21 @@ def test_model_strategy_matches_plain_version(spark, folder):
     np.testing.assert_allclose(actual.to_numpy(float), np.array(expected, float), atol=1e-9)
 
 
+def test_forecast_rows_read_the_panel_once(spark):
+    panel = spark.createDataFrame(
+        [(1, "2000-01-31", 0.2, "ABCDEF12"), (1, "2000-02-10", 0.1, "ABCDEF12"), (1, "2000-02-28", 0.5, "ABCDEF12"),
+         (2, "2000-01-31", 0.4, None), (2, "2000-02-28", 0.3, None)],
+        "stock_id long, date string, stock_return double, CUSIP string",
+    ).selectExpr("stock_id", "CAST(date AS DATE) AS date", "stock_return", "5.0D AS price", "CUSIP", "10L AS ShrOut")
+    firms = spark.sql("SELECT 'ABCDEF129' AS cusip, DATE'1999-12-31' AS date, 1.0D AS ceq, 1.0D AS ib, 2.0D AS at, 1.0D AS lt")
+    rows = RM.return_targets(panel, firms, ["ceq", "ib", "at", "lt"])
+    assert sorted((r.stock_id, r.month_index, r.target, r.following_return) for r in rows.collect()) == [
+        (1, 24001, -0.5, 0.5), (1, 24002, None, None), (2, 24001, 0.5, 0.3), (2, 24002, None, None),
+    ]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("LogicalRDD" in line and "CUSIP" in line for line in plan.splitlines()) == 1
+
+
 def test_rank_correlations_do_not_copy_rows_by_signal(spark):
     rows = [(s, x, y, z) for s, x, y, z in [(1, 1.0, 0.1, 2.0), (2, 5.0, 0.2, 2.0), (3, 3.0, 0.3, None), (4, None, 0.4, None), (5, 9.0, None, 1.0)]]
     table = spark.createDataFrame(rows, "stock_id long, x double, next_return double, z double").selectExpr("*", "DATE'2000-01-31' AS date")
