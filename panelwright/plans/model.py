@@ -59,14 +59,11 @@ def model_dataset(securities: DataFrame, fundamentals: DataFrame, factors: DataF
     """
     rows = point_in_time_dataset(securities, fundamentals, items=["ni", "at", "lt"])
     in_time = _month_number(F.col("known_at")) - _month_number(F.col("date")) <= DELIVERY_MONTHS
-    panel = materialize(rows.where(in_time).select("stock_id", "date", "stock_return", "ni", "at", "lt"))
+    panel = rows.where(in_time).select("stock_id", "date", "stock_return", "ni", "at", "lt")
     first_copies = factors.withColumn(FR.ORDER, -F.col(FR.ORDER))
     market = FR.factor_regime_features_lagged(materialize(FR.factor_returns_clean(first_copies)))
-    carry = ["next_return", "ni", "at", "lt"]
-    with_target = SC.next_month_return(panel, carry=carry[1:])
-    return LK.returns_with_regime(with_target, market, carry).join(
-        SC.stock_momentum(panel, skip=2), ["stock_id", "date"], "left"
-    )
+    known = SC.with_next_return_and_momentum(panel, skip=2)
+    return LK.returns_with_regime(known, market, ["next_return", "ni", "at", "lt", "momentum"])
 
 
 def model_features(dataset: DataFrame) -> dict[str, Column]:

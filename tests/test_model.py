@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwright.plans import model as MD
+from panelwright.plans import securities as SC
+from tests.conftest import assert_same_rows
 
 
 def _dataset(spark, months=60, stocks=40, seed=7):
@@ -53,6 +55,24 @@ def test_held_out_signals_beat_base_rate(spark):
     assert strong["hit_rate"] > strong["base_rate"] + 0.2
 
 
+def test_next_return_and_momentum_take_no_join(spark):
+    """Made-up stocks with gaps, two dates in some months and an infinite return."""
+    rng = random.Random(5)
+    rows = []
+    for m in range(80):
+        for s in range(6):
+            for day in (10, 25) if (m + s) % 7 == 0 else (20,):
+                if rng.random() > 0.04:
+                    rows.append((s, dt.date(2001 + m // 12, m % 12 + 1, day), math.inf if (s, m) == (2, 30) else rng.uniform(-0.2, 0.2)))
+    panel = spark.createDataFrame(rows, "stock_id long, date date, stock_return double")
+    got = SC.with_next_return_and_momentum(panel, skip=2)
+    expected = SC.next_month_return(panel).join(SC.stock_momentum(panel, skip=2), ["stock_id", "date"])
+    columns = ["stock_id", "date", "stock_return", "next_return", "momentum"]
+    assert got.where("momentum IS NOT NULL").count() > 50
+    assert_same_rows(map(tuple, got.select(columns).collect()), map(tuple, expected.select(columns).collect()))
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _deliveries(spark, after=None):
     """Made-up tables: 30 stocks over 60 months, each month delivered in the next one.
 
