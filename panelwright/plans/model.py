@@ -31,7 +31,7 @@ from panelwright.functions.parse import finite_or_null, finite_ratio
 from panelwright.plans import factors as FR
 from panelwright.plans import linked as LK
 from panelwright.plans import securities as SC
-from panelwright.plans.point_in_time import point_in_time_dataset
+from panelwright.plans.point_in_time import first_deliveries, with_known_statements
 from panelwright.sources.workspace import materialize
 
 TRAIN_MONTHS = 120
@@ -56,13 +56,14 @@ def model_dataset(securities: DataFrame, fundamentals: DataFrame, factors: DataF
 
     Momentum leaves out the two latest months, which may not have arrived yet.
     Factor lines carry no delivery time: their first copy counts, one date later.
+    Target and momentum are taken while the rows are still dealt by stock, before they
+    are dealt by firm for the statements.
     """
-    rows = point_in_time_dataset(securities, fundamentals, items=["ni", "at", "lt"])
     in_time = _month_number(F.col("known_at")) - _month_number(F.col("date")) <= DELIVERY_MONTHS
-    panel = rows.where(in_time).select("stock_id", "date", "stock_return", "ni", "at", "lt")
+    panel = SC.with_next_return_and_momentum(first_deliveries(securities).where(in_time), skip=2)
+    known = with_known_statements(panel.drop("n_history"), fundamentals, items=["ni", "at", "lt"])
     first_copies = factors.withColumn(FR.ORDER, -F.col(FR.ORDER))
     market = FR.factor_regime_features_lagged(materialize(FR.factor_returns_clean(first_copies)))
-    known = SC.with_next_return_and_momentum(panel, skip=2)
     return LK.returns_with_regime(known, market, ["next_return", "ni", "at", "lt", "momentum"])
 
 
@@ -157,11 +158,18 @@ def rolling_parameters(sums: DataFrame, features: Sequence[str], train_months: i
     return params.select(*out)
 
 
+def _log_variances(features: Sequence[str]) -> dict[str, Column]:
+    """The part of each feature's log density that is the same for all rows of a month."""
+    return {
+        f"{name}_{f}_log": F.log(2 * F.lit(3.141592653589793) * F.col(f"{name}_{f}_var")) for name in ("h", "l") for f in features
+    }
+
+
 def _log_likelihood(name: str, features: Sequence[str]) -> Column:
     total = F.col(f"{name}_prior")
     for f in features:
         x, mu, var = F.col(f), F.col(f"{name}_{f}_mu"), F.col(f"{name}_{f}_var")
-        term = -0.5 * (F.log(2 * F.lit(3.141592653589793) * var) + (x - mu) * (x - mu) / var)
+        term = -0.5 * (F.col(f"{name}_{f}_log") + (x - mu) * (x - mu) / var)
         usable = x.isNotNull() & F.col(f"h_{f}_mu").isNotNull() & F.col(f"l_{f}_mu").isNotNull()
         total = total + F.when(usable, term).otherwise(F.lit(0.0))
     return total
@@ -173,7 +181,8 @@ def rolling_return_classifier(
     """Probability of a high next-month return for each stock-month from ``test_start``."""
     features = list(model_features(dataset))
     rows = materialize(labelled_rows(dataset))
-    params = materialize(rolling_parameters(monthly_sums(rows, features), features, train_months))
+    sums = materialize(monthly_sums(rows, features))
+    params = materialize(rolling_parameters(sums, features, train_months).withColumns(_log_variances(features)))
     side = F.broadcast(params) if params.count() <= PARAM_BROADCAST_LIMIT else params
     start = F.lit(test_start).cast("date")
     scored = rows.where(F.col("date") >= start).join(side, "month_index", "left")
@@ -187,10 +196,12 @@ def prediction_metrics(predictions: DataFrame, thresholds: Sequence[float] = THR
 
     A signal is a prediction with ``prob_high`` at or above the threshold;
     only rows whose label is known are scored, and the mean next return
-    covers finite returns.
+    covers finite returns.  Missing probabilities are left out by the aggregates: a
+    filter would work out every probability twice.
     """
-    known = predictions.where(F.col("high").isNotNull() & F.col("prob_high").isNotNull())
-    aggs = [F.count(F.lit(1)).alias("n_scored"), F.avg(F.col("high").cast("double")).alias("base_rate")]
+    known = predictions.where(F.col("high").isNotNull())
+    scored = F.when(F.col("prob_high").isNotNull(), F.col("high").cast("double"))
+    aggs = [F.count("prob_high").alias("n_scored"), F.avg(scored).alias("base_rate")]
     for i, t in enumerate(thresholds):
         sig = F.col("prob_high") >= F.lit(t)
         aggs += [

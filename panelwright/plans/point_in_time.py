@@ -25,11 +25,12 @@ TEXT_ITEMS = ("curcd", "indfmt", "costat")
 def first_deliveries(raw: DataFrame, min_obs: int = SC.MIN_OBS) -> DataFrame:
     """The first valid line of each stock-date, once the stock has enough history.
 
-    ``n_history`` counts the stock's dates that had arrived by ``known_at``.
+    ``n_history`` counts the stock's dates that had arrived by ``known_at``.  Valid lines
+    are ranked first instead of filtered, so that each line is parsed once.
     """
-    valid = SC.typed_lines(raw, types={}).where(F.col("reason").isNull())
-    first = Window.partitionBy(*SC.KEY).orderBy("delivered", SC.ORDER)
-    lines = valid.withColumn("_rank", F.row_number().over(first)).where("_rank = 1")
+    first = Window.partitionBy(*SC.KEY).orderBy(F.col("reason").isNotNull(), "delivered", SC.ORDER)
+    ranked = SC.typed_lines(raw, types={}).withColumn("_rank", F.row_number().over(first))
+    lines = ranked.where((F.col("_rank") == 1) & F.col("reason").isNull())
     arrived = Window.partitionBy("stock_id").orderBy("known_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         lines.withColumnRenamed("delivered", "known_at")
@@ -45,13 +46,18 @@ def point_in_time_dataset(securities: DataFrame, fundamentals: DataFrame, items:
     Among statements dated on or before the return and delivered by
     ``known_at``, the largest date wins, then the largest cusip, then the
     latest line.  ``items`` defaults to every numeric item of the file.
+    """
+    return with_known_statements(first_deliveries(securities), fundamentals, items)
+
+
+def with_known_statements(rows: DataFrame, fundamentals: DataFrame, items: Sequence[str] | None = None) -> DataFrame:
+    """Rows of ``first_deliveries``, with any further columns, and the statement known at ``known_at``.
 
     Two steps keep re-sent statements from multiplying rows.  Each row meets all
     firm-dates of its firm at once, in one array with the first delivery of each, and
     takes the latest it could know.  The line comes from one ordered pass over the
-    deliveries of that firm-date.  Either file is parsed once.
+    deliveries of that firm-date.  Both steps work on rows dealt by firm.
     """
-    rows = first_deliveries(securities)
     if items is None:
         items = [c for c in FN.candidate_columns(FN.bind_fundamentals(fundamentals)) if c not in TEXT_ITEMS]
     lines = FN.valid_statements(FN.typed_statements(fundamentals))
@@ -77,9 +83,10 @@ def point_in_time_dataset(securities: DataFrame, fundamentals: DataFrame, items:
 
     # Deliveries and rows of one firm-date in order of time; each row takes the
     # largest line so far.
-    events = keyed.unionByName(latest.withColumn("_firm", F.substring("cusip", 1, 8)), allowMissingColumns=True)
+    deliveries = latest.withColumn("_firm", F.substring("cusip", 1, 8)).repartition("_firm")
+    events = keyed.unionByName(deliveries, allowMissingColumns=True)
     firm_date = Window.partitionBy("_firm", "cusip", "fund_date")
     so_far = firm_date.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     matched = events.withColumn("_line", F.max_by("_line", f"_line.{FN.ORDER}").over(so_far)).where(F.col("stock_id").isNotNull())
-    out = ["stock_id", "date", "known_at", "stock_return", "n_history", "cusip", "fund_date"]
+    out = [*rows.drop("_cusip8").columns, "cusip", "fund_date"]
     return matched.select(*out, *[F.col(f"_line.`{c}`").alias(c) for c in items])

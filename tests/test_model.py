@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,5 +119,10 @@ def test_later_deliveries_leave_earlier_predictions_unchanged(spark):
     assert after == pytest.approx(before, rel=1e-9)
 
 
+def test_rows_are_dealt_by_stock_only_once(spark):
+    plan = MD.model_dataset(*_deliveries(spark))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(stock_id#\d+L, \d+\)", plan)) == 1
+
+
 def test_empty_dataset_gives_no_predictions(spark):
     assert MD.rolling_return_classifier(_dataset(spark, months=0)).count() == 0
